@@ -185,3 +185,46 @@ def churn_model_tuning(
     table.stage({"grid": grid}, location)
     table.publish(location, note="cross-validated")
     return table.read("grid")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the training-set jobs return, over the raw tables
+# registered as views under their own names.  Model metrics have no SQL form.
+
+_FEATURE_AGGREGATES = """count(*) AS total_events,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'signup') AS signups,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT page_url) AS unique_pages,
+       min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen"""
+
+CHURN_TRAINING_SET_SQL = f"""
+WITH f AS (SELECT user_id, {_FEATURE_AGGREGATES} FROM clickstream_raw
+           WHERE event_timestamp < TIMESTAMPTZ '2024-03-18 00:00:00+00' GROUP BY user_id),
+p AS (SELECT DISTINCT user_id FROM clickstream_raw
+      WHERE event_type = 'purchase' AND user_id IS NOT NULL
+        AND event_timestamp >= TIMESTAMPTZ '2024-03-18 00:00:00+00'
+        AND event_timestamp < TIMESTAMPTZ '2024-03-21 00:00:00+00')
+SELECT f.*,
+       CAST(date_diff('day', CAST(timezone('UTC', f.last_seen) AS DATE), DATE '2024-03-18') AS INTEGER)
+         AS recency_days,
+       CASE WHEN p.user_id IS NULL THEN 1 ELSE 0 END AS churned
+FROM f LEFT JOIN p ON f.user_id = p.user_id
+"""
+
+CHURN_TRAINING_HISTORY_SQL = f"""
+WITH c AS (SELECT timezone('UTC', range) AS cutoff
+           FROM range(TIMESTAMP '2024-01-15', TIMESTAMP '2024-03-19', INTERVAL 7 DAY)),
+f AS (SELECT c.cutoff, e.user_id, {_FEATURE_AGGREGATES.replace("event_", "e.event_").replace("page_url", "e.page_url")}
+      FROM c JOIN clickstream_raw AS e ON e.event_timestamp < c.cutoff GROUP BY c.cutoff, e.user_id),
+p AS (SELECT DISTINCT c.cutoff, e.user_id FROM c JOIN clickstream_raw AS e
+        ON e.event_type = 'purchase' AND e.event_timestamp >= c.cutoff
+       AND e.event_timestamp < c.cutoff + INTERVAL 3 DAY
+      WHERE e.user_id IS NOT NULL)
+SELECT f.*,
+       CAST(date_diff('day', CAST(timezone('UTC', f.last_seen) AS DATE), CAST(timezone('UTC', f.cutoff) AS DATE))
+            AS INTEGER) AS recency_days,
+       CASE WHEN p.user_id IS NULL THEN 1 ELSE 0 END AS churned
+FROM f LEFT JOIN p ON f.cutoff = p.cutoff AND f.user_id = p.user_id
+"""

@@ -142,3 +142,214 @@ def approx_events_per_user_quantiles(spark: SparkSession, root: str) -> DataFram
 def approx_top_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Approximately most frequent raw page URLs, from one pass."""
     return approx.frequent_values(_clicks(spark, root), "page_url", k=k)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return, over the raw tables registered
+# as views under their own names.  Tests compare each job with its statement.
+
+_UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
+_UTC_HOUR = "timezone('UTC', date_trunc('hour', timezone('UTC', {c})))"
+_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+CLICKSTREAM_PROFILE_SQL = """
+SELECT count(*) AS total_events, count(DISTINCT user_id) AS unique_users, count(DISTINCT event_type) AS event_types
+FROM clickstream_raw
+"""
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, count(*) AS cnt FROM clickstream_raw
+GROUP BY event_type ORDER BY cnt DESC, event_type ASC NULLS LAST
+"""
+
+DEDUPE_CLICKSTREAM_SQL = """
+SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset,
+       deliveries
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset) AS rn,
+             count(*) OVER (PARTITION BY event_id) AS deliveries
+      FROM clickstream_raw)
+WHERE rn = 1
+"""
+
+CLICKSTREAM_QUARANTINE_SQL = """
+SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset,
+       CASE WHEN event_id IS NULL OR event_id = '' THEN 'missing_event_id'
+            WHEN user_id IS NULL THEN 'missing_user'
+            WHEN event_timestamp IS NULL THEN 'missing_time'
+            WHEN event_timestamp > received_at + INTERVAL 1 HOUR THEN 'future_time' END AS reason
+FROM clickstream_raw
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH l AS (SELECT {_UTC_DATE.format(c='received_at')} AS received_date, event_timestamp,
+                  epoch_us(received_at) - epoch_us(event_timestamp) AS us FROM clickstream_raw)
+SELECT received_date, count(*) AS rows,
+       count(*) FILTER (WHERE event_timestamp IS NULL) AS no_time,
+       count(*) FILTER (WHERE us < 0) AS early,
+       count(*) FILTER (WHERE us >= 0 AND us < 60000000) AS on_time,
+       count(*) FILTER (WHERE us >= 60000000 AND us < 3600000000) AS late_minutes,
+       count(*) FILTER (WHERE us >= 3600000000 AND us < 86400000000) AS late_hours,
+       count(*) FILTER (WHERE us >= 86400000000) AS late_days,
+       max(us) / 1000000.0 AS max_late_seconds
+FROM l GROUP BY received_date
+"""
+
+STREAM_OFFSET_AUDIT_SQL = """
+WITH p AS (SELECT stream_partition, stream_offset, count(*) AS n FROM clickstream_raw GROUP BY 1, 2)
+SELECT stream_partition, CAST(sum(n) AS BIGINT) AS rows, count(stream_offset) AS distinct_offsets,
+       min(stream_offset) AS min_offset, max(stream_offset) AS max_offset,
+       max(stream_offset) - min(stream_offset) + 1 - count(stream_offset) AS missing_offsets,
+       count(*) FILTER (WHERE n > 1) AS repeated_offsets
+FROM p GROUP BY stream_partition
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT event_id, count(*) AS deliveries, count(DISTINCT (stream_partition, stream_offset)) AS positions,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT (user_id, event_type, page_url, event_timestamp)) > 1 AS conflicting
+FROM clickstream_raw WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) > 1
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT {_UTC_DATE.format(c='event_timestamp')} AS event_date, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM clickstream_raw GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_UTC_DATE.format(c='event_timestamp')} AS event_date, count(DISTINCT user_id) AS active_users,
+       count(*) AS events, count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END) AS purchasers
+FROM clickstream_raw WHERE event_timestamp IS NOT NULL GROUP BY 1
+"""
+
+PAGE_POPULARITY_SQL = """
+WITH p AS (
+  SELECT regexp_replace(lower(split_part(regexp_replace(page_url, '^https?://[^/]*', ''), '?', 1)),
+                        '(?s)(.)/$', '\\1') AS path, event_type, user_id
+  FROM clickstream_raw WHERE page_url IS NOT NULL)
+SELECT path, count(*) FILTER (WHERE event_type = 'page_view') AS views, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM p GROUP BY path
+"""
+
+TOP_USERS_BY_EVENTS_SQL = """
+WITH u AS (SELECT user_id, count(*) AS events FROM clickstream_raw WHERE user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT count(*) AS n FROM clickstream_raw)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS rank, user_id, events,
+       CAST(events AS DOUBLE) / n AS share
+FROM u, t ORDER BY rank LIMIT 20
+"""
+
+_SESSIONS_SQL = """
+WITH f AS (SELECT * FROM clickstream_raw WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+e AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset)
+               AS rn FROM f WHERE event_id IS NOT NULL) WHERE rn = 1
+      UNION ALL SELECT * FROM f WHERE event_id IS NULL),
+g AS (SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
+                       OR epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS brk
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY event_timestamp ROWS UNBOUNDED PRECEDING) AS sid
+      FROM g),
+sessions AS (
+  SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+         count(event_id) AS events, count(DISTINCT page_url) AS pages,
+         coalesce(bool_or(event_type = 'purchase'), false) AS has_purchase
+  FROM s GROUP BY user_id, sid)
+"""
+
+USER_SESSIONS_SQL = _SESSIONS_SQL + "SELECT * FROM sessions"
+
+SESSION_FEATURES_SQL = (
+    _SESSIONS_SQL
+    + """
+SELECT user_id, count(*) AS sessions, avg(events) AS avg_session_events,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) AS avg_session_seconds,
+       max((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) AS max_session_seconds,
+       count(*) FILTER (WHERE has_purchase) AS purchase_sessions
+FROM sessions GROUP BY user_id
+"""
+)
+
+CLICKSTREAM_VALIDATION_GATE_SQL = f"""
+WITH d AS (SELECT {_UTC_DATE.format(c='received_at')} AS received_date, count(*) AS row_count,
+                  CAST(count(*) FILTER (WHERE user_id IS NULL) AS DOUBLE) / count(*) AS user_null_rate,
+                  CAST(count(*) FILTER (WHERE event_timestamp IS NULL) AS DOUBLE) / count(*) AS time_null_rate
+           FROM clickstream_raw GROUP BY 1)
+SELECT *, row_count >= 1000 AND user_null_rate <= 0.05 AND time_null_rate <= 0.05 AS passed FROM d
+"""
+
+_PARSED_MESSAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (stream_partition, stream_offset) * FROM click_messages),
+o AS (SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN json_type(payload) = 'OBJECT'
+                     ELSE false END AS is_obj FROM m),
+j AS (SELECT *,
+        CASE WHEN is_obj THEN json_type(payload, '$.event_id') END AS id_type,
+        CASE WHEN is_obj THEN json_extract_string(payload, '$.event_id') END AS id_text,
+        CASE WHEN is_obj THEN json_type(payload, '$.event_timestamp') END AS ts_type,
+        CASE WHEN is_obj THEN json_extract_string(payload, '$.event_timestamp') END AS ts_text
+      FROM o),
+parsed AS (
+  SELECT *, is_obj AND id_type = 'VARCHAR' AND id_text <> '' AS readable,
+         CASE WHEN ts_type = 'VARCHAR' AND regexp_matches(ts_text, '{_ISO_WITH_ZONE}')
+                THEN TRY_CAST(ts_text AS TIMESTAMPTZ)
+              WHEN ts_type IN ('UBIGINT', 'BIGINT')
+                THEN timezone('UTC', make_timestamp(CAST(ts_text AS BIGINT) * 1000)) END AS ts
+  FROM j),
+message_clicks AS (
+  SELECT id_text AS event_id, json_extract_string(payload, '$.user_id') AS user_id,
+         json_extract_string(payload, '$.event_type') AS event_type,
+         json_extract_string(payload, '$.page_url') AS page_url, ts AS event_timestamp,
+         published_at AS received_at, stream_partition, stream_offset
+  FROM parsed WHERE readable)
+"""
+
+INGEST_CLICK_MESSAGES_SQL = _PARSED_MESSAGES_SQL + "SELECT * FROM message_clicks"
+
+UNIFIED_CLICK_EVENTS_SQL = (
+    _PARSED_MESSAGES_SQL
+    + """
+, candidates AS (
+  SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset
+  FROM clickstream_raw
+  UNION ALL SELECT * FROM message_clicks)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset) AS rn
+  FROM candidates WHERE event_id IS NOT NULL)
+WHERE rn = 1
+"""
+)
+
+MESSAGE_QUALITY_HOURLY_SQL = f"""
+WITH o AS (SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN json_type(payload) = 'OBJECT'
+                          ELSE false END AS is_obj FROM click_messages),
+j AS (SELECT *,
+        CASE WHEN is_obj THEN json_type(payload, '$.event_id') END AS id_type,
+        CASE WHEN is_obj THEN json_extract_string(payload, '$.event_id') END AS id_text,
+        CASE WHEN is_obj THEN json_type(payload, '$.event_timestamp') END AS ts_type,
+        CASE WHEN is_obj THEN json_extract_string(payload, '$.event_timestamp') END AS ts_text
+      FROM o),
+q AS (SELECT *,
+        (ts_type = 'VARCHAR' AND regexp_matches(ts_text, '{_ISO_WITH_ZONE}')
+           AND TRY_CAST(ts_text AS TIMESTAMPTZ) IS NOT NULL)
+        OR ts_type IN ('UBIGINT', 'BIGINT') AS good_time
+      FROM j)
+SELECT {_UTC_HOUR.format(c='published_at')} AS window_start, count(*) AS messages,
+       count(DISTINCT (stream_partition, stream_offset)) AS positions,
+       count(*) FILTER (WHERE NOT is_obj) AS bad_payload,
+       count(*) FILTER (WHERE is_obj AND NOT coalesce(id_type = 'VARCHAR' AND id_text <> '', false)) AS no_event_id,
+       count(*) FILTER (WHERE is_obj AND NOT coalesce(good_time, false)) AS bad_time
+FROM q GROUP BY 1
+"""
+
+STREAMING_DEDUPE_EVENTS_SQL = """
+SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset) AS rn
+      FROM clickstream_raw WHERE event_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset
+FROM clickstream_raw WHERE event_id IS NULL
+"""

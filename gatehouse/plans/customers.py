@@ -360,3 +360,196 @@ __all__ = [
     "validation_checks",
     "validation_metrics",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return, over the raw tables registered
+# as views under their own names.  Tests compare each job with its statement.
+
+_UTC_HOUR = "timezone('UTC', date_trunc('hour', timezone('UTC', {c})))"
+_SOURCE_RANK = (
+    "CASE source WHEN 'crm' THEN 0 WHEN 'billing' THEN 1 WHEN 'support' THEN 2 "
+    "WHEN 'partner_api' THEN 3 WHEN 'web_signup' THEN 4 ELSE 5 END"
+)
+_LATEST_LAST = (
+    "landed_at, rk, source NULLS FIRST, email NULLS FIRST, status NULLS FIRST, "
+    "name NULLS FIRST, created_at NULLS FIRST"
+)
+_LATEST_FIRST = (
+    "landed_at DESC, rk DESC, source DESC NULLS LAST, email DESC NULLS LAST, status DESC NULLS LAST, "
+    "name DESC NULLS LAST, created_at DESC NULLS LAST"
+)
+
+CUSTOMER_PROFILE_SQL = """
+SELECT count(*) AS total_rows,
+       CAST(sum(CASE WHEN email IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_emails,
+       round(CAST(sum(CASE WHEN email IS NULL THEN 1 ELSE 0 END) AS DOUBLE) / count(*) * 100, 2) AS null_pct,
+       count(DISTINCT status) AS status_values
+FROM customers_raw
+"""
+
+VALIDATION_METRICS_SQL = """
+SELECT count(*) AS row_count,
+       count(*) FILTER (WHERE email IS NULL) AS null_count,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE CAST(count(*) FILTER (WHERE email IS NULL) AS DOUBLE) / count(*) END AS null_rate
+FROM customers_raw
+"""
+
+VALIDATE_CUSTOMERS_SQL = f"""
+WITH m AS ({VALIDATION_METRICS_SQL})
+SELECT row_count, null_count, null_rate,
+       row_count >= 1000 AND null_rate <= 0.05 AS passed,
+       CASE WHEN row_count < 1000 THEN 'min_rows' WHEN null_rate > 0.05 THEN 'max_null_rate' END AS failed_check
+FROM m
+"""
+
+VALIDATION_CHECKS_SQL = f"""
+WITH m AS ({VALIDATION_METRICS_SQL})
+SELECT 'min_rows' AS check_name, CAST(row_count AS DOUBLE) AS observed, CAST(1000 AS DOUBLE) AS threshold,
+       row_count >= 1000 AS passed FROM m
+UNION ALL
+SELECT 'max_null_rate', null_rate, CAST(0.05 AS DOUBLE), null_rate <= 0.05 FROM m
+"""
+
+CUSTOMER_SUMMARY_SQL = """
+SELECT status, count(*) AS customers, count(email) AS with_email,
+       1.0 - CAST(count(email) AS DOUBLE) / count(*) AS null_rate,
+       min(created_at) AS first_created, max(created_at) AS last_created
+FROM customers_raw GROUP BY status
+"""
+
+CUSTOMER_CONTACT_FLAGS_SQL = """
+SELECT customer_id, coalesce(status = 'active', false) AS is_active, email IS NULL AS email_missing,
+       CASE WHEN status = 'active' THEN email END AS contact_email
+FROM customers_raw
+"""
+
+_CUSTOMER_COLUMNS = (
+    ("customer_id", "string"),
+    ("name", "string"),
+    ("email", "string"),
+    ("status", "string"),
+    ("created_at", "timestamp"),
+    ("source", "string"),
+    ("landed_at", "timestamp"),
+)
+
+TABLE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) END "
+    f"AS null_rate FROM customers_raw"
+    for c, t in _CUSTOMER_COLUMNS
+)
+
+HOURLY_VALIDATION_SQL = f"""
+WITH h AS (
+  SELECT {_UTC_HOUR.format(c='landed_at')} AS window_start, count(*) AS row_count,
+         count(*) FILTER (WHERE email IS NULL) AS null_count
+  FROM customers_raw GROUP BY 1)
+SELECT window_start, row_count, null_count, CAST(null_count AS DOUBLE) / row_count AS null_rate,
+       row_count >= 10 AND CAST(null_count AS DOUBLE) / row_count <= 0.05 AS passed
+FROM h
+"""
+
+NULL_RATES_BY_COLUMN_HOURLY_SQL = (
+    "WITH h AS (SELECT "
+    + _UTC_HOUR.format(c="landed_at")
+    + " AS window_start, count(*) AS rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c, _ in _CUSTOMER_COLUMNS)
+    + " FROM customers_raw GROUP BY 1)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT window_start, '{c}' AS column_name, rows, n_{c} AS nulls, "
+        f"CAST(n_{c} AS DOUBLE) / rows AS null_rate FROM h"
+        for c, _ in _CUSTOMER_COLUMNS
+    )
+)
+
+STATUS_VALUE_AUDIT_SQL = """
+SELECT status, count(*) AS rows, count(DISTINCT customer_id) AS customers,
+       lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS normalized
+FROM customers_raw GROUP BY status
+"""
+
+EMAIL_QUALITY_BY_SOURCE_SQL = """
+WITH e AS (
+  SELECT source, email, regexp_matches(email, '^\\s*$') AS blank FROM customers_raw)
+SELECT source, count(*) AS rows,
+       count(*) FILTER (WHERE email IS NULL) AS null_email,
+       count(*) FILTER (WHERE blank) AS empty_email,
+       count(*) FILTER (WHERE NOT blank AND length(email) - length(replace(email, '@', '')) <> 1) AS no_at,
+       count(*) FILTER (WHERE NOT blank AND email <> lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')))
+         AS not_normalized,
+       CAST(count(*) FILTER (WHERE email IS NULL) AS DOUBLE) / count(*) AS null_rate
+FROM e GROUP BY source
+"""
+
+CUSTOMER_CONFLICTS_SQL = """
+SELECT customer_id, count(*) AS records,
+       CAST(count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS names,
+       CAST(count(DISTINCT email) + max(CASE WHEN email IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS emails,
+       CAST(count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS statuses,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM customers_raw WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING count(DISTINCT (name, email, status)) > 1
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source, count(DISTINCT landed_at) AS batches, count(*) AS rows,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(max(landed_at))) / 3600000000.0 AS hours_since_last
+FROM customers_raw GROUP BY source
+"""
+
+CUSTOMER_SIGNUP_OVERLAP_SQL = """
+SELECT customer_ref, count(*) AS sends,
+       customer_ref IN (SELECT customer_id FROM customers_raw WHERE customer_id IS NOT NULL) AS in_customers,
+       min(signed_up_at) AS first_signed_up, max(landed_at) AS last_landed
+FROM signup_feed GROUP BY customer_ref
+"""
+
+CUSTOMER_CURRENT_STATE_SQL = f"""
+WITH r AS (SELECT *, {_SOURCE_RANK} AS rk FROM customers_raw WHERE customer_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_LATEST_FIRST}) AS rn,
+             count(*) OVER (PARTITION BY customer_id) AS records FROM r)
+SELECT customer_id, name, email, status, created_at, source, landed_at, records FROM o WHERE rn = 1
+"""
+
+CUSTOMER_CHANGE_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, name, email, status, created_at, source, landed_at
+           FROM customers_raw WHERE customer_id IS NOT NULL),
+k AS (SELECT *, {_SOURCE_RANK} AS rk FROM d),
+o AS (SELECT *, row_number() OVER w AS rn, lag(name) OVER w AS pn, lag(email) OVER w AS pe,
+             lag(status) OVER w AS ps
+      FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY {_LATEST_LAST})),
+s AS (SELECT * FROM o
+      WHERE rn = 1 OR name IS DISTINCT FROM pn OR email IS DISTINCT FROM pe OR status IS DISTINCT FROM ps)
+SELECT customer_id, CAST(row_number() OVER v AS INTEGER) AS version, name, email, status,
+       landed_at AS valid_from, lead(landed_at) OVER v AS valid_to
+FROM s WINDOW v AS (PARTITION BY customer_id ORDER BY {_LATEST_LAST})
+"""
+
+INGEST_CUSTOMER_SOURCES_SQL = """
+SELECT customer_id, name, email, status, created_at, source, landed_at FROM customers_raw
+UNION ALL
+SELECT customer_ref, full_name, email_address, CAST(NULL AS VARCHAR), signed_up_at, 'web_signup', landed_at
+FROM signup_feed
+"""
+
+GATED_PUBLISH_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, email, status, created_at, source, landed_at FROM customers_raw
+WHERE (SELECT passed FROM ({VALIDATE_CUSTOMERS_SQL}))
+"""
+
+CUSTOMER_LANDING_RUN_SQL = f"""
+WITH u AS ({INGEST_CUSTOMER_SOURCES_SQL}),
+g AS (SELECT count(*) >= 1000
+             AND CAST(count(*) FILTER (WHERE email IS NULL) AS DOUBLE) / count(*) <= 0.05 AS passed FROM u),
+r AS (SELECT *, {_SOURCE_RANK} AS rk FROM u WHERE customer_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_LATEST_FIRST}) AS rn,
+             count(*) OVER (PARTITION BY customer_id) AS records FROM r)
+SELECT customer_id, name, email, status, created_at, source, landed_at, records FROM o
+WHERE rn = 1 AND (SELECT passed FROM g)
+"""

@@ -150,3 +150,79 @@ def incremental_user_features(
     table = _warehouse(spark, warehouse, "incremental_user_features").table(FEATURE_TABLE)
     merge_received_days(table, _clicks(spark, root), one_at_a_time)
     return table.read().select("user_id", *feat.FEATURE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return, over the raw tables registered
+# as views under their own names.  Tests compare each job with its statement.
+
+_FEATURE_AGGREGATES = """count(*) AS total_events,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'signup') AS signups,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT page_url) AS unique_pages,
+       min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen"""
+
+USER_FEATURES_SQL = f"""
+SELECT user_id, {_FEATURE_AGGREGATES}
+FROM clickstream_raw GROUP BY user_id
+"""
+
+FEATURE_TABLE_STATS_SQL = """
+SELECT count(*) AS row_count, CAST(8 AS INTEGER) AS feature_count
+FROM (SELECT DISTINCT user_id FROM clickstream_raw)
+"""
+
+FEATURE_PREVIEW_SQL = USER_FEATURES_SQL + "ORDER BY user_id ASC NULLS FIRST LIMIT 10"
+
+FEATURES_AS_OF_SQL = f"""
+SELECT user_id, {_FEATURE_AGGREGATES}
+FROM clickstream_raw WHERE event_timestamp < TIMESTAMPTZ '2024-03-18 00:00:00+00' GROUP BY user_id
+"""
+
+FEATURE_COMPLETENESS_SQL = """
+WITH f AS (SELECT user_id, count(*) AS total_events, max(event_timestamp) AS last_seen, true AS present
+           FROM clickstream_raw WHERE event_timestamp < TIMESTAMPTZ '2024-03-18 00:00:00+00' GROUP BY user_id),
+a AS (SELECT user_id, count(*) AS total_events, max(event_timestamp) AS last_seen, true AS present
+      FROM clickstream_raw GROUP BY user_id),
+j AS (SELECT a.present AS in_a, f.present AS in_f, a.total_events AS a_total, f.total_events AS f_total,
+             a.last_seen AS a_last, f.last_seen AS f_last
+      FROM a FULL OUTER JOIN f ON a.user_id IS NOT DISTINCT FROM f.user_id),
+c AS (SELECT count(*) FILTER (WHERE in_a AND in_f IS NULL) AS missing_users,
+             count(*) FILTER (WHERE in_f AND in_a IS NULL) AS extra_users,
+             count(*) FILTER (WHERE in_a AND in_f AND (a_total IS DISTINCT FROM f_total
+                                                      OR a_last IS DISTINCT FROM f_last)) AS stale_users
+      FROM j)
+SELECT *, missing_users = 0 AND extra_users = 0 AND stale_users = 0 AS ready FROM c
+"""
+
+FEATURE_BACKFILL_DAILY_SQL = f"""
+WITH d AS (SELECT CAST(range AS DATE) AS as_of_date
+           FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-03-26', INTERVAL 1 DAY))
+SELECT d.as_of_date, c.user_id, {_FEATURE_AGGREGATES}
+FROM d JOIN clickstream_raw AS c ON c.event_timestamp < timezone('UTC', CAST(d.as_of_date AS TIMESTAMP))
+GROUP BY d.as_of_date, c.user_id
+"""
+
+_DRIFT_FEATURES = ("total_events", "page_views", "clicks", "signups", "purchases", "unique_pages")
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH fa AS (SELECT user_id, {_FEATURE_AGGREGATES} FROM clickstream_raw
+            WHERE event_timestamp < TIMESTAMPTZ '2024-03-11 00:00:00+00' GROUP BY user_id),
+fb AS (SELECT user_id, {_FEATURE_AGGREGATES} FROM clickstream_raw
+       WHERE event_timestamp < TIMESTAMPTZ '2024-03-18 00:00:00+00' GROUP BY user_id),
+l AS (
+  SELECT 'a' AS side, feature, value FROM (UNPIVOT (SELECT {", ".join(_DRIFT_FEATURES)} FROM fa)
+                                            ON {", ".join(_DRIFT_FEATURES)} INTO NAME feature VALUE value)
+  UNION ALL
+  SELECT 'b', feature, value FROM (UNPIVOT (SELECT {", ".join(_DRIFT_FEATURES)} FROM fb)
+                                   ON {", ".join(_DRIFT_FEATURES)} INTO NAME feature VALUE value)),
+s AS (SELECT feature,
+             count(*) FILTER (WHERE side = 'a') AS users_a, count(*) FILTER (WHERE side = 'b') AS users_b,
+             avg(value) FILTER (WHERE side = 'a') AS mean_a, avg(value) FILTER (WHERE side = 'b') AS mean_b,
+             CAST(quantile_disc(value, 0.5) FILTER (WHERE side = 'a') AS BIGINT) AS median_a,
+             CAST(quantile_disc(value, 0.5) FILTER (WHERE side = 'b') AS BIGINT) AS median_b
+      FROM l GROUP BY feature)
+SELECT *, CASE WHEN mean_a <> 0 THEN (mean_b - mean_a) / mean_a END AS mean_change FROM s
+"""
