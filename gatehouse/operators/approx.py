@@ -1,7 +1,8 @@
 """Cheap estimates over very large click histories.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, so a 5% error bound is five deviations away;
+* distinct users per day: HyperLogLog++ (``approx_count_distinct``) with a
+  1% relative standard deviation, so a 5% error bound is five deviations away;
+* distinct pages per user: distinct 64-bit hashes (see ``approx_pages_per_user``);
 * quantiles: Greenwald-Khanna (``percentile_approx``) with rank error 1e-4;
 * frequent values: a Misra-Gries summary per partition, merged by key.  Each
   partition ships at most ``capacity`` (value, count) pairs, so the shuffle
@@ -35,10 +36,19 @@ def approx_daily_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
     )
 
 
-def approx_pages_per_user(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct pages and exact rows per user, in a single exchange."""
+def approx_pages_per_user(clicks: DataFrame) -> DataFrame:
+    """Estimated distinct pages and exact rows per user.
+
+    Pages are counted by their 64-bit hash.  A per-user HyperLogLog misses
+    the 5% bound on small sets whenever two popular pages share a register -
+    every user visiting both is then undercounted - whereas distinct hashes
+    are exact up to 64-bit collisions.  It stays cheap because the shuffle
+    carries 8-byte hashes instead of URLs of up to thousands of characters,
+    deduplicated per (user, hash) before they leave each task.
+    """
+    page_hash = F.when(F.col("page_url").isNotNull(), F.xxhash64("page_url"))
     return clicks.groupBy("user_id").agg(
-        F.approx_count_distinct("page_url", rsd).cast("double").alias("approx_pages"),
+        F.count_distinct(page_hash).cast("double").alias("approx_pages"),
         F.count(F.lit(1)).alias("events"),
     )
 

@@ -1,0 +1,36 @@
+"""Seed tables reproduce the documented golden values."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
+
+from gatehouse.operators import features as feat
+from gatehouse.operators import profile
+from gatehouse.sources.generate import generate_clickstream, generate_customers
+
+T = datetime(2024, 1, 31)
+
+
+def test_customer_seed(spark):
+    df = generate_customers(spark, anchor=T)
+    prof = profile.customer_profile(df).first()
+    assert tuple(prof) == (1500, 45, 3.0, 2)
+    rows = {r.customer_id: r for r in df.filter(F.col("customer_id").isin("cust_0001", "cust_0033", "cust_1500")).collect()}
+    assert rows["cust_0001"].name == "Bob Smith" and rows["cust_0001"].email == "bob1@example.com"
+    assert rows["cust_0033"].email is None and rows["cust_0033"].created_at == T - timedelta(days=33)
+    assert rows["cust_1500"].status == "inactive" and rows["cust_1500"].created_at == T - timedelta(days=60)
+
+
+def test_ids_stay_unique_past_the_padding(spark):
+    df = generate_customers(spark, n=12000, anchor=T)
+    assert df.select("customer_id").distinct().count() == 12000
+
+
+def test_clickstream_seed(spark):
+    df = generate_clickstream(spark, anchor=T)
+    counts = {r.event_type: r.cnt for r in profile.value_counts(df, "event_type").collect()}
+    assert counts == {"page_view": 2144, "click": 1428, "signup": 714, "purchase": 714}
+    u = {r.user_id: r for r in feat.user_features(df).filter(F.col("user_id").isin("user_001", "user_002")).collect()}
+    assert (u["user_001"].total_events, u["user_001"].clicks, u["user_001"].purchases) == (25, 7, 3)
+    assert u["user_001"].first_seen == T - timedelta(days=20, minutes=1400)
+    assert u["user_002"].last_seen == T - timedelta(days=1, minutes=1)
