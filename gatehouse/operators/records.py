@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions import source_rank
+from gatehouse.sources.tables import materialize
 
 RECORD_COLUMNS = ("name", "email", "status", "created_at", "source", "landed_at")
 CURRENT_COLUMNS = ("customer_id", *RECORD_COLUMNS, "records")
@@ -68,36 +69,73 @@ def merge_current(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return merged.select("customer_id", *[F.col(f"latest.{c}").alias(c) for c in RECORD_COLUMNS], "records")
 
 
-def change_history(customers: DataFrame) -> DataFrame:
+def change_history(customers: DataFrame, stage_path: str | None = None) -> DataFrame:
     """Versions of each customer's (name, email, status) as records land.
 
     Exact copies count once.  A version starts at a customer's first record
     and wherever name, email or status differ from the previous record
     (NULL equal to NULL).  Columns: ``customer_id, version, name, email,
     status, valid_from, valid_to``.
+
+    The walk is sequential per customer, but a customer may land thousands of
+    times, so records are only ever sorted within one landing batch (one
+    ``landed_at``).  One summary row per (customer, batch) - its first and
+    last values and the number of changes inside it - carries the walk from
+    batch to batch; the per-customer window runs over those summaries, which
+    number at most the landing batches, not the records.  With ``stage_path``
+    the marked records, used twice, are written there once.
     """
-    records = customers.filter(F.col("customer_id").isNotNull()).dropDuplicates()
-    ordered = Window.partitionBy("customer_id").orderBy(record_order_key())
     values = F.struct("name", "email", "status")
-    flagged = records.select(
-        "customer_id",
-        "name",
-        "email",
-        "status",
-        "landed_at",
-        record_order_key().alias("_key"),
-        F.coalesce(~F.lag(values).over(ordered).eqNullSafe(values), F.lit(True)).alias("_starts"),
+    records = (
+        customers.filter(F.col("customer_id").isNotNull())
+        .dropDuplicates()
+        .select("customer_id", "landed_at", "name", "email", "status", record_order_key().alias("_key"))
+    )
+    in_batch = Window.partitionBy("customer_id", "landed_at").orderBy("_key")
+    previous = F.lag(values).over(in_batch)
+    marked = records.select(
+        "*",
+        previous.isNull().alias("_batch_first"),
+        (previous.isNotNull() & ~previous.eqNullSafe(values)).alias("_inner_start"),
+    )
+    if stage_path is not None:
+        marked = materialize(marked, stage_path)
+    batches = marked.groupBy("customer_id", "landed_at").agg(
+        F.min(F.struct("_key", values.alias("v"))).getField("v").alias("_first_values"),
+        F.max(F.struct("_key", values.alias("v"))).getField("v").alias("_last_values"),
+        F.count_if("_inner_start").alias("_inner_starts"),
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("landed_at")
+    before = by_customer.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_customer.rowsBetween(1, Window.unboundedFollowing)
+    prev_last = F.lag("_last_values").over(by_customer)
+    batches = batches.withColumn(
+        "_head_starts", prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first_values"))
+    ).withColumn("_starts", F.col("_inner_starts") + F.col("_head_starts").cast("long"))
+    batches = batches.select(
+        F.col("customer_id").alias("_b_customer"),
+        F.col("landed_at").alias("_b_landed"),
+        "_head_starts",
+        F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_starts_before"),
+        F.first(F.when(F.col("_starts") > 0, F.col("landed_at")), ignorenulls=True).over(after).alias(
+            "_next_start"
+        ),
+    )
+    joined = marked.join(
+        batches,
+        (F.col("customer_id") == F.col("_b_customer")) & (F.col("landed_at") == F.col("_b_landed")),
     )
-    starts = flagged.filter("_starts")
-    versions = Window.partitionBy("customer_id").orderBy("_key")
+    starts = joined.filter((F.col("_batch_first") & F.col("_head_starts")) | F.col("_inner_start"))
+    in_batch_starts = Window.partitionBy("customer_id", "landed_at").orderBy("_key")
+    later_here = F.lead("_key").over(in_batch_starts).isNotNull()
     return starts.select(
         "customer_id",
-        F.row_number().over(versions).cast("int").alias("version"),
+        (F.col("_starts_before") + F.row_number().over(in_batch_starts)).cast("int").alias("version"),
         "name",
         "email",
         "status",
         F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(versions).alias("valid_to"),
+        F.when(later_here, F.col("landed_at")).otherwise(F.col("_next_start")).alias("valid_to"),
     )
 
 

@@ -26,12 +26,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.clicks import CLICK_COLUMNS, distinct_events
+from gatehouse.sources.tables import materialize
 
 GAP_SECONDS = 30 * 60
 
 
-def session_events(clicks: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
-    """Each usable event with the start time of its session (``session_start``)."""
+def session_events(
+    clicks: DataFrame,
+    gap_seconds: int = GAP_SECONDS,
+    bucket_seconds: int = 3600,
+    stage_path: str | None = None,
+) -> DataFrame:
+    """Each usable event with the start time of its session (``session_start``).
+
+    The marked events feed both the bucket summaries and the final join; with
+    ``stage_path`` they are written there once instead of being recomputed
+    (deduplication and bucket sort included) for each use.
+    """
     usable = clicks.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     events = distinct_events(usable.select(*CLICK_COLUMNS)).select(
         "user_id", "event_id", "event_type", "page_url", "event_timestamp"
@@ -48,6 +59,8 @@ def session_events(clicks: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_sec
     marked = events.withColumn(
         "_local_start", F.when(prev.isNotNull() & (F.col("_us") - prev > F.lit(gap)), F.col("_us"))
     ).withColumn("_start_in_bucket", F.max("_local_start").over(upto_here))
+    if stage_path is not None:
+        marked = materialize(marked, stage_path)
 
     buckets = marked.groupBy("user_id", "_bucket").agg(
         F.min("_us").alias("_first"),
@@ -85,9 +98,14 @@ def session_events(clicks: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_sec
     )
 
 
-def user_sessions(clicks: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+def user_sessions(
+    clicks: DataFrame,
+    gap_seconds: int = GAP_SECONDS,
+    bucket_seconds: int = 3600,
+    stage_path: str | None = None,
+) -> DataFrame:
     """One row per session: ``user_id, session_start, session_end, events, pages, has_purchase``."""
-    events = session_events(clicks, gap_seconds, bucket_seconds)
+    events = session_events(clicks, gap_seconds, bucket_seconds, stage_path)
     return events.groupBy("user_id", "session_start").agg(
         F.max("event_timestamp").alias("session_end"),
         F.count("event_id").alias("events"),

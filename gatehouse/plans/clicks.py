@@ -92,14 +92,21 @@ def top_users_by_events(spark: SparkSession, root: str, k: int = 20) -> DataFram
     return ops.top_users(_clicks(spark, root), k)
 
 
-def user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Per-user sessions split by more than thirty minutes of inactivity."""
-    return sessions.user_sessions(_clicks(spark, root))
+def user_sessions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Per-user sessions split by more than thirty minutes of inactivity.
+
+    The marked events are staged once in the warehouse folder.
+    """
+    wh = _warehouse(spark, warehouse, "user_sessions")
+    return sessions.user_sessions(_clicks(spark, root), stage_path=wh.path("session_events"))
 
 
-def session_features(spark: SparkSession, root: str) -> DataFrame:
+def session_features(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per-user engagement features summarised from sessions."""
-    return sessions.session_features(sessions.user_sessions(_clicks(spark, root)))
+    wh = _warehouse(spark, warehouse, "session_features")
+    return sessions.session_features(
+        sessions.user_sessions(_clicks(spark, root), stage_path=wh.path("session_events"))
+    )
 
 
 def clickstream_validation_gate(

@@ -102,9 +102,13 @@ def customer_current_state(spark: SparkSession, root: str) -> DataFrame:
     return records.current_state(_customers(spark, root))
 
 
-def customer_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versions of each customer's name, email and status as records land."""
-    return records.change_history(_customers(spark, root))
+def customer_change_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Versions of each customer's name, email and status as records land.
+
+    The marked records are staged once in the warehouse folder.
+    """
+    wh = _warehouse(spark, warehouse, "customer_change_history")
+    return records.change_history(_customers(spark, root), stage_path=wh.path("marked_records"))
 
 
 def source_freshness(spark: SparkSession, root: str, as_of="2024-04-01 00:00:00") -> DataFrame:

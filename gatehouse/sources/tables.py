@@ -53,6 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    Used where a plan consumes one expensive intermediate twice: Spark would
+    otherwise compute it once per consumer.  Reading it back from Parquet cuts
+    the lineage, survives lost executors, and lets each consumer read only the
+    columns it needs.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _COMMIT_LOG = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -179,8 +191,11 @@ class Warehouse:
     def write_partitions(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
         """Replace only the partitions of ``partition_col`` present in ``df``."""
         path = self.path(name)
+        # Rebalancing on the partition column lets adaptive execution split a
+        # large partition value over several files and merge small ones.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)

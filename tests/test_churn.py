@@ -56,3 +56,20 @@ def test_model_learns_planted_signal(spark):
     assert metrics["train_rows"] + metrics["test_rows"] == 600
     assert metrics["positives"] == 300
     assert metrics["auc"] > 0.9
+
+
+def test_scores_rank_inactive_users_higher(spark, data_dir, workdir):
+    from gatehouse.plans import churn as jobs
+    from gatehouse.operators import features as feat
+
+    root = str(data_dir / "sf0.1")
+    scores = jobs.score_churn_users(spark, root, warehouse=workdir)
+    clicks = read_raw(spark, root, "clickstream_raw")
+    seen = feat.features_as_of(clicks, "2024-03-25").select("user_id", "last_seen")
+    joined = scores.join(seen, scores["user_id"].eqNullSafe(seen["user_id"])).drop(seen["user_id"])
+    as_of = F.lit(datetime(2024, 3, 25))
+    stale = joined.filter(F.col("last_seen") < as_of - F.expr("INTERVAL 14 DAYS")).agg(F.avg("churn_probability")).first()[0]
+    fresh = joined.filter(F.col("last_seen") >= as_of - F.expr("INTERVAL 1 DAY")).agg(F.avg("churn_probability")).first()[0]
+    assert stale > fresh
+    assert scores.count() == seen.count()
+    assert scores.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
