@@ -22,3 +22,13 @@ def test_view_follows_the_published_version(spark, data_dir, workdir):
     table.commit(raw.filter(F.col("status") == "active"))
     publish_view(spark, table, "customers_published", database="gatehouse_test")
     assert spark.table(name).count() == raw.filter(F.col("status") == "active").count()
+
+
+def test_recommended_settings_scale_with_input():
+    from gatehouse.session import recommended_settings
+
+    small = recommended_settings(10 * 1024**2, total_cores=8)
+    large = recommended_settings(100 * 1024**4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.enabled"] == "true"
