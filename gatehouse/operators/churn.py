@@ -29,6 +29,10 @@ from gatehouse.operators.features import (
 )
 
 MODEL_INPUTS = (*COUNT_FEATURES, "recency_days")
+# Rows per partition for model fitting.  Each L-BFGS iteration is one Spark
+# job over the training rows; partitions far smaller than this only add
+# per-task overhead to every iteration.
+ROWS_PER_FIT_PARTITION = 500_000
 HOLDOUT_SHARE = 0.2
 _HASH_SPACE = 10_000
 
@@ -144,6 +148,14 @@ def scoring_pipeline_input(training_set: DataFrame) -> DataFrame:
     return training_set.fillna(0, list(MODEL_INPUTS))
 
 
+def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
+    """Merge partitions (without a shuffle) to about ``ROWS_PER_FIT_PARTITION`` rows each.
+
+    ``coalesce`` never adds partitions, so already larger partitions stay as they are.
+    """
+    return df.coalesce(max(1, -(-rows // ROWS_PER_FIT_PARTITION)))
+
+
 def area_under_roc(model: PipelineModel, rows: DataFrame) -> float | None:
     """AUC of ``model`` on ``rows``; None when they lack either class."""
     classes = rows.agg(
@@ -167,6 +179,7 @@ def train_churn_model(training_set: DataFrame, reg_param: float = 0.0, elastic_n
         F.count_if(F.col("_test")).alias("test_rows"),
         F.count_if(F.col("churned") == 1).alias("positives"),
     ).first()
+    data = sized_for_fitting(data, counts.train_rows + counts.test_rows)
     train = data.filter(~F.col("_test"))
     test = data.filter(F.col("_test"))
     model = churn_pipeline(reg_param, elastic_net).fit(train)
@@ -193,6 +206,7 @@ def tune_churn_model(
     mean_auc, best)`` tuples.  The best setting is refitted on all rows.
     """
     data = scoring_pipeline_input(training_set).withColumn("_fold", fold_column(folds))
+    data = sized_for_fitting(data, data.count())
     pipeline = churn_pipeline()
     lr = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(
