@@ -192,11 +192,11 @@ def top_users(clicks: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with most rows (ties by id) and their share of all rows.
 
     The denominator counts every row, NULL users included, and enters the
-    plan as a scalar subquery.  Only the ``k`` winners reach the final
+    plan as a scalar subquery: a plain count, which reads no column data.  Only the ``k`` winners reach the final
     ranking, which is a top-k rather than a sort of all users.
     """
     per_user = clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    all_rows = per_user.agg(F.sum("events")).scalar()
+    all_rows = clicks.agg(F.count(F.lit(1))).scalar()
     ranked = (
         per_user.filter(F.col("user_id").isNotNull())
         .orderBy(F.desc("events"), F.asc("user_id"))
