@@ -115,13 +115,20 @@ def gate_report(
     return _judge(validation_metrics(df, column), min_rows, max_null_rate)
 
 
-def enforce_gate(report: DataFrame):
-    """Collect a one-row gate report; raise ``DataQualityError`` if it failed."""
+def enforce_gate(
+    report: DataFrame,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    max_null_rate: float = DEFAULT_MAX_NULL_RATE,
+):
+    """Collect a one-row gate report; raise ``DataQualityError`` if it failed.
+
+    The thresholds only label the error; the report already holds the verdict.
+    """
     row = report.first()
     if not row.passed:
         if row.failed_check == "min_rows":
-            raise DataQualityError("min_rows", row.row_count, None)
-        raise DataQualityError("max_null_rate", row.null_rate, None)
+            raise DataQualityError("min_rows", row.row_count, min_rows)
+        raise DataQualityError("max_null_rate", row.null_rate, max_null_rate)
     return row
 
 

@@ -154,7 +154,7 @@ def validate_customers(
     (row count first).  Nothing is dropped, repaired or written.
     """
     report = quality.gate_report(_customers(spark, root), "email", min_rows, max_null_rate)
-    row = quality.enforce_gate(report)
+    row = quality.enforce_gate(report, min_rows, max_null_rate)
     return _materialized_row(spark, row, report.schema)
 
 
@@ -167,7 +167,7 @@ def signup_feed_validation(
     """The customer quality gate applied to the sign-up feed's email column."""
     signups = read_raw(spark, root, "signup_feed")
     report = quality.gate_report(signups, "email_address", min_rows, max_null_rate)
-    row = quality.enforce_gate(report)
+    row = quality.enforce_gate(report, min_rows, max_null_rate)
     return _materialized_row(spark, row, report.schema)
 
 
@@ -190,7 +190,9 @@ def customer_quality_run(
     On failure the run raises ``DataQualityError`` and produces no report.
     """
     customers = _customers(spark, root)
-    row = quality.enforce_gate(quality.gate_report(customers, "email", min_rows, max_null_rate))
+    row = quality.enforce_gate(
+        quality.gate_report(customers, "email", min_rows, max_null_rate), min_rows, max_null_rate
+    )
     log.info("customer validation passed: %s rows, null rate %.4f", row.row_count, row.null_rate)
     return profile.customer_summary(customers)
 
@@ -213,7 +215,7 @@ def publish_if_valid(
     """
     location = table.stage({"data": candidate})
     staged = table.read_staged(location)
-    quality.enforce_gate(quality.gate_report(staged, column, min_rows, max_null_rate))
+    quality.enforce_gate(quality.gate_report(staged, column, min_rows, max_null_rate), min_rows, max_null_rate)
     return table.publish(location, note="validated")
 
 
@@ -327,7 +329,7 @@ def customer_landing_run(
         _customers(spark, root), conform_signups(read_raw(spark, root, "signup_feed"))
     )
     landing = land_new_batches(wh, "customer_landing", combined)
-    quality.enforce_gate(quality.gate_report(landing, "email", min_rows, max_null_rate))
+    quality.enforce_gate(quality.gate_report(landing, "email", min_rows, max_null_rate), min_rows, max_null_rate)
     target = wh.table("customers_current")
     upsert_batches(target, landing)
     return target.read().select(*records.CURRENT_COLUMNS)

@@ -49,6 +49,8 @@ def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TA
     feature_count = len(table.columns) - 1
     preview = feat.preview(table).collect()
     log.info("feature table %s: %d input rows, %d users, %d features", name, input_rows, row_count, feature_count)
+    for row in preview:
+        log.info("preview: %s", row)
     return table, FeatureTableReport(input_rows, row_count, feature_count, preview)
 
 
