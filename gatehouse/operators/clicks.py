@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions import MICROS_PER_HOUR, MICROS_PER_SECOND, url_path, utc_date
+from gatehouse.functions import MICROS_PER_HOUR, MICROS_PER_SECOND, normalize_text, url_path, utc_date
+from gatehouse.operators.features import TYPE_COUNTS
 
 CLICK_COLUMNS = (
     "event_id",
@@ -209,3 +210,44 @@ def top_users(clicks: DataFrame, k: int = 20) -> DataFrame:
         "events",
         (F.col("events").cast("double") / all_rows.cast("double")).alias("share"),
     )
+
+
+def event_type_value_audit(clicks: DataFrame) -> DataFrame:
+    """Each raw event type with rows, users, normalised form and the feature it feeds.
+
+    ``counted_as`` names the per-type feature the exact value is counted in
+    (NULL for values only counted in the total); ``known_when_normalized``
+    tells whether trimming and lower-casing would make it a counted type.
+    """
+    counted_as = F.lit(None).cast("string")
+    for feature, value in TYPE_COUNTS:
+        counted_as = F.when(F.col("event_type") == F.lit(value), F.lit(feature)).otherwise(counted_as)
+    known = [value for _, value in TYPE_COUNTS]
+    return (
+        clicks.groupBy("event_type")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))
+        .select(
+            "event_type",
+            "rows",
+            "users",
+            normalize_text("event_type").alias("normalized"),
+            counted_as.alias("counted_as"),
+            F.coalesce(normalize_text("event_type").isin(known), F.lit(False)).alias("known_when_normalized"),
+        )
+    )
+
+
+def page_url_quality_daily(clicks: DataFrame, long_url_chars: int = 200) -> DataFrame:
+    """Shapes of raw page URLs per UTC day of receipt: what normalisation must undo."""
+    url = F.col("page_url")
+    path = F.regexp_replace(url, r"^https?://[^/]*", "")
+    return clicks.groupBy(utc_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(url.isNull()).alias("null_url"),
+        F.count_if(url.rlike(r"^https?://")).alias("absolute"),
+        F.count_if(F.instr(url, "?") > 0).alias("with_query"),
+        F.count_if(path.rlike(r"(?s).+/\z") & (F.instr(url, "?") == 0)).alias("trailing_slash"),
+        F.count_if(url != F.lower(url)).alias("upper_case"),
+        F.count_if(F.length(url) > F.lit(long_url_chars)).alias("long_url"),
+        F.count_if(url.rlike(r"[^\x00-\x7F]")).alias("non_ascii"),
+    )

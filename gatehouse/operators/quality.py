@@ -89,7 +89,7 @@ def validation_metrics(df: DataFrame, column: str = "email") -> DataFrame:
     ).withColumn("null_rate", rate("null_count", "row_count"))
 
 
-def _judge(metrics: DataFrame, min_rows_: int, max_null_rate_: float) -> DataFrame:
+def _with_verdict(metrics: DataFrame, min_rows_: int, max_null_rate_: float) -> DataFrame:
     rows_ok = F.col("row_count") >= F.lit(min_rows_)
     nulls_ok = F.col("null_rate") <= F.lit(float(max_null_rate_))
     return metrics.select(
@@ -112,7 +112,7 @@ def gate_report(
     Columns: ``row_count, null_count, null_rate, passed, failed_check``.  The
     row count is judged first, so it is the failed check when both fail.
     """
-    return _judge(validation_metrics(df, column), min_rows, max_null_rate)
+    return _with_verdict(validation_metrics(df, column), min_rows, max_null_rate)
 
 
 def enforce_gate(

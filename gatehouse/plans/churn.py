@@ -2,7 +2,7 @@
 
 Fitted models are stored as versions of a model table: the ``pyspark.ml``
 pipeline is saved under the version folder and its metrics are a one-row
-part next to it, so a model and the numbers it was judged by always travel
+part next to it, so a model and the numbers it was measured by always travel
 together and scoring reads whichever version was published last.
 """
 
@@ -187,7 +187,7 @@ def churn_model_tuning(
     return table.read("grid")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL stating what the training-set jobs return, over the raw tables
 # registered as views under their own names.  Model metrics have no SQL form.
 

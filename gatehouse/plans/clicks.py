@@ -131,6 +131,16 @@ def unified_click_events(spark: SparkSession, root: str, warehouse: str | None =
     return ops.first_deliveries(candidates.filter(F.col("event_id").isNotNull()))
 
 
+def event_type_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw event type with its frequency, normalised form and the feature it feeds."""
+    return ops.event_type_value_audit(_clicks(spark, root))
+
+
+def page_url_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of receipt, how many raw page URLs need normalising, and why."""
+    return ops.page_url_quality_daily(_clicks(spark, root))
+
+
 def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users and exact rows per UTC event date."""
     return approx.approx_daily_users(_clicks(spark, root))
@@ -151,7 +161,7 @@ def approx_top_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return approx.frequent_values(_clicks(spark, root), "page_url", k=k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL stating what the jobs above return, over the raw tables registered
 # as views under their own names.  Tests compare each job with its statement.
 
@@ -360,3 +370,26 @@ UNION ALL
 SELECT event_id, user_id, event_type, page_url, event_timestamp, received_at, stream_partition, stream_offset
 FROM clickstream_raw WHERE event_id IS NULL
 """
+
+EVENT_TYPE_VALUE_AUDIT_SQL = """
+SELECT event_type, count(*) AS rows, count(DISTINCT user_id) AS users,
+       lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       CASE event_type WHEN 'page_view' THEN 'page_views' WHEN 'click' THEN 'clicks'
+                       WHEN 'signup' THEN 'signups' WHEN 'purchase' THEN 'purchases' END AS counted_as,
+       coalesce(lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g'))
+                IN ('page_view', 'click', 'signup', 'purchase'), false) AS known_when_normalized
+FROM clickstream_raw GROUP BY event_type
+"""
+
+PAGE_URL_QUALITY_DAILY_SQL = f"""
+SELECT {_UTC_DATE.format(c='received_at')} AS received_date, count(*) AS rows,
+       count(*) FILTER (WHERE page_url IS NULL) AS null_url,
+       count(*) FILTER (WHERE regexp_matches(page_url, '^https?://')) AS absolute,
+       count(*) FILTER (WHERE strpos(page_url, '?') > 0) AS with_query,
+       count(*) FILTER (WHERE regexp_matches(regexp_replace(page_url, '^https?://[^/]*', ''), '(?s).+/$')
+                          AND strpos(page_url, '?') = 0) AS trailing_slash,
+       count(*) FILTER (WHERE page_url <> lower(page_url)) AS upper_case,
+       count(*) FILTER (WHERE length(page_url) > 200) AS long_url,
+       count(*) FILTER (WHERE regexp_matches(page_url, '[^\\x00-\\x7F]')) AS non_ascii
+FROM clickstream_raw GROUP BY 1
+"""

@@ -364,7 +364,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL stating what the jobs above return, over the raw tables registered
 # as views under their own names.  Tests compare each job with its statement.
 

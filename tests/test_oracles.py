@@ -37,6 +37,8 @@ CASES = [
     (clicks.session_features, clicks.SESSION_FEATURES_SQL),
     (clicks.clickstream_validation_gate, clicks.CLICKSTREAM_VALIDATION_GATE_SQL),
     (clicks.unified_click_events, clicks.UNIFIED_CLICK_EVENTS_SQL),
+    (clicks.event_type_value_audit, clicks.EVENT_TYPE_VALUE_AUDIT_SQL),
+    (clicks.page_url_quality_daily, clicks.PAGE_URL_QUALITY_DAILY_SQL),
     (features.user_features, features.USER_FEATURES_SQL),
     (features.clickstream_feature_table, features.USER_FEATURES_SQL),
     (features.feature_table_stats, features.FEATURE_TABLE_STATS_SQL),
