@@ -263,7 +263,20 @@ def land_new_batches(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """
     existing = wh.read_appended(name, CUSTOMERS_RAW)
     if existing is not None:
-        seen = existing.select("source", "landed_at").distinct()
+        # Only landed batches inside the incoming time range can clash; the
+        # range filter lets the scan skip row groups by their landed_at stats.
+        # Bounds travel as epoch microseconds, so no time zone touches them.
+        span = rows.agg(
+            F.unix_micros(F.min("landed_at")).alias("lo"), F.unix_micros(F.max("landed_at")).alias("hi")
+        ).first()
+        if span.lo is None:
+            return existing
+        lo, hi = F.timestamp_micros(F.lit(span.lo)), F.timestamp_micros(F.lit(span.hi))
+        seen = (
+            existing.filter(F.col("landed_at").between(lo, hi))
+            .select("source", "landed_at")
+            .distinct()
+        )
         rows = rows.join(seen, ["source", "landed_at"], "left_anti")
     wh.append(name, rows.select(*CUSTOMERS_RAW.fieldNames()))
     return wh.read_appended(name, CUSTOMERS_RAW)
