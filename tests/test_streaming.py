@@ -66,3 +66,24 @@ def test_streamed_dedupe_keeps_first_delivery(spark, data_dir, tmp_path):
 def test_windowed_streams_run(spark, data_dir, tmp_path, job):
     out = job(spark, str(data_dir / "sf0.001"), warehouse=str(tmp_path / "wh"))
     assert out.count() > 0
+
+
+def test_watermarked_counts_equal_batch_counts_for_closed_windows(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gatehouse.sources.tables import read_raw
+
+    root = str(data_dir / "sf0.01")
+    streamed = jobs.streaming_event_counts_watermarked(spark, root, warehouse=str(tmp_path / "wh"))
+    clicks = read_raw(spark, root, "clickstream_raw")
+    ahead = F.unix_micros("event_timestamp") - F.unix_micros("received_at")
+    usable = clicks.filter(F.col("event_timestamp").isNotNull() & (ahead <= 3_600_000_000))
+    batch = (
+        usable.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "event_type")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "events")
+    )
+    watermark = usable.agg(F.max("event_timestamp")).first()[0] - __import__("datetime").timedelta(hours=2)
+    closed = batch.filter(F.col("window_end") <= F.lit(watermark))
+    assert streamed.count() > 0
+    assert normalized(streamed.collect()) == normalized(closed.collect())
