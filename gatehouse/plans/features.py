@@ -41,11 +41,15 @@ def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TA
     report its counts and a 10-row preview.  Returns ``(table, report)``.
 
     Counts are taken from the written table, never by recomputing the
-    aggregate.
+    aggregate: every input row is counted in exactly one user's
+    ``total_events``, so their sum is the input row count and the raw clicks
+    are read only once, by the rebuild itself.
     """
-    input_rows = clicks.count()
     table = wh.overwrite(name, feat.user_features(clicks), note="daily rebuild")
-    row_count = table.count()
+    counts = table.agg(
+        F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum("total_events"), F.lit(0)).alias("input_rows")
+    ).first()
+    input_rows, row_count = counts.input_rows, counts.row_count
     feature_count = len(table.columns) - 1
     preview = feat.preview(table).collect()
     log.info("feature table %s: %d input rows, %d users, %d features", name, input_rows, row_count, feature_count)
