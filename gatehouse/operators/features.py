@@ -19,7 +19,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions import instant, lit_instant, utc_date
+from gatehouse.functions import lit_instant, utc_date
 
 FEATURE_COLUMNS = (
     "total_events",
@@ -142,22 +142,39 @@ def features_at_dates(clicks: DataFrame, dates: list) -> DataFrame:
     before = clicks.filter(ts < lit_instant(last_cutoff))
     day = utc_date(ts)
 
-    daily = before.groupBy("user_id", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        *[F.count_if(F.col("event_type") == F.lit(v)).alias(n) for n, v in TYPE_COUNTS],
-        F.min(ts).alias("first_seen"),
-        F.max(ts).alias("last_seen"),
-    )
+    # Per (user, day): counts, first and last time, and the pages first seen
+    # that day.  The pages' first days come from their own (user, page)
+    # aggregate and join the event rows through a union, so one grouping
+    # (NULL user included, as a group of its own) produces the daily row.
     first_days = (
         before.filter(F.col("page_url").isNotNull())
         .groupBy("user_id", "page_url")
         .agg(F.min(day).alias("day"))
-        .groupBy(F.col("user_id").alias("p_user"), F.col("day").alias("p_day"))
-        .agg(F.count(F.lit(1)).alias("new_pages"))
     )
-    # NULL user_id is a user of its own, so the key match is NULL-safe.
-    match = F.col("user_id").eqNullSafe(F.col("p_user")) & (F.col("day") == F.col("p_day"))
-    per_day = daily.join(first_days, match, "left").drop("p_user", "p_day").fillna(0, ["new_pages"])
+    zero = F.lit(0).cast("bigint")
+    event_rows = before.select(
+        "user_id",
+        day.alias("day"),
+        F.lit(1).cast("bigint").alias("total_events"),
+        *[(F.col("event_type") == F.lit(v)).cast("bigint").alias(n) for n, v in TYPE_COUNTS],
+        ts.alias("ts"),
+        zero.alias("new_pages"),
+    )
+    page_rows = first_days.select(
+        "user_id",
+        "day",
+        zero.alias("total_events"),
+        *[zero.alias(n) for n, _ in TYPE_COUNTS],
+        F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(1).cast("bigint").alias("new_pages"),
+    )
+    per_day = event_rows.unionByName(page_rows).groupBy("user_id", "day").agg(
+        F.sum("total_events").alias("total_events"),
+        *[F.coalesce(F.sum(n), zero).alias(n) for n, _ in TYPE_COUNTS],
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.sum("new_pages").alias("new_pages"),
+    )
     running = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     following = Window.partitionBy("user_id").orderBy("day")
     cumulative = per_day.select(
@@ -230,7 +247,6 @@ __all__ = [
     "feature_drift",
     "features_as_of",
     "features_at_dates",
-    "instant",
     "preview",
     "user_features",
 ]
