@@ -162,6 +162,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def create(self, name: str, schema: T.StructType) -> DataFrame:
+        """Reset table ``name`` to empty with a declared schema (a new version)."""
+        return self.overwrite(name, self.spark.createDataFrame([], schema), note="created empty")
+
     def overwrite(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows."""
         table = self.table(name)

@@ -82,3 +82,12 @@ def test_landing_rerun_adds_nothing(spark, data_dir, workdir):
     again = jobs.customer_landing_run(spark, root, warehouse=workdir).count()
     assert first == again
     assert Warehouse(spark, workdir).read_appended("customer_landing").count() == landed
+
+
+def test_create_resets_a_table_to_its_declared_schema(spark, data_dir, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.overwrite("customers", read_raw(spark, str(data_dir / "sf0.001"), "customers_raw"))
+    empty = wh.create("customers", CUSTOMERS_RAW)
+    assert empty.count() == 0
+    assert [f.name for f in empty.schema.fields] == CUSTOMERS_RAW.fieldNames()
+    assert wh.table("customers").history().count() == 2
