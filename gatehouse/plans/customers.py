@@ -172,11 +172,20 @@ def signup_feed_validation(
 
 
 def customer_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per-status summary, produced only after the validation gate passed."""
+    """Per-status summary, produced only after the validation gate passed.
+
+    When the gate fails the report is not produced: the result is empty (the
+    hourly job, ``customer_quality_run``, raises instead).
+    """
     customers = _customers(spark, root)
-    row = quality.enforce_gate(quality.gate_report(customers))
+    summary = profile.customer_summary(customers)
+    try:
+        row = quality.enforce_gate(quality.gate_report(customers))
+    except DataQualityError as failure:
+        log.error("customer summary not produced: %s", failure)
+        return spark.createDataFrame([], summary.schema)
     log.info("customer validation passed: %s rows, null rate %.4f", row.row_count, row.null_rate)
-    return profile.customer_summary(customers)
+    return summary
 
 
 def customer_quality_run(

@@ -84,3 +84,14 @@ def test_hourly_windows_sum_to_table(spark, data_dir):
     df = read_raw(spark, str(data_dir / "sf0.01"), "customers_raw")
     hourly = quality.validate_by_window(df)
     assert hourly.agg({"row_count": "sum"}).first()[0] == df.count()
+
+
+def test_summary_report_is_empty_when_the_gate_fails(spark, data_dir):
+    from gatehouse.plans import customers as jobs
+
+    small = str(data_dir / "sf0.001")  # too few rows for the default gate
+    report = jobs.customer_summary_report(spark, small)
+    assert report.count() == 0
+    assert report.columns == ["status", "customers", "with_email", "null_rate", "first_created", "last_created"]
+    with pytest.raises(DataQualityError):
+        jobs.customer_quality_run(spark, small)
