@@ -182,13 +182,17 @@ def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, name: str =
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = first_deliveries(batch.filter(F.col("event_id").isNotNull()))
-        earlier = wh.read_batches(name, before=batch_id)
-        if earlier is not None:
-            seen = earlier.filter(F.col("event_id").isNotNull()).select("event_id")
-            keyed = keyed.join(seen, ["event_id"], "left_anti")
-        passthrough = batch.filter(F.col("event_id").isNull()).select(*CLICK_COLUMNS)
-        wh.write_batch(name, keyed.unionByName(passthrough), batch_id)
+        batch = batch.persist()
+        try:
+            keyed = first_deliveries(batch.filter(F.col("event_id").isNotNull()))
+            earlier = wh.read_batches(name, before=batch_id)
+            if earlier is not None:
+                seen = earlier.filter(F.col("event_id").isNotNull()).select("event_id")
+                keyed = keyed.join(seen, ["event_id"], "left_anti")
+            passthrough = batch.filter(F.col("event_id").isNull()).select(*CLICK_COLUMNS)
+            wh.write_batch(name, keyed.unionByName(passthrough), batch_id)
+        finally:
+            batch.unpersist()
 
     _run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
