@@ -39,9 +39,11 @@ def _delta_features(clicks: DataFrame, new_pairs: DataFrame) -> DataFrame:
 def merge_clicks(
     features: DataFrame | None, pages: DataFrame | None, clicks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge ``clicks`` into ``(features, pages)`` and return the new pair.
+    """Merge ``clicks`` into the stored features; return ``(features, new_pages)``.
 
-    ``pages`` holds one row per distinct (user_id, page_url) seen so far.
+    ``pages`` holds one row per distinct (user_id, page_url) seen so far;
+    ``new_pages`` are the pairs ``clicks`` add to it.  The pair set only
+    grows, so callers append ``new_pages`` rather than rewriting the set.
     """
     pairs = clicks.filter(F.col("page_url").isNotNull()).select("user_id", "page_url").distinct()
     if pages is not None:
@@ -49,7 +51,7 @@ def merge_clicks(
         match = F.col("user_id").eqNullSafe(F.col("_s_user")) & (F.col("page_url") == F.col("_s_page"))
         pairs = pairs.join(seen, match, "left_anti")
     delta = _delta_features(clicks, pairs)
-    new_pages = pairs if pages is None else pages.select("user_id", "page_url").unionByName(pairs)
+    new_pages = pairs
     if features is None:
         return delta.select("user_id", *FEATURE_COLUMNS), new_pages
     both = features.select("user_id", *FEATURE_COLUMNS).unionByName(delta)

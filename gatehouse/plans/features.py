@@ -141,11 +141,13 @@ def merge_received_days(table: VersionedTable, clicks: DataFrame, one_at_a_time:
     else:
         groups = [pending]
     for group in groups:
-        features, pages = merge_clicks(table.read(), table.read("pages"), group.drop("_day"))
+        version = table.next_version()
+        features, new_pages = merge_clicks(table.read(), table.read_growing("pages"), group.drop("_day"))
+        table.append_growing("pages", new_pages, version)
         merged_days = group.select("_day").distinct()
         previous = table.read("days")
         all_days = merged_days if previous is None else previous.unionByName(merged_days).distinct()
-        table.commit({"data": features, "pages": pages, "days": all_days}, note="merge received days")
+        table.commit({"data": features, "days": all_days}, note="merge received days")
     return len(groups)
 
 

@@ -150,8 +150,10 @@ def maintain_features(stream: DataFrame, table: VersionedTable, checkpoint: str)
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_batch(table):
             return
-        features, pages = merge_clicks(table.read(), table.read("pages"), batch)
-        table.commit({"data": features, "pages": pages}, note=f"batch {batch_id}")
+        version = table.next_version()
+        features, new_pages = merge_clicks(table.read(), table.read_growing("pages"), batch)
+        table.append_growing("pages", new_pages, version)
+        table.commit({"data": features}, note=f"batch {batch_id}")
 
     _run_available(stream.writeStream.foreachBatch(process), checkpoint)
 

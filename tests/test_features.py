@@ -82,7 +82,8 @@ def test_merging_parts_equals_rebuild(spark, data_dir):
     parts = df.randomSplit([0.3, 0.3, 0.4], seed=7)
     state, pages = None, None
     for part in parts:
-        state, pages = merge_clicks(state, pages, part)
+        state, new_pages = merge_clicks(state, pages, part)
+        pages = new_pages if pages is None else pages.unionByName(new_pages)
     rebuilt = feat.user_features(df)
     assert sorted(map(tuple, state.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
 
@@ -91,3 +92,18 @@ def test_completeness_of_full_rebuild_is_ready(spark, data_dir):
     df = read_raw(spark, str(data_dir / "sf0.01"), "clickstream_raw")
     row = feat.feature_completeness(df, feat.user_features(df)).first()
     assert (row.missing_users, row.extra_users, row.stale_users, row.ready) == (0, 0, 0, True)
+
+
+def test_day_by_day_merges_equal_rebuild_and_reruns_add_nothing(spark, data_dir, workdir):
+    from gatehouse.plans.features import merge_received_days
+    from gatehouse.sources.tables import VersionedTable
+
+    df = read_raw(spark, str(data_dir / "odd"), "clickstream_raw")
+    first_week = df.filter(F.col("received_at") < F.lit(datetime(2024, 1, 5)))
+    table = VersionedTable(spark, f"{workdir}/features")
+    assert merge_received_days(table, first_week, one_at_a_time=True) > 1
+    merge_received_days(table, df)
+    assert merge_received_days(table, df) == 0
+    got = table.read().select("user_id", *feat.FEATURE_COLUMNS)
+    rebuilt = feat.user_features(df)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
