@@ -9,6 +9,7 @@ churn model.  Every job is a plain function over Spark DataFrames:
 * ``gatehouse.operators`` - DataFrame-to-DataFrame building blocks
 * ``gatehouse.plans``     - scheduled jobs that read tables and write results
 * ``gatehouse.streaming`` - Structured Streaming versions of the jobs
+* ``gatehouse.session``   - session settings sized to the input
 """
 
 __version__ = "0.1.0"

@@ -203,8 +203,9 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows."""
         table = self.table(name)
-        table.commit(df, note)
-        return table.read()
+        location = table.stage({"data": df})
+        table.publish(location, note)
+        return table.read_staged(location)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to the append-only table ``name``; returns all its rows.
