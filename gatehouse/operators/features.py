@@ -118,6 +118,36 @@ def feature_completeness(clicks: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def completeness_at_cutoff(clicks: DataFrame, cutoff) -> DataFrame:
+    """``feature_completeness`` of ``features_as_of(clicks, cutoff)`` against ``clicks``.
+
+    Both sides come from the same rows, so one aggregation per user gives the
+    totals and last times with and without the cutoff, and the comparison
+    needs no join.  The result equals the general check.
+    """
+    ts = F.col("event_timestamp")
+    before = ts < lit_instant(cutoff)
+    per_user = clicks.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("a_total"),
+        F.max(ts).alias("a_last"),
+        F.count_if(before).alias("f_total"),
+        F.max(F.when(before, ts)).alias("f_last"),
+    )
+    in_f = F.col("f_total") > 0
+    stale = in_f & (
+        (F.col("a_total") != F.col("f_total")) | ~F.col("a_last").eqNullSafe(F.col("f_last"))
+    )
+    counts = per_user.agg(
+        F.count_if(~in_f).alias("missing_users"),
+        F.lit(0).cast("bigint").alias("extra_users"),
+        F.count_if(stale).alias("stale_users"),
+    )
+    return counts.withColumn(
+        "ready",
+        (F.col("missing_users") == 0) & (F.col("extra_users") == 0) & (F.col("stale_users") == 0),
+    )
+
+
 def _as_date(value) -> date:
     if isinstance(value, datetime):
         return value.date()
@@ -243,6 +273,7 @@ __all__ = [
     "TYPE_COUNTS",
     "date_range",
     "feature_aggregates",
+    "completeness_at_cutoff",
     "feature_completeness",
     "feature_drift",
     "features_as_of",

@@ -90,9 +90,12 @@ def features_as_of(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
 
 
 def feature_completeness(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Check the features rebuilt at ``cutoff`` against all raw clicks."""
-    clicks = _clicks(spark, root)
-    return feat.feature_completeness(clicks, feat.features_as_of(clicks, cutoff))
+    """Check the features rebuilt at ``cutoff`` against all raw clicks.
+
+    Both sides derive from the raw clicks, so this runs as one aggregation;
+    ``gatehouse.operators.features.feature_completeness`` checks a stored table.
+    """
+    return feat.completeness_at_cutoff(_clicks(spark, root), cutoff)
 
 
 def feature_drift_report(

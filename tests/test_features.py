@@ -107,3 +107,12 @@ def test_day_by_day_merges_equal_rebuild_and_reruns_add_nothing(spark, data_dir,
     got = table.read().select("user_id", *feat.FEATURE_COLUMNS)
     rebuilt = feat.user_features(df)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
+def test_one_pass_completeness_equals_the_general_check(spark, data_dir):
+    for sample in ("sf0.01", "odd"):
+        df = read_raw(spark, str(data_dir / sample), "clickstream_raw")
+        for cutoff in ("2024-02-01", "2024-03-18", "2030-01-01"):
+            general = feat.feature_completeness(df, feat.features_as_of(df, cutoff)).first()
+            one_pass = feat.completeness_at_cutoff(df, cutoff).first()
+            assert tuple(general) == tuple(one_pass)
