@@ -68,6 +68,35 @@ def churn_training_set(clicks: DataFrame, cutoff, horizon: timedelta = timedelta
     return labelled
 
 
+def label_features(
+    features: DataFrame, clicks: DataFrame, cutoff, horizon: timedelta = timedelta(days=3)
+) -> DataFrame:
+    """Add ``recency_days`` and ``churned`` to a stored ``features_as_of(cutoff)`` table.
+
+    Equal to ``churn_training_set`` when ``features`` was built at ``cutoff``
+    from ``clicks``; used when the feature table has been checked and the
+    model must train on exactly that table.  Only purchases inside the horizon
+    are read (the time range reaches the scan), reduced to distinct users and
+    joined on ``user_id``; the NULL user never matches, so it stays churned.
+    """
+    c = lit_instant(cutoff)
+    end = lit_instant(instant(cutoff) + horizon)
+    ts = F.col("event_timestamp")
+    buyers = (
+        clicks.filter((F.col("event_type") == F.lit("purchase")) & (ts >= c) & (ts < end))
+        .filter(F.col("user_id").isNotNull())
+        .select(F.col("user_id").alias("_buyer"))
+        .distinct()
+    )
+    joined = features.join(buyers, F.col("user_id") == F.col("_buyer"), "left")
+    return joined.select(
+        "user_id",
+        *FEATURE_COLUMNS,
+        recency_days(cutoff).alias("recency_days"),
+        F.when(F.col("_buyer").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("churned"),
+    )
+
+
 def churn_training_history(clicks: DataFrame, cutoffs: list, horizon: timedelta = timedelta(days=3)) -> DataFrame:
     """Training sets at several UTC-midnight cutoffs, tagged with ``cutoff``.
 

@@ -128,7 +128,8 @@ def daily_churn_training_run(
 
     The feature table is replaced with ``features_as_of(cutoff)`` and checked
     against the raw clicks before the cutoff; training starts only when it is
-    complete and fresh, otherwise ``FeaturesNotReady`` is raised.
+    complete and fresh, otherwise ``FeaturesNotReady`` is raised.  The model
+    trains on the checked table itself, labelled from the horizon's purchases.
     """
     wh = _warehouse(spark, warehouse, "daily_churn_training_run")
     clicks = _clicks(spark, root)
@@ -140,7 +141,7 @@ def daily_churn_training_run(
             f"features not ready: {check.missing_users} missing, {check.extra_users} extra, "
             f"{check.stale_users} stale users"
         )
-    training = churn.churn_training_set(clicks, cutoff, timedelta(days=horizon_days))
+    training = churn.label_features(stored, clicks, cutoff, timedelta(days=horizon_days))
     return fit_and_store(spark, training, wh.table(MODEL_TABLE))
 
 

@@ -73,3 +73,13 @@ def test_scores_rank_inactive_users_higher(spark, data_dir, workdir):
     assert stale > fresh
     assert scores.count() == seen.count()
     assert scores.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_labelling_a_stored_table_equals_the_one_pass_training_set(spark, data_dir):
+    from gatehouse.operators import features as feat
+
+    for sample in ("sf0.01", "odd"):
+        clicks = read_raw(spark, str(data_dir / sample), "clickstream_raw")
+        one_pass = churn.churn_training_set(clicks, CUTOFF)
+        labelled = churn.label_features(feat.features_as_of(clicks, CUTOFF), clicks, CUTOFF)
+        assert sorted(map(tuple, one_pass.collect()), key=repr) == sorted(map(tuple, labelled.collect()), key=repr)
