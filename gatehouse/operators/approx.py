@@ -1,7 +1,7 @@
 """Cheap estimates over very large click histories.
 
 * distinct users per day: HyperLogLog++ (``approx_count_distinct``) with a
-  1% relative standard deviation, so a 5% error bound is five deviations away;
+  0.5% relative standard deviation, so a 5% error bound is ten deviations away;
 * distinct pages per user: distinct 64-bit hashes (see ``approx_pages_per_user``);
 * quantiles: Greenwald-Khanna (``percentile_approx``) with rank error 1e-4;
 * frequent values: a Misra-Gries summary per partition, merged by key.  Each
@@ -21,11 +21,16 @@ from pyspark.sql import types as T
 
 from gatehouse.functions import utc_date
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def approx_daily_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users and exact rows per UTC event date."""
+    """Estimated distinct users and exact rows per UTC event date.
+
+    At a 0.5% relative standard deviation the sketch has 65,536 registers
+    (48 KiB per day), so the 5% bound is ten deviations away, and a day with
+    few users is undercounted only if two of them share a register.
+    """
     return (
         clicks.filter(F.col("event_timestamp").isNotNull())
         .groupBy(utc_date("event_timestamp").alias("event_date"))

@@ -44,3 +44,18 @@ def test_quantiles_rank_error(spark, data_dir):
         below = sum(1 for c in per_user if c < r.value)
         at_most = sum(1 for c in per_user if c <= r.value)
         assert below - 0.01 * u <= r.p * u <= at_most + 0.01 * u
+
+
+def test_daily_user_estimates_within_five_percent(spark, data_dir):
+    for sample in ("sf0.01", "sf0.1"):
+        df = read_raw(spark, str(data_dir / sample), "clickstream_raw")
+        est = approx.approx_daily_users(df).alias("e")
+        exact = (
+            df.filter(F.col("event_timestamp").isNotNull())
+            .groupBy(F.to_date(F.col("event_timestamp")).alias("event_date"))
+            .agg(F.count_distinct("user_id").alias("x"), F.count(F.lit(1)).alias("n"))
+        )
+        joined = est.join(exact, "event_date")
+        assert joined.count() == exact.count()
+        assert joined.filter(F.col("events") != F.col("n")).count() == 0
+        assert joined.filter(F.abs(F.col("approx_users") - F.col("x")) > 0.05 * F.col("x")).count() == 0

@@ -12,6 +12,7 @@ CUTOFF = datetime(2024, 3, 18)
 
 
 def test_label_and_recency(spark):
+    # made-up clicks around the cutoff
     rows = [
         ("e1", "buyer", "click", "/a", CUTOFF - timedelta(days=2, hours=1), CUTOFF, 0, 1),
         ("e2", "buyer", "purchase", "/c", CUTOFF + timedelta(days=1), CUTOFF, 0, 2),

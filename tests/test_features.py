@@ -13,6 +13,7 @@ T0 = datetime(2024, 3, 1, 12, 0)
 
 
 def clicks(spark, rows):
+    """Click rows made up for the test from (user, type, page, time)."""
     full = []
     for i, (user, etype, page, ts) in enumerate(rows):
         full.append((f"evt_{i}", user, etype, page, ts, ts or T0, i % 3, i))

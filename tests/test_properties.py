@@ -68,3 +68,37 @@ def test_sessions_match_sequential_walk(spark, events, bucket):
     got = sorted(map(tuple, sessions.user_sessions(df, bucket_seconds=bucket).collect()))
     assert got == brute_force(rows)
     assert sessions.user_sessions(df).filter(F.col("events") < 0).count() == 0
+
+
+def python_reason(event_id, user_id, event_ts, received):
+    if event_id is None or event_id == "":
+        return "missing_event_id"
+    if user_id is None:
+        return "missing_user"
+    if event_ts is None:
+        return "missing_time"
+    if event_ts - received > timedelta(hours=1):
+        return "future_time"
+    return None
+
+
+click_row = st.tuples(
+    st.sampled_from([None, "", "e1", "e2"]),
+    st.sampled_from([None, "u1"]),
+    st.one_of(st.none(), st.integers(min_value=-5000, max_value=5000)),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(click_row, min_size=1, max_size=30))
+def test_quarantine_reason_matches_python(spark, rows):
+    from gatehouse.operators.clicks import with_quarantine_reason
+
+    received = T0 + timedelta(days=1)
+    data = [
+        (eid, uid, "click", "/", None if m is None else received + timedelta(minutes=m / 60), received, 0, i)
+        for i, (eid, uid, m) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(data, CLICKSTREAM_RAW)
+    got = [r.reason for r in with_quarantine_reason(df).orderBy("stream_offset").collect()]
+    assert got == [python_reason(r[0], r[1], r[4], r[5]) for r in data]

@@ -10,6 +10,7 @@ from gatehouse.sources.schemas import CUSTOMERS_RAW
 
 
 def customers(spark, n, null_emails=0, empty_emails=0):
+    """Made-up customer records for the test: ids, placeholder emails, one source."""
     rows = []
     for i in range(n):
         if i < null_emails:

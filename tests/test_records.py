@@ -16,6 +16,7 @@ C0 = datetime(2023, 5, 1)
 
 
 def frame(spark, rows):
+    """Customer records made up for the test."""
     return spark.createDataFrame(rows, CUSTOMERS_RAW)
 
 

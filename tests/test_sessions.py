@@ -50,6 +50,7 @@ def brute_force(rows, gap=timedelta(minutes=30)):
 
 
 def made_up_rows():
+    """Click rows made up for the test, with redeliveries, missing values and gap edges."""
     minutes = [0, 10, 40, 70, 100, 131, 161, 200, 230, 260, 290, 320, 360, 2000, 2030]
     rows = []
     for i, m in enumerate(minutes):
