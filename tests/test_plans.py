@@ -36,3 +36,23 @@ def test_sessions_never_window_a_whole_user(spark, data_dir):
     for line in plan.splitlines():
         if "Window [" in line and "lag(" in line:
             assert "_bucket" in line
+
+
+def test_per_column_summaries_are_one_scan(spark, data_dir):
+    from gatehouse.operators import profile, quality
+
+    cust = read_raw(spark, str(data_dir / "sf0.01"), "customers_raw")
+    checks = [quality.min_rows(), quality.max_null_rate("email")]
+    for df in (profile.table_summary(cust), profile.null_rates_by_window(cust), quality.check_results(cust, checks)):
+        plan = plan_of(df)
+        assert plan.count("FileScan") == 1
+        assert "Python" not in plan
+
+
+def test_churn_set_reads_only_rows_before_the_horizon(spark, data_dir):
+    from gatehouse.operators import churn
+
+    clk = read_raw(spark, str(data_dir / "sf0.01"), "clickstream_raw")
+    plan = plan_of(churn.churn_training_set(clk, "2024-03-18"))
+    assert plan.count("FileScan") == 1
+    assert "LessThan(event_timestamp" in plan
