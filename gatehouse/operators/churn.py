@@ -144,6 +144,26 @@ def churn_training_history(clicks: DataFrame, cutoffs: list, horizon: timedelta
     )
 
 
+def label_balance(history: DataFrame) -> DataFrame:
+    """Per cutoff of a training-set history: users, churned users, churn rate, mean recency.
+
+    A shifting label balance across cutoffs is the first thing to rule out
+    when a model's held-out AUC moves between runs.
+    """
+    per_cutoff = history.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("churned") == 1).alias("churned_users"),
+        F.avg(F.col("recency_days").cast("double")).alias("mean_recency_days"),
+    )
+    return per_cutoff.select(
+        "cutoff",
+        "users",
+        "churned_users",
+        (F.col("churned_users").cast("double") / F.col("users")).alias("churn_rate"),
+        "mean_recency_days",
+    )
+
+
 def holdout_flag(share: float = HOLDOUT_SHARE) -> Column:
     """True for users in the test share of a fixed hash of ``user_id``.
 

@@ -97,6 +97,11 @@ def churn_training_history(
     return churn.churn_training_history(_clicks(spark, root), cutoffs, timedelta(days=horizon_days))
 
 
+def churn_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Users, churned users, churn rate and mean recency per weekly training cutoff."""
+    return churn.label_balance(churn_training_history(spark, root))
+
+
 def fit_and_store(spark: SparkSession, training_set: DataFrame, table: VersionedTable) -> DataFrame:
     """Fit the churn model on ``training_set``, store it, return its metrics row."""
     training_set = training_set.persist()
@@ -229,3 +234,11 @@ SELECT f.*,
        CASE WHEN p.user_id IS NULL THEN 1 ELSE 0 END AS churned
 FROM f LEFT JOIN p ON f.cutoff = p.cutoff AND f.user_id = p.user_id
 """
+
+CHURN_LABEL_BALANCE_SQL = f"""
+WITH h AS ({CHURN_TRAINING_HISTORY_SQL})
+SELECT cutoff, count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users,
+       CAST(count(*) FILTER (WHERE churned = 1) AS DOUBLE) / count(*) AS churn_rate,
+       avg(CAST(recency_days AS DOUBLE)) AS mean_recency_days
+FROM h GROUP BY cutoff
+"""

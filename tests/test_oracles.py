@@ -49,6 +49,7 @@ CASES = [
     (features.feature_drift_report, features.FEATURE_DRIFT_REPORT_SQL),
     (churn.churn_training_set, churn.CHURN_TRAINING_SET_SQL),
     (churn.churn_training_history, churn.CHURN_TRAINING_HISTORY_SQL),
+    (churn.churn_label_balance, churn.CHURN_LABEL_BALANCE_SQL),
     (streaming.ingest_click_messages, clicks.INGEST_CLICK_MESSAGES_SQL),
     (streaming.streaming_user_features, features.USER_FEATURES_SQL),
     (streaming.streaming_dedupe_events, clicks.STREAMING_DEDUPE_EVENTS_SQL),
