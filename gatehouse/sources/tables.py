@@ -103,12 +103,15 @@ class VersionedTable:
         return self.head() is not None
 
     def read(self, part: str = "data", schema: T.StructType | None = None) -> DataFrame | None:
-        """Rows of ``part`` in the last committed version, or None."""
+        """Rows of ``part`` in the last committed version, or None if it has none."""
         head = self.head()
         if head is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/{head.location}/{part}")
+        try:
+            return reader.parquet(f"{self.path}/{head.location}/{part}")
+        except AnalysisException:
+            return None
 
     def new_location(self) -> str:
         """A fresh folder name for the next version's files."""
