@@ -102,3 +102,43 @@ def test_quarantine_reason_matches_python(spark, rows):
     df = spark.createDataFrame(data, CLICKSTREAM_RAW)
     got = [r.reason for r in with_quarantine_reason(df).orderBy("stream_offset").collect()]
     assert got == [python_reason(r[0], r[1], r[4], r[5]) for r in data]
+
+
+def python_event_time(text):
+    """Reference parser: ISO-8601 with a zone, or whole epoch milliseconds."""
+    from datetime import timezone
+
+    if text is None:
+        return None
+    if re.fullmatch(r"-?\d{1,15}", text):
+        return datetime(1970, 1, 1) + timedelta(milliseconds=int(text))
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})", text):
+        try:
+            parsed = datetime.fromisoformat(text.replace("Z", "+00:00"))
+        except ValueError:
+            return None  # shaped like a time but not a real one, such as month 13
+        return parsed.astimezone(timezone.utc).replace(tzinfo=None)
+    return None
+
+
+time_text = st.one_of(
+    st.none(),
+    st.integers(min_value=0, max_value=4_000_000_000_000).map(str),
+    st.builds(
+        lambda dt, frac, zone: dt.strftime("%Y-%m-%dT%H:%M:%S") + frac + zone,
+        st.datetimes(min_value=datetime(2000, 1, 1), max_value=datetime(2090, 1, 1)),
+        st.sampled_from(["", ".5", ".123", ".123456"]),
+        st.sampled_from(["Z", "+00:00", "+02:00", "-05:30", ""]),
+    ),
+    st.sampled_from(["", "not a time", "2024-03-25 00:00:00Z", "2024-13-01T00:00:00Z"]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(time_text, min_size=1, max_size=30))
+def test_event_time_parser_matches_python(spark, texts):
+    from gatehouse.functions import event_time_from_text
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.ts for r in df.select("i", event_time_from_text("t").alias("ts")).orderBy("i").collect()]
+    assert got == [python_event_time(t) for t in texts]
