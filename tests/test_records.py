@@ -92,3 +92,13 @@ def test_create_resets_a_table_to_its_declared_schema(spark, data_dir, workdir):
     assert empty.count() == 0
     assert [f.name for f in empty.schema.fields] == CUSTOMERS_RAW.fieldNames()
     assert wh.table("customers").history().count() == 2
+
+
+def test_a_staged_but_unpublished_version_stays_invisible(spark, data_dir, workdir):
+    table = Warehouse(spark, workdir).table("customers")
+    raw = read_raw(spark, str(data_dir / "sf0.001"), "customers_raw")
+    table.commit(raw)
+    # a run that stops after staging, before its log append, as a crash would
+    table.stage({"data": raw.limit(3)})
+    assert table.read().count() == raw.count()
+    assert table.history().count() == 1
