@@ -32,3 +32,23 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_applied_settings_keep_results(spark, data_dir):
+    from gatehouse.operators import features as feat
+    from gatehouse.session import apply_settings, recommended_settings
+
+    df = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw")
+    before = sorted(map(tuple, feat.user_features(df).collect()), key=repr)
+    previous = {k: spark.conf.get(k, None) for k in recommended_settings(1, 4)}
+    try:
+        apply_settings(spark, recommended_settings(10 * 1024**3, total_cores=4))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        after = sorted(map(tuple, feat.user_features(df).collect()), key=repr)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert before == after
