@@ -117,3 +117,22 @@ def test_one_pass_completeness_equals_the_general_check(spark, data_dir):
             general = feat.feature_completeness(df, feat.features_as_of(df, cutoff)).first()
             one_pass = feat.completeness_at_cutoff(df, cutoff).first()
             assert tuple(general) == tuple(one_pass)
+
+
+def test_url_variants_share_one_path(spark):
+    from gatehouse.operators.clicks import page_popularity
+
+    # made-up page views of one page written four ways, plus the site root
+    df = clicks(
+        spark,
+        [
+            ("u1", "page_view", "/Pricing/", T0),
+            ("u2", "page_view", "/pricing?x=1", T0),
+            ("u3", "click", "https://h.test/pricing", T0),
+            ("u1", "page_view", "http://h.test/pricing/?utm=a", T0),
+            ("u1", "page_view", "/", T0),
+            ("u1", "page_view", None, T0),
+        ],
+    )
+    rows = {r.path: (r.views, r.events, r.users) for r in page_popularity(df).collect()}
+    assert rows == {"/pricing": (3, 4, 3), "/": (1, 1, 1)}
