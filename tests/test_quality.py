@@ -96,3 +96,17 @@ def test_summary_report_is_empty_when_the_gate_fails(spark, data_dir):
     assert report.columns == ["status", "customers", "with_email", "null_rate", "first_created", "last_created"]
     with pytest.raises(DataQualityError):
         jobs.customer_quality_run(spark, small)
+
+
+def test_email_shapes_per_source(spark):
+    from gatehouse.operators.profile import email_quality_by_source
+
+    # made-up email values covering each shape the report counts
+    emails = [None, "", "   ", "Ann@x.test", " ann@x.test", "nobody", "a@b@c.test", "ok@x.test"]
+    rows = [
+        ("c%d" % i, "N", e, "active", datetime(2024, 1, 1), "crm", datetime(2024, 1, 1))
+        for i, e in enumerate(emails)
+    ]
+    r = email_quality_by_source(spark.createDataFrame(rows, CUSTOMERS_RAW)).first()
+    assert (r.rows, r.null_email, r.empty_email, r.no_at, r.not_normalized) == (8, 1, 2, 2, 2)
+    assert r.null_rate == pytest.approx(1 / 8)
