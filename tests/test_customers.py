@@ -47,3 +47,27 @@ def test_signup_overlap_matches_references_exactly(spark, tmp_path):
     ).write.parquet(str(root / "signup_feed.parquet"))
     got = {r.customer_ref: (r.sends, r.in_customers) for r in jobs.customer_signup_overlap(spark, str(root)).collect()}
     assert got == {"cust_1": (1, True), " cust_1": (1, False)}
+
+
+def test_table_summary_names_spark_types(spark, data_dir):
+    from gatehouse.sources.tables import read_raw
+
+    clicks = read_raw(spark, str(data_dir / "odd"), "clickstream_raw")
+    got = {r.column_name: (r.data_type, r.row_count) for r in profile.table_summary(clicks).collect()}
+    n = clicks.count()
+    assert got["stream_partition"] == ("int", n)
+    assert got["stream_offset"] == ("bigint", n)
+    assert got["event_timestamp"] == ("timestamp", n)
+    assert got["event_id"] == ("string", n)
+
+
+def test_web_signup_ranks_last_among_sources_at_equal_time(spark):
+    from gatehouse.operators.records import current_state
+
+    rows = [
+        ("c1", "N", "crm@x.test", "active", L, "crm", L),
+        ("c1", "N", "web@x.test", None, L, "web_signup", L),
+        ("c1", "N", "api@x.test", "active", L, "partner_api", L),
+    ]
+    latest = current_state(spark.createDataFrame(rows, CUSTOMERS_RAW)).first()
+    assert (latest.source, latest.email, latest.records) == ("web_signup", "web@x.test", 3)
