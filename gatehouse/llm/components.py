@@ -1,0 +1,46 @@
+"""Connected components of a graph held as a DataFrame of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatehouse.sources.tables import ensure_checkpoint_dir
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the node's smallest neighbour."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them.  Needs a > b."""
+    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    moved = links.join(least, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("root", "b")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b); component: its smallest node.
+
+    Alternates two steps that hang neighbours on ever smaller nodes until each
+    component is a star, which takes a number of rounds that grows with the
+    logarithm of the longest chain.  Each round is checkpointed, so a lost
+    executor costs one round at most.  No step gathers a node's neighbours in one
+    place.  Links of a node to itself and NULL ends are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    current = (
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    )
+    state = None
+    while True:
+        found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state or not found[0]:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        state = found
+        current = _small_star(_large_star(current)).checkpoint()
