@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import fold, labelled_documents, read_table
+from gatehouse.llm.tables import fold, labelled_ids, read_table, sampled_texts
 from gatehouse.llm.words import utf8
 
 FOLDS = 5
@@ -89,27 +89,26 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [(t or "").encode() for t in batch["text"].to_pylist()]
         cut = [[t[i : i + BLOCK_BYTES] for i in range(0, len(t), BLOCK_BYTES)] for t in texts]
-        label = np.repeat(batch["label"].to_numpy(), [len(c) for c in cut])
-        yield pa.record_batch({"label": pa.array(label, pa.int32()), "block": pa.array([b for c in cut for b in c], pa.binary())})
+        yield pa.record_batch({"block": pa.array([b for c in cut for b in c], pa.binary())})
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, max_blocks: int = 8_000, max_texts: int = 10_000
+    documents: DataFrame, labels: DataFrame, max_texts: int = 6_000, max_blocks: int = 8_000
 ) -> QualityModel:
     """Learn from labelled documents: half for the dictionaries, half for the curve.
 
-    Each dictionary is built from at most ``max_blocks`` blocks of distinct texts,
-    the curve from at most ``max_texts`` texts, both taken in the order of a hash
-    of their content.  If one kind is missing, every text scores the share of
-    good ones, or 0.5 without any label.
+    Each dictionary is built from at most ``max_blocks`` blocks of at most
+    ``max_texts`` texts, the curve from at most ``max_texts`` other ones.  Copies
+    count once.  If one kind is missing, every text scores the share of good
+    ones, or 0.5 without any label.
     """
-    marked = labelled_documents(documents, labels, "quality").groupBy("text").agg(F.max("label").alias("label"))
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    blocks = marked.where(half == 0).mapInArrow(_blocks, "label int, block binary").distinct()
-    sample = {
-        kind: [bytes(r["block"]) for r in blocks.where(F.col("label") == kind).orderBy(F.xxhash64("block")).limit(max_blocks).collect()]
-        for kind in (0, 1)
-    }
+    marked = labelled_ids(documents, labels, "quality")
+    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
+    sample = {}
+    for kind in (0, 1):
+        texts = sampled_texts(documents, marked.where((half == 0) & (F.col("label") == kind)), max_texts)
+        blocks = texts.mapInArrow(_blocks, "block binary").distinct()
+        sample[kind] = [bytes(r["block"]) for r in blocks.orderBy(F.xxhash64("block")).limit(max_blocks).collect()]
     if not sample[0] or not sample[1]:
         found = marked.agg(F.avg("label").alias("good")).first()["good"]
         share = min(max(0.5 if found is None else found, 1e-6), 1 - 1e-6)
@@ -120,7 +119,7 @@ def train_quality(
         for batch in batches:
             yield pa.record_batch({"label": batch["label"], "difference": pa.array(model.difference(batch["text"]))})
 
-    rest = marked.where(half == 1).orderBy(F.xxhash64("text")).limit(max_texts).select("text", "label")
+    rest = sampled_texts(documents, marked.where(half == 1), max_texts).select("text", "label")
     rows = rest.mapInArrow(measure, "label int, difference double").collect()
     if not rows:
         return model

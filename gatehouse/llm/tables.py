@@ -19,8 +19,8 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of documents with a 0/1 value of ``label``.
+def labelled_ids(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of documents with a 0/1 value of ``label``; no text is read.
 
     Labels that repeat for one document count once; the larger value holds.
     """
@@ -29,7 +29,18 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, label: str) -> D
         .groupBy("doc_id")
         .agg(F.max(label).cast("int").alias("label"))
     )
-    return documents.select("doc_id", "text").join(known, "doc_id")
+    return known.join(documents.select("doc_id"), "doc_id", "left_semi")
+
+
+def sampled_texts(documents: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """Distinct texts, with the other columns of ``ids``, of at most ``most`` documents.
+
+    The documents are the first by a hash of their id, whatever way rows are
+    stored.  Only their ids are sent around, so the corpus is not shuffled.
+    """
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").dropDuplicates(["text"])
 
 
 def document_key(doc_id: Column, text: Column) -> Column:

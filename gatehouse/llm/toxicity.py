@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import fold, labelled_documents, read_table
+from gatehouse.llm.tables import fold, labelled_ids, read_table, sampled_texts
 from gatehouse.llm.words import PUNCTUATION, hash_words
 
 FOLDS = 5
@@ -74,16 +74,16 @@ def fit_non_negative(
     if not positive or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -30.0)
     texts = [*positive, *unlabelled]
-    flat = np.concatenate(texts)
-    row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    words, column, count = np.unique(flat, return_inverse=True, return_counts=True)
-    seen = np.bincount(column[row < len(positive)], minlength=len(words))
+    words, count = np.unique(np.concatenate(texts), return_counts=True)
+    seen = np.zeros(len(words))
+    in_positive, times = np.unique(np.concatenate(positive), return_counts=True)
+    seen[np.searchsorted(words, in_positive)] = times
     expected = count * len(positive) / len(texts)
     excess = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
-    telling = (seen > expected) & (excess > np.log(20 * max(np.sum(count > 1), 1)))
-    keep = telling[column]
-    row, column = row[keep], (np.cumsum(telling) - 1)[column[keep]]
-    words = words[telling]
+    words = words[(seen > expected) & (excess > np.log(20 * max(np.sum(count > 1), 1)))]
+    known = [np.flatnonzero(np.isin(words, text)) for text in texts]
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in known])
+    column = np.concatenate(known)
     toxic = np.arange(len(texts)) < len(positive)
     n_pos, n_unl = len(positive), len(unlabelled)
 
@@ -109,38 +109,31 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         hashes, bounds = hash_words(batch["text"], PUNCTUATION, ignore_case=True)
         sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.record_batch({"positive": batch["positive"], "words": pa.array(sets, pa.binary())})
+        yield pa.record_batch({"words": pa.array(sets, pa.binary())})
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_positive: int = 5_000, max_unlabelled: int = 10_000
+    documents: DataFrame, labels: DataFrame, max_positive: int = 3_000, max_unlabelled: int = 6_000
 ) -> ToxicityModel:
     """Learn from documents marked ``toxic`` and a sample of the others.
 
     The prior is the share of toxic documents among the labelled ones.  Copies
-    of a text count once.  Both samples are the first rows in the order of a hash
-    of the text, so they don't depend on how rows are stored.
+    of a text count once.
     """
-    marked = labelled_documents(documents, labels, "toxic")
+    marked = labelled_ids(documents, labels, "toxic")
     found = marked.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not found["toxic"]:
         return fit_non_negative([], [], 0.5)
-    order = F.xxhash64("text")
-    positive = marked.where("label = 1").select("text").distinct().orderBy(order).limit(max_positive)
-    rest = (
-        documents.select("doc_id", "text")
-        .join(marked.where("label = 1").select("doc_id"), "doc_id", "left_anti")
-        .select("text", order.alias("key"))
-        .orderBy("key").limit(max_unlabelled)
-        .select("text").distinct()
-    )
-    sample = positive.select("text", F.lit(True).alias("positive")).unionByName(
-        rest.select("text", F.lit(False).alias("positive"))
-    )
-    rows = sample.mapInArrow(_distinct_words, "positive boolean, words binary").collect()
-    texts = {kind: [np.frombuffer(r["words"], np.uint64) for r in rows if r["positive"] == kind] for kind in (True, False)}
-    prior = min(max(found["toxic"] / found["n"], 1e-4), 0.5)
-    return fit_non_negative(texts[True], texts[False], prior)
+    toxic = marked.where("label = 1").select("doc_id")
+    others = documents.select("doc_id").join(toxic, "doc_id", "left_anti")
+    texts = [
+        [
+            np.frombuffer(r["words"], np.uint64)
+            for r in sampled_texts(documents, ids, most).mapInArrow(_distinct_words, "words binary").collect()
+        ]
+        for ids, most in ((toxic, max_positive), (others, max_unlabelled))
+    ]
+    return fit_non_negative(*texts, min(max(found["toxic"] / found["n"], 1e-4), 0.5))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
