@@ -2,26 +2,20 @@
 
 * distinct users per day: HyperLogLog++ (``approx_count_distinct``) with a
   0.5% relative standard deviation, so a 5% error bound is ten deviations away;
-* distinct pages per user: distinct 64-bit hashes (see ``approx_pages_per_user``);
+* distinct pages per user: a HyperLogLog sketch of 2**14 registers per user;
 * quantiles: Greenwald-Khanna (``percentile_approx``) with rank error 1e-4;
-* frequent values: a Misra-Gries summary per partition, merged by key.  Each
-  partition ships at most ``capacity`` (value, count) pairs, so the shuffle
-  does not grow with the number of distinct values, and every estimate
-  undercounts by at most N / (capacity + 1).
+* frequent values: a frequent-items sketch of bounded size.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gatehouse.functions import utc_date
 
 DISTINCT_RSD = 0.005
+PAGE_SKETCH_BITS = 14
 
 
 def approx_daily_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -44,16 +38,11 @@ def approx_daily_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
 def approx_pages_per_user(clicks: DataFrame) -> DataFrame:
     """Estimated distinct pages and exact rows per user.
 
-    Pages are counted by their 64-bit hash.  A per-user HyperLogLog misses
-    the 5% bound on small sets whenever two popular pages share a register -
-    every user visiting both is then undercounted - whereas distinct hashes
-    are exact up to 64-bit collisions.  It stays cheap because the shuffle
-    carries 8-byte hashes instead of URLs of up to thousands of characters,
-    deduplicated per (user, hash) before they leave each task.
+    One sketch per user and task is shuffled, not the user's pages.
     """
-    page_hash = F.when(F.col("page_url").isNotNull(), F.xxhash64("page_url"))
     return clicks.groupBy("user_id").agg(
-        F.count_distinct(page_hash).cast("double").alias("approx_pages"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("page_url", F.lit(PAGE_SKETCH_BITS))), F.lit(0))
+        .cast("double").alias("approx_pages"),
         F.count(F.lit(1)).alias("events"),
     )
 
@@ -78,63 +67,22 @@ def events_per_user_quantiles(
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch["value"].dropna()
-            total += len(values)
-            if values.empty:
-                continue
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from all counters and
-                # keep the positive ones: the Misra-Gries decrement, batched.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"value": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["is_total"] = False
-        yield pd.concat(
-            [out, pd.DataFrame({"value": [None], "count": [total], "is_total": [True]})], ignore_index=True
-        )
-
-    return summarise
-
-
 def frequent_values(
-    df: DataFrame,
-    column: str,
-    k: int = 10,
-    min_share: float = 0.005,
-    capacity: int = 1000,
+    df: DataFrame, column: str, k: int = 10, min_share: float = 0.005, tracked: int = 10_000
 ) -> DataFrame:
     """Approximate most frequent non-NULL values of ``column``, in one pass.
 
-    Returns at most ``k`` rows ``(column, approx_count)`` ordered by the
-    estimate, keeping only values whose estimate reaches ``min_share`` of the
-    non-NULL rows.  With ``capacity`` counters per partition the estimates
-    undercount by at most N / (capacity + 1).
+    Returns at most ``k`` rows ``(column, approx_count)`` ordered by the estimate,
+    keeping only values whose estimate reaches ``min_share`` of the non-NULL rows.
+    Each task tracks at most ``tracked`` values.
     """
-    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY
-    )
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("count").cast("bigint").alias("approx_count"))
-    total = merged.filter("is_total").agg(F.sum("approx_count")).scalar()
-    candidates = merged.filter(~F.col("is_total")).filter(
-        F.col("approx_count").cast("double") >= total.cast("double") * F.lit(min_share)
+    present = df.filter(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"))
+    summary = present.agg(
+        F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top"), F.count(F.lit(1)).alias("rows")
     )
     return (
-        candidates.orderBy(F.desc("approx_count"), F.asc("value"))
-        .limit(k)
-        .select(F.col("value").alias(column), "approx_count")
+        summary.select(F.explode("top").alias("x"), "rows")
+        .filter(F.col("x.count") >= F.col("rows") * F.lit(min_share))
+        .select(F.col("x.item").alias(column), F.col("x.count").cast("bigint").alias("approx_count"))
+        .orderBy(F.desc("approx_count"), F.asc(column))
     )

@@ -107,7 +107,10 @@ def change_history(customers: DataFrame, stage_path: str | None = None) -> DataF
     )
     by_customer = Window.partitionBy("customer_id").orderBy("landed_at")
     before = by_customer.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_customer.rowsBetween(1, Window.unboundedFollowing)
+    # Seen from the end, later batches precede: a running value, not a frame per row.
+    later = (
+        Window.partitionBy("customer_id").orderBy(F.desc("landed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     prev_last = F.lag("_last_values").over(by_customer)
     batches = batches.withColumn(
         "_head_starts", prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first_values"))
@@ -117,7 +120,7 @@ def change_history(customers: DataFrame, stage_path: str | None = None) -> DataF
         F.col("landed_at").alias("_b_landed"),
         "_head_starts",
         F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_starts_before"),
-        F.first(F.when(F.col("_starts") > 0, F.col("landed_at")), ignorenulls=True).over(after).alias(
+        F.last(F.when(F.col("_starts") > 0, F.col("landed_at")), ignorenulls=True).over(later).alias(
             "_next_start"
         ),
     )
@@ -142,8 +145,10 @@ def change_history(customers: DataFrame, stage_path: str | None = None) -> DataF
 def conflicts(customers: DataFrame) -> DataFrame:
     """Customers whose records hold more than one (name, email, status).
 
-    Distinct counts treat NULL as a value of its own.  Columns:
-    ``customer_id, records, names, emails, statuses, first_landed, last_landed``.
+    Distinct counts treat NULL as a value of its own.  They run over each
+    customer's distinct combinations, which are few, not over its records.
+    Columns: ``customer_id, records, names, emails, statuses, first_landed,
+    last_landed``.
     """
 
     def distinct_with_null(c: str) -> Column:
@@ -151,15 +156,21 @@ def conflicts(customers: DataFrame) -> DataFrame:
 
     per_customer = (
         customers.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "name", "email", "status")
         .agg(
             F.count(F.lit(1)).alias("records"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.sum("records").alias("records"),
             distinct_with_null("name").alias("names"),
             distinct_with_null("email").alias("emails"),
             distinct_with_null("status").alias("statuses"),
-            F.count_distinct(F.struct("name", "email", "status")).alias("combos"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            F.count(F.lit(1)).alias("combos"),
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
         )
     )
     return per_customer.filter(F.col("combos") > 1).drop("combos")

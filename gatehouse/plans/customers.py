@@ -228,11 +228,6 @@ def publish_if_valid(
     return table.publish(location, note="validated")
 
 
-def published_or_empty(spark: SparkSession, table: VersionedTable, schema=CUSTOMERS_RAW) -> DataFrame:
-    current = table.read()
-    return current if current is not None else spark.createDataFrame([], schema)
-
-
 def gated_publish_customers(
     spark: SparkSession,
     root: str,
@@ -242,15 +237,12 @@ def gated_publish_customers(
 ) -> DataFrame:
     """Publish ``customers_raw`` as a new version of the customer table if valid.
 
-    Returns the rows readable as the published table after the run: the new
-    version on success, otherwise the previous one (empty if there is none).
+    Returns the published rows.  If a check fails, ``DataQualityError`` ends the
+    job and the previous version stays readable.
     """
     table = _warehouse(spark, warehouse, "gated_publish_customers").table("customers")
-    try:
-        publish_if_valid(table, _customers(spark, root), "email", min_rows, max_null_rate)
-    except DataQualityError as failure:
-        log.error("customer publish rejected, previous version kept: %s", failure)
-    return published_or_empty(spark, table)
+    publish_if_valid(table, _customers(spark, root), "email", min_rows, max_null_rate)
+    return table.read()
 
 
 # ---------------------------------------------------------------- landing and upserts
@@ -266,63 +258,72 @@ def ingest_customer_sources(spark: SparkSession, root: str, warehouse: str | Non
 
 
 def land_new_batches(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Append rows whose (source, landed_at) batch is not landed yet.
+    """Append the rows that the landing table doesn't hold yet; returns the table.
 
-    Re-landing the same hour therefore adds nothing.  Returns the landing table.
+    Rows are compared as a whole and counted: a record that landed twice stays
+    twice.  Landing the same hour again adds nothing, and a batch that landed in
+    part is completed.
     """
+    rows = rows.select(*CUSTOMERS_RAW.fieldNames())
     existing = wh.read_appended(name, CUSTOMERS_RAW)
     if existing is not None:
-        # Only landed batches inside the incoming time range can clash; the
+        # Only landed rows inside the incoming time range can be the same; the
         # range filter lets the scan skip row groups by their landed_at stats.
         # Bounds travel as epoch microseconds, so no time zone touches them.
         span = rows.agg(
             F.unix_micros(F.min("landed_at")).alias("lo"), F.unix_micros(F.max("landed_at")).alias("hi")
         ).first()
-        if span.lo is None:
+        near = F.col("landed_at").isNull()
+        if span.lo is not None:
+            near |= F.col("landed_at").between(F.timestamp_micros(F.lit(span.lo)), F.timestamp_micros(F.lit(span.hi)))
+        rows = rows.exceptAll(existing.filter(near).select(*CUSTOMERS_RAW.fieldNames()))
+        if rows.isEmpty():
             return existing
-        lo, hi = F.timestamp_micros(F.lit(span.lo)), F.timestamp_micros(F.lit(span.hi))
-        seen = (
-            existing.filter(F.col("landed_at").between(lo, hi))
-            .select("source", "landed_at")
-            .distinct()
-        )
-        rows = rows.join(seen, ["source", "landed_at"], "left_anti")
-    wh.append(name, rows.select(*CUSTOMERS_RAW.fieldNames()))
+    wh.append(name, rows)
     return wh.read_appended(name, CUSTOMERS_RAW)
 
 
 def upsert_batches(target: VersionedTable, landed: DataFrame, one_at_a_time: bool = False) -> int:
-    """Merge landing batches (one ``landed_at`` value each) into ``target``.
-
-    Batches already merged - recorded with every committed version - are
-    skipped, so a rerun changes nothing.  Pending batches are merged together
-    in one commit by default; the merge is associative, so the table equals
-    the one that merging them one at a time in ``landed_at`` order builds
-    (``one_at_a_time=True`` does exactly that, one commit per batch).
-    Returns the number of commits made.
+    """Merge landing batches (one source at one ``landed_at``) into ``target``.
+
+    Every version records the batches it holds and their row counts.  A batch with
+    the same count is skipped, so a rerun changes nothing; new batches are merged.
+    If a merged batch has changed, the customers in it are rebuilt from all their
+    ``landed`` rows.  Pending batches go in one commit by default; as the merge is
+    associative, ``one_at_a_time`` - a commit for each ``landed_at``, in order -
+    builds the same table.  Returns the number of commits made.
     """
-    keyed = landed.filter(F.col("customer_id").isNotNull())
+    keyed = landed.filter(F.col("customer_id").isNotNull()).withColumn("_batch", F.struct("source", "landed_at"))
+    counts = keyed.groupBy("_batch").agg(F.count(F.lit(1)).alias("_rows"))
     merged = target.read("batches")
-    pending = keyed if merged is None else keyed.join(merged, ["landed_at"], "left_anti")
-    batch_keys = pending.select("landed_at").distinct()
-    if batch_keys.isEmpty():
-        return 0
-    if not one_at_a_time:
-        groups = [pending]
+    if merged is None:
+        pending = counts.withColumn("_grown", F.lit(False))
     else:
+        before = merged.withColumnRenamed("_rows", "_before")
+        pending = (
+            counts.join(before, "_batch", "left").filter(~F.col("_rows").eqNullSafe(F.col("_before")))
+            .select("_batch", "_rows", F.col("_before").isNotNull().alias("_grown"))
+        )
+    if pending.isEmpty():
+        return 0
+    groups = [F.lit(True)]
+    if one_at_a_time:
         # One entry per landing batch: metadata, bounded by the number of batches.
-        keys = [r.landed_at for r in batch_keys.orderBy("landed_at").collect()]
-        groups = [pending.filter(F.col("landed_at") == F.lit(k)) for k in keys]
-    commits = 0
+        times = pending.select(F.unix_micros("_batch.landed_at").alias("at")).distinct().orderBy("at").collect()
+        groups = [F.unix_micros("_batch.landed_at").eqNullSafe(F.lit(r["at"])) for r in times]
     for group in groups:
-        current = target.read()
-        done = target.read("batches")
-        state = records.merge_current(current, group)
-        new_keys = group.select("landed_at").distinct()
-        all_keys = new_keys if done is None else done.unionByName(new_keys).distinct()
-        target.commit({"data": state, "batches": all_keys}, note="upsert")
-        commits += 1
-    return commits
+        current, done, batches = target.read(), target.read("batches"), pending.filter(group)
+        grown = batches.filter("_grown")
+        state = records.merge_current(current, keyed.join(batches.filter("NOT _grown"), "_batch", "left_semi"))
+        held = batches.select("_batch", "_rows")
+        if done is not None:
+            held = done.join(batches, "_batch", "left_anti").unionByName(held)
+        if not grown.isEmpty():
+            touched = keyed.join(grown, "_batch", "left_semi").select("customer_id").distinct()
+            theirs = keyed.join(touched, "customer_id", "left_semi").join(held, "_batch", "left_semi")
+            state = state.join(touched, "customer_id", "left_anti").unionByName(records.current_state(theirs))
+        target.commit({"data": state, "batches": held}, note="upsert")
+    return len(groups)
 
 
 def upsert_customer_batches(

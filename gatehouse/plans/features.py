@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions import utc_date
 from gatehouse.operators import features as feat
 from gatehouse.operators.incremental import merge_clicks
+from gatehouse.sources.catalog import publish_view
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
 log = logging.getLogger(__name__)
@@ -63,10 +64,19 @@ def user_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.user_features(_clicks(spark, root))
 
 
-def clickstream_feature_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Daily job: rebuild ``clickstream_features`` and return the written rows."""
+def clickstream_feature_table(
+    spark: SparkSession, root: str, warehouse: str | None = None, publish_as: str | None = None
+) -> DataFrame:
+    """Daily job: rebuild ``clickstream_features`` and return the written rows.
+
+    With ``publish_as`` (``schema.name``) the catalog view of that name shows the
+    new version afterwards.
+    """
     wh = _warehouse(spark, warehouse, "clickstream_feature_table")
     table, _ = build_feature_table(_clicks(spark, root), wh)
+    if publish_as:
+        database, _, name = publish_as.rpartition(".")
+        publish_view(spark, wh.table(FEATURE_TABLE), name, database or "default")
     return table
 
 
@@ -121,36 +131,52 @@ def feature_backfill_daily(
     wh = _warehouse(spark, warehouse, "feature_backfill_daily")
     rows = feat.features_at_dates(_clicks(spark, root), feat.date_range(start, end))
     stored = wh.write_partitions("features_daily", rows, "as_of_date")
-    return stored.select("as_of_date", "user_id", *feat.FEATURE_COLUMNS)
+    return stored.filter(F.col("as_of_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).select("as_of_date", "user_id", *feat.FEATURE_COLUMNS)
 
 
 def merge_received_days(table: VersionedTable, clicks: DataFrame, one_at_a_time: bool = False) -> int:
     """Merge clicks into the stored features by UTC date of ``received_at``.
 
-    Days already merged (recorded with each version) are skipped, so reruns
-    change nothing.  Pending days go in one commit unless ``one_at_a_time``;
+    Each version records, for every day and stream partition, how many rows it
+    holds and up to which offset.  Later runs merge only what lies beyond, so a
+    day may grow after it was merged.  If rows turn up below a recorded offset,
+    the features are rebuilt from all clicks.  ``clicks`` must hold the days that
+    were merged before.  Pending days go in one commit unless ``one_at_a_time``;
     both give the same table.  Returns the number of commits.
     """
-    dated = clicks.withColumn("_day", utc_date("received_at"))
+    dated = clicks.withColumn("_part", F.struct(utc_date("received_at").alias("day"), "stream_partition"))
     done = table.read("days")
-    pending = dated if done is None else dated.join(done, ["_day"], "left_anti")
-    days = pending.select("_day").distinct()
+    if done is None:
+        pending, rebuild = dated, False
+    else:
+        known = dated.join(done, "_part", "left")
+        merged = F.col("_rows").isNotNull() & F.coalesce(F.col("stream_offset") <= F.col("_last_offset"), F.lit(True))
+        changed = known.groupBy("_part").agg(F.count_if(merged).alias("found"), F.max("_rows").alias("rows"))
+        rebuild = not changed.filter(F.col("found") != F.col("rows")).isEmpty()
+        pending = dated if rebuild else known.filter(~merged).drop("_rows", "_last_offset")
+    days = pending.select("_part.day").distinct()
     if days.isEmpty():
         return 0
-    if one_at_a_time:
+    groups = [F.lit(True)]
+    if one_at_a_time and not rebuild:
         # One entry per received day: metadata, bounded by the time span.
-        keys = [r["_day"] for r in days.orderBy("_day").collect()]
-        groups = [pending.filter(F.col("_day") == F.lit(k)) for k in keys]
-    else:
-        groups = [pending]
+        groups = [F.col("_part.day").eqNullSafe(F.lit(r["day"])) for r in days.orderBy("day").collect()]
     for group in groups:
         version = table.next_version()
-        features, new_pages = merge_clicks(table.read(), table.read_growing("pages"), group.drop("_day"))
+        rows, pages = pending.filter(group).drop("_part"), table.read_growing("pages")
+        features, new_pages = merge_clicks(None if rebuild else table.read(), pages, rows)
+        if rebuild:
+            features = feat.user_features(rows)
         table.append_growing("pages", new_pages, version)
-        merged_days = group.select("_day").distinct()
+        touched = pending.filter(group).select("_part").distinct()
+        counted = (
+            dated.join(touched, "_part", "left_semi").groupBy("_part")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.max("stream_offset").alias("_last_offset"))
+        )
         previous = table.read("days")
-        all_days = merged_days if previous is None else previous.unionByName(merged_days).distinct()
-        table.commit({"data": features, "days": all_days}, note="merge received days")
+        if previous is not None:
+            counted = previous.join(touched, "_part", "left_anti").unionByName(counted)
+        table.commit({"data": features, "days": counted}, note="merge received days")
     return len(groups)
 
 

@@ -23,21 +23,34 @@ def parsed_payload(payload: Column | str = "payload") -> Column:
     return F.from_json(col, CLICK_PAYLOAD, _JSON_OPTIONS)
 
 
+def _json_type(field: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(F.col("_json"), f"$[0].{field}", "variant"))
+
+
 def with_parsed_payload(messages: DataFrame) -> DataFrame:
     """Messages with ``_msg`` (parsed struct) and readability flags.
 
     ``_is_object``: the payload parsed as a JSON object; ``_readable``: an
     object with a non-empty ``event_id``; ``_time``: the parsed event time.
     """
-    parsed = messages.withColumn("_msg", parsed_payload("payload"))
-    is_object = F.col("_msg").isNotNull() & F.col(f"_msg.{CORRUPT_PAYLOAD}").isNull()
-    event_id = F.col("_msg.event_id")
+    parsed = messages.withColumn("_msg", parsed_payload("payload")).withColumn(
+        "_json", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    )
+    # The declared schema reads numbers as text and ignores text after the object.
+    # As the only element of an array, the payload shows its types and must end.
+    is_object = (
+        F.col("_msg").isNotNull() & F.col(f"_msg.{CORRUPT_PAYLOAD}").isNull() & F.col("_json").isNotNull()
+        & F.try_variant_get(F.col("_json"), "$[1]", "variant").isNull()
+    )
+    event_id = F.when(_json_type("event_id") == "STRING", F.col("_msg.event_id"))
+    raw_time = F.col("_msg.event_timestamp")
+    quoted_number = (_json_type("event_timestamp") == "STRING") & raw_time.rlike(r"^\s*-?\d+\s*$")
     return parsed.select(
         "*",
         is_object.alias("_is_object"),
         (is_object & event_id.isNotNull() & (event_id != "")).alias("_readable"),
-        event_time_from_text(F.col("_msg.event_timestamp")).alias("_time"),
-    )
+        F.when(~F.coalesce(quoted_number, F.lit(False)), event_time_from_text(raw_time)).alias("_time"),
+    ).drop("_json")
 
 
 def messages_to_clicks(parsed: DataFrame) -> DataFrame:

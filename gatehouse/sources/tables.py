@@ -26,7 +26,15 @@ from gatehouse.sources.schemas import RAW_TABLES
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from folder ``root`` with its declared schema."""
+    """Read raw table ``name`` with its declared schema.
+
+    ``root`` is a folder of Parquet tables, or ``table:`` and a catalog schema
+    such as ``table:main.raw``, whose table ``name`` is read.
+    """
+    if root.startswith("table:"):
+        fields = RAW_TABLES[name].fields
+        stored = spark.table(f"{root.removeprefix('table:')}.{name}")
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in fields])
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -65,6 +73,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _raise_unless_absent(error: AnalysisException) -> None:
+    """Let every error through but those that say that nothing was written yet."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 _COMMIT_LOG = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -95,7 +109,8 @@ class VersionedTable:
         """The last commit row, or None before the first commit."""
         try:
             log = self.spark.read.schema(_COMMIT_LOG).parquet(self._log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_absent(error)
             return None
         return log.orderBy(F.desc("version")).first()
 
@@ -110,7 +125,10 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(f"{self.path}/{head.location}/{part}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if part == "data":  # a committed version always has its rows
+                raise
+            _raise_unless_absent(error)
             return None
 
     def new_location(self) -> str:
@@ -175,14 +193,16 @@ class VersionedTable:
             limit = head.version
         try:
             rows = self.spark.read.parquet(f"{self.path}/_growing/{part}")
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_absent(error)
             return None
         return rows.filter(F.col("version") <= F.lit(int(limit))).drop("version")
 
     def history(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_LOG).parquet(self._log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_absent(error)
             return None
 
 
@@ -224,7 +244,8 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_absent(error)
             return None
 
     def read(self, name: str) -> DataFrame | None:
@@ -262,7 +283,8 @@ class Warehouse:
         """Rows of a batch-partitioned table, optionally of batches before ``before``."""
         try:
             df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_absent(error)
             return None
         if before is not None:
             df = df.filter(F.col("batch_id") < F.lit(int(before)))

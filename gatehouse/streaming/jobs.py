@@ -269,8 +269,8 @@ def streaming_customer_null_monitor(
     """Email NULL rate per landing hour, updated as customer records arrive.
 
     The hourly aggregate runs in update mode; each micro-batch replaces the
-    changed hours in the monitor table and writes an alert row for every
-    changed hour that fails.  Returns the monitor table.
+    changed hours in the monitor table.  An hour that fails is alerted once, when
+    records two hours younger have landed.  Returns the monitor table.
     """
     wh = _warehouse(spark, warehouse, "streaming_customer_null_monitor")
     customers = file_stream(spark, root, "customers_raw", max_files_per_trigger)
@@ -299,7 +299,12 @@ def streaming_customer_null_monitor(
             judged_all = kept.unionByName(judged)
         else:
             judged_all = judged
-        wh.write_batch("customer_null_alerts", judged.filter(~F.col("passed")), batch_id)
+        latest = judged_all.agg(F.max("window_start")).scalar()
+        failed = judged_all.filter(~F.col("passed") & (F.col("window_start") + F.expr("INTERVAL 2 HOURS") <= latest))
+        alerted = wh.read_batches("customer_null_alerts", before=batch_id)
+        if alerted is not None:
+            failed = failed.join(alerted.select("window_start"), "window_start", "left_anti")
+        wh.write_batch("customer_null_alerts", failed, batch_id)
         table.commit(judged_all, note=f"batch {batch_id}")
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(process)

@@ -6,6 +6,12 @@ from gatehouse.operators import approx
 from gatehouse.sources.tables import read_raw
 
 
+def test_top_pages_take_one_scan_and_no_python(spark, data_dir):
+    df = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw")
+    plan = approx.frequent_values(df, "page_url")._jdf.queryExecution().toString().split("Physical Plan")[1]
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Pandas" not in plan
+
+
 def test_distinct_estimates_within_five_percent(spark, data_dir):
     df = read_raw(spark, str(data_dir / "sf0.01"), "clickstream_raw")
     est = approx.approx_pages_per_user(df).alias("e")
@@ -19,7 +25,7 @@ def test_frequent_values_bounds(spark, data_dir):
     df = read_raw(spark, str(data_dir / "sf0.01"), "clickstream_raw").repartition(7)
     n = df.filter(F.col("page_url").isNotNull()).count()
     exact = {r.page_url: r.c for r in df.groupBy("page_url").agg(F.count(F.lit(1)).alias("c")).collect()}
-    top = approx.frequent_values(df, "page_url", k=10, capacity=50).collect()
+    top = approx.frequent_values(df, "page_url", k=10).collect()
     assert len(top) <= 10
     names = {r.page_url for r in top}
     for url, c in exact.items():
@@ -27,7 +33,7 @@ def test_frequent_values_bounds(spark, data_dir):
             assert url in names
     for r in top:
         assert exact[r.page_url] >= 0.005 * n
-        assert abs(r.approx_count - exact[r.page_url]) <= 0.005 * n + n / 51
+        assert abs(r.approx_count - exact[r.page_url]) <= 0.005 * n
     counts = [r.approx_count for r in top]
     assert counts == sorted(counts, reverse=True)
 

@@ -102,3 +102,9 @@ def test_a_staged_but_unpublished_version_stays_invisible(spark, data_dir, workd
     table.stage({"data": raw.limit(3)})
     assert table.read().count() == raw.count()
     assert table.history().count() == 1
+
+
+def test_change_history_has_no_frame_that_looks_ahead(spark):
+    rows = [("c1", "Ann", "a@x.test", "active", C0, "crm", H1)]
+    plan = records.change_history(frame(spark, rows))._jdf.queryExecution().toString().lower()
+    assert "unboundedfollowing" not in plan
