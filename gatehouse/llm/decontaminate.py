@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import read_table
+from gatehouse.llm.tables import limit_batches, read_table
 from gatehouse.llm.words import PUNCTUATION, hash_words, rolling
 
 BLOCK_BYTES = 8 << 20
@@ -123,6 +123,7 @@ def benchmark_coverage(documents: DataFrame, benchmark: DataFrame, min_match: in
     Without shared seeds the item is NULL and the coverage 0.  Of equal
     coverages the smallest item id is named.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.select(
         F.col("doc_id").cast("long"), "text", F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("coverage")
     )
@@ -159,6 +160,7 @@ def drop_contaminated(
 
         return run
 
+    limit_batches(documents.sparkSession)
     rows = documents
     for block in _blocks(benchmark):
         rows = rows.mapInArrow(search(block), documents.schema)

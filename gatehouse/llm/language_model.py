@@ -226,7 +226,7 @@ def _first_totals(counts: DataFrame) -> Totals:
         words, first = np.unique(keys & ~_CONTEXT, return_index=True)
         contexts = np.diff(first, append=len(keys))
         return {
-            "customers": np.bincount(context, count, CONTEXTS).tolist(),
+            "customers": np.bincount(context, count, CONTEXTS).astype(float).tolist(),
             "tables": np.bincount(context, minlength=CONTEXTS).astype(float).tolist(),
             "facts": [float(x) for x in (len(words), (count == 1).sum(), (count == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum())],
         }
@@ -266,7 +266,7 @@ def train_language_model(documents: DataFrame) -> Model:
             for _ in range(SWEEPS):
                 bucket.sweep()
             by_context = np.bincount(bucket.context, bucket.tables, CONTEXTS)
-            return {"tables": by_context.tolist(), "root": float(bucket.root_tables.sum())}
+            return {"tables": by_context.astype(float).tolist(), "root": float(bucket.root_tables.sum())}
 
         rows = _each_bucket(counts, seat, "tables array<double>, root double")
         if rows:
@@ -363,7 +363,7 @@ def _finish(totals: Totals):
         ids = np.concatenate([i for i, _ in done] or [np.empty(0, np.int64)])
         sums = np.concatenate([s for _, s in done] or [np.empty((0, 5))])
         key, inverse = np.unique(ids, return_inverse=True)
-        sums = [np.bincount(inverse, sums[:, j], len(key)) for j in range(5)]
+        sums = [np.bincount(inverse, sums[:, j], len(key)).astype(float) for j in range(5)]
         return pa.table([pa.array(key), *[pa.array(x.astype(np.int64)) for x in sums[:3]], *map(pa.array, sums[3:])],
                         names=["key", "rows", "n_tokens", "n_known", "base_score", "score"])
 

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import fold, labelled_ids, read_table, sampled_texts
+from gatehouse.llm.tables import fold, labelled_ids, limit_batches, read_table, sampled_texts
 from gatehouse.llm.words import utf8
 
 FOLDS = 5
@@ -130,6 +130,8 @@ def train_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row, each over its whole text; NULL counts as empty."""
 
+    limit_batches(documents.sparkSession)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(model.score(batch["text"]))})

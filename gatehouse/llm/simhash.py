@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components
-from gatehouse.llm.tables import document_key, read_table
+from gatehouse.llm.tables import document_key, limit_batches, read_table
 from gatehouse.sources.tables import ensure_checkpoint_dir
 
 SEED = 42
@@ -68,6 +68,8 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     ``key`` tells documents apart, also those without an id.
     """
 
+    limit_batches(documents.sparkSession)
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64)

@@ -11,6 +11,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def limit_batches(session: SparkSession, rows: int = 1_000) -> None:
+    """Send at most so many rows to a Python worker at once.
+
+    Spark's default of 10,000 suits short rows; as many whole documents would fill
+    an executor's memory.  A lower setting of the session stays as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(session.conf.get(setting)) <= rows:
+        session.conf.set(setting, rows)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Remainder of the CRC-32 of ``doc_id`` as text: the fold of a document.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import fold, labelled_ids, read_table, sampled_texts
+from gatehouse.llm.tables import fold, labelled_ids, limit_batches, read_table, sampled_texts
 from gatehouse.llm.words import PUNCTUATION, hash_words
 
 FOLDS = 5
@@ -62,7 +62,7 @@ def fit_non_negative(
     prior: float,
     steps: int = 300,
     rate: float = 0.1,
-    decay: float = 1e-4,
+    decay: float = 1e-5,
 ) -> ToxicityModel:
     """Fit on the distinct word hashes of each text.
 
@@ -94,8 +94,8 @@ def fit_non_negative(
         clean_risk = -np.log(1 - p[~toxic]).mean() + prior * np.log(1 - p[toxic]).mean()
         # Derivative of the loss by the model's output, for each text.
         slope = np.where(toxic, -prior / n_pos, p / n_unl)
-        if clean_risk < 0:  # step back: undo the overfitted part of the clean risk
-            slope = np.where(toxic, prior * p / n_pos, -p / n_unl)
+        if clean_risk < 0:  # held at zero: only the first term counts
+            slope = np.where(toxic, -prior * (1 - p) / n_pos, 0.0)
         gradient = np.append(np.bincount(column, slope[row], len(words)) + decay * weights, slope.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
@@ -117,8 +117,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from documents marked ``toxic`` and a sample of the others.
 
-    The prior is the share of toxic documents among the labelled ones.  Copies
-    of a text count once.
+    The prior is the share of toxic texts among those others: what the labelled
+    documents show, less the toxic ones that are labelled.  Copies of a text count
+    once.
     """
     marked = labelled_ids(documents, labels, "toxic")
     found = marked.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
@@ -133,7 +134,9 @@ def train_toxicity(
         ]
         for ids, most in ((toxic, max_positive), (others, max_unlabelled))
     ]
-    return fit_non_negative(*texts, min(max(found["toxic"] / found["n"], 1e-4), 0.5))
+    share, labelled = found["toxic"] / found["n"], found["n"] / max(documents.count(), found["n"])
+    hidden = share * (1 - labelled) / max(1 - share * labelled, 1e-9)
+    return fit_non_negative(*texts, min(max(hidden, 0.01), 0.5))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,6 +145,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Empty and NULL texts get the score of a text without any known word.
     """
 
+    limit_batches(documents.sparkSession)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(model.score(batch["text"]))})
@@ -152,6 +157,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text scores below ``threshold``."""
 
+    limit_batches(documents.sparkSession)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(model.score(batch["text"]) < threshold))
