@@ -284,3 +284,19 @@ def score_users(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``user_id, churn_probability`` for every row of a features-with-recency table."""
     scored = model.transform(scoring_pipeline_input(rows.withColumn("churned", F.lit(0))))
     return scored.select("user_id", vector_to_array("probability")[1].alias("churn_probability"))
+
+
+def calibration(model: PipelineModel, history: DataFrame, buckets: int = 10) -> DataFrame:
+    """Predicted against actual churn, per cutoff and bucket of equal probability width.
+
+    The last bucket also holds a probability of 1.  Buckets without rows are absent.
+    """
+    probability = vector_to_array("probability")[1]
+    scored = model.transform(scoring_pipeline_input(history)).select("cutoff", "churned", probability.alias("p"))
+    bucket = F.least(F.floor(F.col("p") * buckets), F.lit(buckets - 1)).cast("int")
+    return scored.groupBy("cutoff", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("p").alias("mean_probability"),
+        F.count_if(F.col("churned") == 1).alias("churned"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions import source_rank
+from gatehouse.functions import rate, source_rank
 from gatehouse.sources.tables import materialize
 
 RECORD_COLUMNS = ("name", "email", "status", "created_at", "source", "landed_at")
@@ -174,3 +174,33 @@ def conflicts(customers: DataFrame) -> DataFrame:
         )
     )
     return per_customer.filter(F.col("combos") > 1).drop("combos")
+
+
+def source_agreement(customers: DataFrame) -> DataFrame:
+    """How often two sources disagree on a customer they share.
+
+    Only a source's latest record of a customer counts: the last by landed_at,
+    then email, then status, NULL first.  One row per pair of sources with
+    customers in common; NULL equals NULL and differs from any value.
+    """
+    latest = (
+        customers.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "source")
+        .agg(F.max(F.struct("landed_at", "email", "status")).alias("latest"))
+    )
+    a, b = latest.alias("a"), latest.alias("b")
+    pairs = a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.source") < F.col("b.source")))
+
+    def differing(c: str) -> Column:
+        return F.count_if(~F.col(f"a.latest.{c}").eqNullSafe(F.col(f"b.latest.{c}")))
+
+    counted = pairs.groupBy(F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        differing("email").alias("email_differs"),
+        differing("status").alias("status_differs"),
+    )
+    return counted.select(
+        "*",
+        rate("email_differs", "customers").alias("email_rate"),
+        rate("status_differs", "customers").alias("status_rate"),
+    )

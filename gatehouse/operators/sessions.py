@@ -22,9 +22,10 @@ result does not depend on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatehouse.functions import utc_date
 from gatehouse.operators.clicks import CLICK_COLUMNS, distinct_events
 
 GAP_SECONDS = 30 * 60
@@ -114,3 +115,47 @@ def session_features(sessions: DataFrame) -> DataFrame:
         F.max(seconds).alias("max_session_seconds"),
         F.count_if("has_purchase").alias("purchase_sessions"),
     )
+
+
+def join_session_pieces(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Sessions of clicks that were cut into sessions part by part.
+
+    ``pieces`` holds ``user_id, session_start, session_end, events`` of any split of
+    the clicks; pieces at most ``gap_seconds`` apart belong to one session.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(reached) > F.lit(gap_seconds * 1_000_000)
+    opens = F.when(reached.isNull() | apart, F.col("session_start"))
+    return (
+        pieces.withColumn("_opens", opens)
+        .withColumn("_start", F.max("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", F.col("_start").alias("session_start"))
+        .agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
+    )
+
+
+def compare_sessions(clicks: DataFrame, late: Column, batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Per UTC date: clicks, those that are ``late``, and sessions of both kinds.
+
+    ``equal_sessions`` agree in user, start, end and number of events.
+    """
+    columns = ["user_id", "session_start", "session_end", "events"]
+    both = batch.select(*columns, F.lit(1).alias("b"), F.lit(0).alias("s")).unionByName(
+        streamed.select(*columns, F.lit(0).alias("b"), F.lit(1).alias("s"))
+    )
+    sessions = both.groupBy(*columns).agg(F.sum("b").alias("b"), F.sum("s").alias("s"))
+    none = F.lit(0)
+    facts = clicks.select(
+        utc_date("event_timestamp").alias("event_date"), F.lit(1).alias("events"), late.cast("int").alias("dropped"),
+        none.alias("b"), none.alias("s"),
+    ).unionByName(
+        sessions.select(utc_date("session_start").alias("event_date"), none.alias("events"), none.alias("dropped"), "b", "s")
+    )
+    return facts.groupBy("event_date").agg(
+        F.sum("events").alias("events"),
+        F.sum("dropped").alias("dropped_events"),
+        F.sum("b").alias("batch_sessions"),
+        F.sum("s").alias("stream_sessions"),
+        F.sum(F.least("b", "s")).alias("equal_sessions"),
+    )

@@ -174,6 +174,19 @@ def score_churn_users(
     return wh.overwrite("churn_scores", churn.score_users(model, rows))
 
 
+def churn_score_calibration(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Whether predicted churn can be trusted: per weekly cutoff, probabilities beside what followed.
+
+    Uses the model stored in ``warehouse`` and trains it first if there is none.
+    """
+    table = _warehouse(spark, warehouse, "churn_score_calibration").table(MODEL_TABLE)
+    model = load_model(table)
+    if model is None:
+        fit_and_store(spark, churn.churn_training_set(_clicks(spark, root), DEFAULT_CUTOFF), table)
+        model = load_model(table)
+    return churn.calibration(model, churn_training_history(spark, root))
+
+
 def churn_model_tuning(
     spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, horizon_days: float = 3, warehouse: str | None = None
 ) -> DataFrame:

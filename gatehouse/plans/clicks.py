@@ -270,6 +270,27 @@ sessions AS (
   FROM s GROUP BY user_id, sid)
 """
 
+SESSION_WINDOW_VALIDATION_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset) AS n
+           FROM clickstream_raw WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT *, coalesce(received_at - event_timestamp > INTERVAL 2 HOUR, false) AS late FROM r WHERE n = 1),
+k AS (SELECT 'batch' AS kind, user_id, event_timestamp AS t FROM c
+      UNION ALL SELECT 'stream', user_id, event_timestamp FROM c WHERE NOT late),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM k WINDOW w AS (PARTITION BY kind, user_id ORDER BY t)),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY kind, user_id ORDER BY t) AS session FROM g),
+s AS (SELECT kind, user_id, min(t) AS a, max(t) AS b, count(*) AS events FROM i GROUP BY kind, user_id, session),
+e AS (SELECT user_id, a, b, events FROM s GROUP BY ALL HAVING count(*) = 2),
+f AS (SELECT {_UTC_DATE.format(c='event_timestamp')} AS event_date, 1 AS events, CAST(late AS INTEGER) AS dropped,
+             0 AS batch, 0 AS stream, 0 AS equal FROM c
+      UNION ALL SELECT {_UTC_DATE.format(c='a')}, 0, 0, CAST(kind = 'batch' AS INTEGER), CAST(kind = 'stream' AS INTEGER), 0 FROM s
+      UNION ALL SELECT {_UTC_DATE.format(c='a')}, 0, 0, 0, 0, 1 FROM e)
+SELECT event_date, CAST(sum(events) AS BIGINT) AS events, CAST(sum(dropped) AS BIGINT) AS dropped_events,
+       CAST(sum(batch) AS BIGINT) AS batch_sessions, CAST(sum(stream) AS BIGINT) AS stream_sessions,
+       CAST(sum(equal) AS BIGINT) AS equal_sessions
+FROM f GROUP BY event_date
+"""
+
 USER_SESSIONS_SQL = _SESSIONS_SQL + "SELECT * FROM sessions"
 
 SESSION_FEATURES_SQL = (

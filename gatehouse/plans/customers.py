@@ -97,6 +97,11 @@ def customer_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return records.conflicts(_customers(spark, root))
 
 
+def customer_source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of sources, how often their latest records of one customer disagree."""
+    return records.source_agreement(_customers(spark, root))
+
+
 def customer_current_state(spark: SparkSession, root: str) -> DataFrame:
     """One current row per customer, the latest landed record winning."""
     return records.current_state(_customers(spark, root))
@@ -521,6 +526,20 @@ GROUP BY customer_id
 HAVING count(DISTINCT (name, email, status)) > 1
 """
 
+CUSTOMER_SOURCE_AGREEMENT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, source ORDER BY landed_at DESC NULLS LAST,
+                                        email DESC NULLS LAST, status DESC NULLS LAST) AS n
+           FROM customers_raw WHERE customer_id IS NOT NULL),
+l AS (SELECT * FROM r WHERE n = 1),
+c AS (SELECT a.source AS source_a, b.source AS source_b, count(*) AS customers,
+             count(*) FILTER (WHERE a.email IS DISTINCT FROM b.email) AS email_differs,
+             count(*) FILTER (WHERE a.status IS DISTINCT FROM b.status) AS status_differs
+      FROM l AS a JOIN l AS b ON a.customer_id = b.customer_id AND a.source < b.source GROUP BY ALL)
+SELECT *, CAST(email_differs AS DOUBLE) / customers AS email_rate,
+       CAST(status_differs AS DOUBLE) / customers AS status_rate
+FROM c
+"""
+
 SOURCE_FRESHNESS_SQL = """
 SELECT source, count(DISTINCT landed_at) AS batches, count(*) AS rows,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gatehouse.functions import MICROS_PER_HOUR, rate
+from gatehouse.operators import sessions
 from gatehouse.operators.clicks import CLICK_COLUMNS, first_deliveries
 from gatehouse.operators.features import FEATURE_COLUMNS
 from gatehouse.operators.incremental import merge_clicks
@@ -32,7 +33,7 @@ from gatehouse.sources.messages import (
     with_parsed_payload,
 )
 from gatehouse.sources.schemas import CLICKSTREAM_RAW, RAW_TABLES, USER_FEATURES
-from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace
+from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None, job: str) -> Warehouse:
@@ -328,15 +329,19 @@ def streaming_sessions(
     """User sessions built continuously with event-time session windows.
 
     A session closes once the watermark passes its last event plus the gap;
-    it is then appended to the sessions table.  Distinct pages are estimated,
+    it is then appended to the sessions table.  Redeliveries of an event count
+    once; events without an id are told apart by their position.  Distinct pages are estimated,
     as exact distinct counts are not available in streaming aggregation.
     """
     wh = _warehouse(spark, warehouse, "streaming_sessions")
     clicks = _plausible_times(file_stream(spark, root, "clickstream_raw", max_files_per_trigger)).filter(
         F.col("user_id").isNotNull()
     )
-    sessions = (
-        clicks.withWatermark("event_timestamp", lateness)
+    position = F.concat_ws(":", "stream_partition", "stream_offset")
+    found = (
+        clicks.withColumn("delivery_of", F.coalesce("event_id", position))
+        .withWatermark("event_timestamp", lateness)
+        .dropDuplicatesWithinWatermark(["delivery_of"])
         .groupBy("user_id", F.session_window("event_timestamp", gap).alias("s"))
         .agg(
             F.min("event_timestamp").alias("session_start"),
@@ -348,9 +353,49 @@ def streaming_sessions(
         .select("user_id", "session_start", "session_end", "events", "pages", "has_purchase")
     )
     out = wh.path("sessions")
-    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", out)
+    writer = found.writeStream.outputMode("append").format("parquet").option("path", out)
     _run_available(writer, f"{wh.root}/_checkpoints/streaming_sessions")
     return spark.read.schema(
         "user_id string, session_start timestamp, session_end timestamp, events bigint, pages bigint, "
         "has_purchase boolean"
     ).parquet(out)
+
+
+def session_window_validation(
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    lateness_hours: float = 2,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """What a lateness allowance costs: batch sessions beside streamed ones, per UTC date.
+
+    The stream drops clicks received more than ``lateness_hours`` after they
+    happened.  Each micro-batch appends the sessions among its own clicks; these
+    pieces are joined when the stream is drained, so open sessions count too and
+    no click is kept as state.
+    """
+    wh = _warehouse(spark, warehouse, "session_window_validation")
+    usable = F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    delay = F.unix_micros("received_at") - F.unix_micros("event_timestamp")
+    late = F.coalesce(delay > F.lit(int(lateness_hours * MICROS_PER_HOUR)), F.lit(False))
+
+    stream = file_stream(spark, root, "clickstream_raw", max_files_per_trigger).filter(usable)
+    dedupe_stream(stream, wh, f"{wh.root}/_checkpoints/session_clicks", name="session_clicks")
+    first = _read_table(wh, "session_clicks", CLICK_COLUMNS, CLICKSTREAM_RAW)
+    if not first.isEmpty():
+
+        def cut(batch: DataFrame, batch_id: int) -> None:
+            wh.write_batch("session_pieces", sessions.user_sessions(batch.filter(~late)), batch_id)
+
+        kept = spark.readStream.schema(CLICKSTREAM_RAW).option("recursiveFileLookup", "true")
+        _run_available(
+            kept.parquet(wh.path("session_clicks")).writeStream.foreachBatch(cut),
+            f"{wh.root}/_checkpoints/session_pieces",
+        )
+    pieces = _read_table(
+        wh, "session_pieces", ["user_id", "session_start", "session_end", "events"],
+        "user_id string, session_start timestamp, session_end timestamp, events bigint",
+    )
+    clicks = first_deliveries(read_raw(spark, root, "clickstream_raw").filter(usable))
+    return sessions.compare_sessions(clicks, late, sessions.user_sessions(clicks), sessions.join_session_pieces(pieces))

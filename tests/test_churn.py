@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import churn
+from gatehouse.plans import churn as jobs
 from gatehouse.sources.schemas import CLICKSTREAM_RAW
 from gatehouse.sources.tables import read_raw
 
@@ -84,3 +86,35 @@ def test_labelling_a_stored_table_equals_the_one_pass_training_set(spark, data_d
         one_pass = churn.churn_training_set(clicks, CUTOFF)
         labelled = churn.label_features(feat.features_as_of(clicks, CUTOFF), clicks, CUTOFF)
         assert sorted(map(tuple, one_pass.collect()), key=repr) == sorted(map(tuple, labelled.collect()), key=repr)
+
+
+def test_calibration_covers_the_training_history(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    rows = jobs.churn_score_calibration(spark, root).collect()
+    balance = {r.cutoff: r for r in jobs.churn_label_balance(spark, root).collect()}
+    for cutoff, expected in balance.items():
+        of_cutoff = [r for r in rows if r.cutoff == cutoff]
+        assert sum(r.users for r in of_cutoff) == expected.users
+        assert sum(r.churned for r in of_cutoff) == expected.churned_users
+    for r in rows:
+        assert r.bucket / 10 <= r.mean_probability <= (r.bucket + 1) / 10
+        assert r.churn_rate == r.churned / r.users
+
+
+def test_stored_model_ranks_held_out_users(spark, data_dir):
+    metrics = jobs.train_churn_model(spark, str(data_dir / "sf0.1")).first()
+    assert metrics.auc > 0.6 and metrics.test_rows > 0
+
+
+def test_daily_run_trains_only_on_complete_features(spark, data_dir, monkeypatch):
+    root = str(data_dir / "sf0.01")
+    assert jobs.daily_churn_training_run(spark, root).first().train_rows > 0
+    whole = jobs.feat.features_as_of
+    monkeypatch.setattr(jobs.feat, "features_as_of", lambda clicks, cutoff: whole(clicks, cutoff).filter("purchases = 0"))
+    with pytest.raises(jobs.FeaturesNotReady):
+        jobs.daily_churn_training_run(spark, root)
+
+
+def test_tuning_marks_the_best_setting(spark, data_dir):
+    grid = jobs.churn_model_tuning(spark, str(data_dir / "sf0.01")).collect()
+    assert [r.mean_auc for r in grid if r.best] == [max(r.mean_auc for r in grid)]

@@ -18,6 +18,7 @@ CASES = [
     (customers.status_value_audit, customers.STATUS_VALUE_AUDIT_SQL),
     (customers.email_quality_by_source, customers.EMAIL_QUALITY_BY_SOURCE_SQL),
     (customers.customer_conflicts, customers.CUSTOMER_CONFLICTS_SQL),
+    (customers.customer_source_agreement, customers.CUSTOMER_SOURCE_AGREEMENT_SQL),
     (customers.customer_current_state, customers.CUSTOMER_CURRENT_STATE_SQL),
     (customers.customer_change_history, customers.CUSTOMER_CHANGE_HISTORY_SQL),
     (customers.source_freshness, customers.SOURCE_FRESHNESS_SQL),
@@ -53,6 +54,7 @@ CASES = [
     (streaming.ingest_click_messages, clicks.INGEST_CLICK_MESSAGES_SQL),
     (streaming.streaming_user_features, features.USER_FEATURES_SQL),
     (streaming.streaming_dedupe_events, clicks.STREAMING_DEDUPE_EVENTS_SQL),
+    (streaming.session_window_validation, clicks.SESSION_WINDOW_VALIDATION_SQL),
     (streaming.streaming_customer_null_monitor, customers.HOURLY_VALIDATION_SQL),
 ]
 

@@ -88,3 +88,13 @@ def test_session_features_summarise_sessions(spark):
     assert feats["u3"].sessions == 1 and feats["u3"].max_session_seconds == 1800.0
     assert feats["u1"].purchase_sessions == 1
     assert sessions.session_features(sessions.user_sessions(df)).filter(F.col("user_id").isNull()).count() == 0
+
+
+def test_pieces_join_across_any_split(spark, data_dir):
+    clicks = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw").filter("event_id IS NOT NULL")
+    clicks = clicks.dropDuplicates(["event_id"]).cache()
+    columns = ["user_id", "session_start", "session_end", "events"]
+    parts = [sessions.user_sessions(clicks.filter(F.pmod(F.xxhash64("event_id"), F.lit(3)) == k)) for k in range(3)]
+    joined = sessions.join_session_pieces(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    whole = sessions.user_sessions(clicks)
+    assert set(map(tuple, joined.select(*columns).collect())) == set(map(tuple, whole.select(*columns).collect()))
