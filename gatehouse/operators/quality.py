@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions import rate, utc_date, utc_hour_start
+from gatehouse.functions import MICROS_PER_HOUR, rate, utc_date, utc_hour_start
 
 DEFAULT_MIN_ROWS = 1000
 DEFAULT_MAX_NULL_RATE = 0.05
@@ -178,3 +178,25 @@ def daily_click_gate(
         & (F.col("user_null_rate") <= limit)
         & (F.col("time_null_rate") <= limit),
     )
+
+
+def missing_hours(df: DataFrame, source: str = "source", time: str = "landed_at") -> DataFrame:
+    """Unbroken stretches of UTC hours in which a source landed nothing.
+
+    Only hours between a source's first and last hour with rows count.  Columns:
+    ``source, gap_start, gap_end, missing_hours``.  Rows are reduced to one per
+    source and hour before they are put in order.
+    """
+    hours = df.select(F.col(source).alias("source"), utc_hour_start(time).alias("gap_end")).distinct()
+    previous = F.lag("gap_end").over(Window.partitionBy("source").orderBy("gap_end"))
+    gap_start = F.unix_micros(previous) + F.lit(MICROS_PER_HOUR)
+    return (
+        hours.withColumn("start", gap_start)
+        .filter(F.col("start") < F.unix_micros("gap_end"))
+        .select(
+            "source",
+            F.timestamp_micros("start").alias("gap_start"),
+            "gap_end",
+            F.round((F.unix_micros("gap_end") - F.col("start")) / MICROS_PER_HOUR).cast("long").alias("missing_hours"),
+        )
+    )

@@ -40,6 +40,30 @@ def _latest_struct() -> Column:
     return F.max(F.struct(record_order_key().alias("key"), *[F.col(c) for c in RECORD_COLUMNS]))
 
 
+def trimmed(c: str) -> Column:
+    """A text column without surrounding spaces, tabs and line breaks; NULL if nothing is left."""
+    return F.nullif(F.btrim(F.col(c), F.lit(" \t\r\n")), F.lit(""))
+
+
+def cleaned(customers: DataFrame) -> DataFrame:
+    """Distinct records with trimmed texts and lower-case email and status.
+
+    Rows that name no customer are left out.  Nothing else is repaired, and
+    records of one customer that differ in any column all stay.
+    """
+    return (
+        customers.select(
+            trimmed("customer_id").alias("customer_id"),
+            trimmed("name").alias("name"),
+            F.lower(trimmed("email")).alias("email"),
+            F.lower(trimmed("status")).alias("status"),
+            "created_at", "source", "landed_at",
+        )
+        .filter(F.col("customer_id").isNotNull())
+        .distinct()
+    )
+
+
 def current_state(customers: DataFrame) -> DataFrame:
     """One row per non-NULL ``customer_id``: its latest record and ``records``."""
     latest = (

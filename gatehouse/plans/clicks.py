@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import approx, clicks as ops, profile, quality, sessions
+from gatehouse.operators import approx, clicks as ops, journeys, profile, quality, sessions
 from gatehouse.sources.messages import (
     message_quality_hourly as message_quality,
     messages_to_clicks,
@@ -52,6 +52,20 @@ def clickstream_quarantine(spark: SparkSession, root: str, warehouse: str | None
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
 
+def _usable_clicks(spark: SparkSession, root: str) -> DataFrame:
+    return _clicks(spark, root).filter(ops.quarantine_reason().isNull())
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Users reaching each step from page view to purchase, per week of their first page view."""
+    return journeys.conversion_funnel(_usable_clicks(spark, root))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new users still active in every following week."""
+    return journeys.weekly_retention(_usable_clicks(spark, root))
+
+
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """How late click events arrive, per UTC day of receipt."""
     return ops.lateness_by_receive_day(_clicks(spark, root))
@@ -407,3 +421,31 @@ SELECT {_UTC_DATE.format(c='received_at')} AS received_date, count(*) AS rows,
        count(*) FILTER (WHERE regexp_matches(page_url, '[^\\x00-\\x7F]')) AS non_ascii
 FROM clickstream_raw GROUP BY 1
 """
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH u AS (SELECT user_id, event_type, event_timestamp AS t FROM ({CLICKSTREAM_QUARANTINE_SQL}) WHERE reason IS NULL),
+v AS (SELECT user_id, min(t) AS viewed FROM u WHERE event_type = 'page_view' GROUP BY 1),
+c AS (SELECT v.user_id, viewed, min(t) AS clicked
+      FROM v LEFT JOIN u ON u.user_id = v.user_id AND event_type = 'click' AND t >= viewed GROUP BY 1, 2),
+s AS (SELECT c.user_id, viewed, clicked, min(t) AS signed_up
+      FROM c LEFT JOIN u ON u.user_id = c.user_id AND event_type = 'signup' AND t >= clicked GROUP BY 1, 2, 3),
+p AS (SELECT s.user_id, viewed, clicked, signed_up, min(t) AS purchased
+      FROM s LEFT JOIN u ON u.user_id = s.user_id AND event_type = 'purchase' AND t >= signed_up GROUP BY 1, 2, 3, 4)
+SELECT CAST(date_trunc('week', {_UTC_DATE.format(c='viewed')}) AS DATE) AS cohort_week, count(*) AS viewed,
+       count(clicked) AS clicked, count(signed_up) AS signed_up, count(purchased) AS purchased
+FROM p GROUP BY 1
+"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_UTC_DATE.format(c='event_timestamp')}) AS DATE) AS week
+           FROM ({CLICKSTREAM_QUARANTINE_SQL}) WHERE reason IS NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM u GROUP BY 1),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM f GROUP BY 1),
+g AS (SELECT cohort_week, cohort_users,
+             unnest(range((date_diff('day', cohort_week, (SELECT max(week) FROM u)) // 7) + 1)) AS week_number FROM n),
+a AS (SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS week_number, count(*) AS active
+      FROM u JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT cohort_week, week_number, cohort_users, coalesce(active, 0) AS active_users,
+       coalesce(active, 0) / cohort_users AS retention
+FROM g LEFT JOIN a USING (cohort_week, week_number)
+"""

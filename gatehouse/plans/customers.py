@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions import lit_instant, seconds_between
-from gatehouse.operators import profile, quality, records
+from gatehouse.operators import identity, profile, quality, records
 from gatehouse.operators.quality import DataQualityError
 from gatehouse.sources.ingest import combine_customer_sources, conform_signups
 from gatehouse.sources.schemas import CUSTOMERS_RAW
@@ -253,13 +253,36 @@ def gated_publish_customers(
 # ---------------------------------------------------------------- landing and upserts
 
 
+def _all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Landed customer records and the conformed sign-up feed."""
+    return combine_customer_sources(_customers(spark, root), conform_signups(read_raw(spark, root, "signup_feed")))
+
+
+def missing_landing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of hours in which a customer source landed nothing."""
+    return quality.missing_hours(_all_sources(spark, root))
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids that share an email, directly or through others, as one group."""
+    return identity.identity_groups(_all_sources(spark, root))
+
+
+def customer_cleaning_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Clean the records of all sources into one table; quarantine those that name no customer.
+
+    Quarantined rows keep their original values.
+    """
+    wh = _warehouse(spark, warehouse, "customer_cleaning_run")
+    landed = _all_sources(spark, root)
+    wh.overwrite("customers_quarantine", landed.filter(records.trimmed("customer_id").isNull()))
+    return wh.overwrite("customers_clean", records.cleaned(landed))
+
+
 def ingest_customer_sources(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append landed customer records and the conformed sign-up feed to the landing table."""
     wh = _warehouse(spark, warehouse, "ingest_customer_sources")
-    combined = combine_customer_sources(
-        _customers(spark, root), conform_signups(read_raw(spark, root, "signup_feed"))
-    )
-    return land_new_batches(wh, "customer_landing", combined)
+    return land_new_batches(wh, "customer_landing", _all_sources(spark, root))
 
 
 def land_new_batches(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -365,8 +388,10 @@ def customer_landing_run(
 
 __all__ = [
     "customer_change_history",
+    "customer_cleaning_run",
     "customer_conflicts",
     "customer_contact_flags",
+    "customer_identity_groups",
     "customer_current_state",
     "customer_landing_run",
     "customer_profile",
@@ -378,6 +403,7 @@ __all__ = [
     "hourly_validation",
     "ingest_customer_sources",
     "land_new_batches",
+    "missing_landing_hours",
     "null_rates_by_column_hourly",
     "publish_if_valid",
     "signup_feed_validation",
@@ -597,3 +623,20 @@ o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_LATEST_FI
 SELECT customer_id, name, email, status, created_at, source, landed_at, records FROM o
 WHERE rn = 1 AND (SELECT passed FROM g)
 """
+
+MISSING_LANDING_HOURS_SQL = f"""
+WITH h AS (SELECT DISTINCT source, {_UTC_HOUR.format(c='landed_at')} AS hour FROM ({INGEST_CUSTOMER_SOURCES_SQL})),
+p AS (SELECT source, hour, lag(hour) OVER (PARTITION BY source ORDER BY hour) + INTERVAL 1 HOUR AS gap_start FROM h)
+SELECT source, gap_start, hour AS gap_end, date_diff('hour', gap_start, hour) AS missing_hours
+FROM p WHERE gap_start < hour
+"""
+
+CUSTOMER_CLEANING_RUN_SQL = f"""
+WITH t AS (SELECT nullif(trim(customer_id, chr(32) || chr(9) || chr(10) || chr(13)), '') AS customer_id,
+                  nullif(trim(name, chr(32) || chr(9) || chr(10) || chr(13)), '') AS name,
+                  lower(nullif(trim(email, chr(32) || chr(9) || chr(10) || chr(13)), '')) AS email,
+                  lower(nullif(trim(status, chr(32) || chr(9) || chr(10) || chr(13)), '')) AS status,
+                  created_at, source, landed_at
+           FROM ({INGEST_CUSTOMER_SOURCES_SQL}))
+SELECT DISTINCT * FROM t WHERE customer_id IS NOT NULL
+"""

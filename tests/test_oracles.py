@@ -38,6 +38,10 @@ CASES = [
     (clicks.session_features, clicks.SESSION_FEATURES_SQL),
     (clicks.clickstream_validation_gate, clicks.CLICKSTREAM_VALIDATION_GATE_SQL),
     (clicks.unified_click_events, clicks.UNIFIED_CLICK_EVENTS_SQL),
+    (clicks.conversion_funnel, clicks.CONVERSION_FUNNEL_SQL),
+    (clicks.weekly_retention, clicks.WEEKLY_RETENTION_SQL),
+    (customers.missing_landing_hours, customers.MISSING_LANDING_HOURS_SQL),
+    (customers.customer_cleaning_run, customers.CUSTOMER_CLEANING_RUN_SQL),
     (clicks.event_type_value_audit, clicks.EVENT_TYPE_VALUE_AUDIT_SQL),
     (clicks.page_url_quality_daily, clicks.PAGE_URL_QUALITY_DAILY_SQL),
     (features.user_features, features.USER_FEATURES_SQL),
