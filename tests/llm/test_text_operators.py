@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from gatehouse.llm import (
-    components, decontaminate, language_model, licenses, mixing, order_minhash, quality, sharding, simhash,
+    decontaminate, language_model, licenses, mixing, order_minhash, quality, sharding, simhash,
     substring_dedup, toxicity,
 )
+from gatehouse.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, shard int, score double"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("ba", "da", "fe", "go", "ni", "pu", "ly")]
