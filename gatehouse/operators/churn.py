@@ -35,6 +35,7 @@ MODEL_INPUTS = (*COUNT_FEATURES, "recency_days")
 ROWS_PER_FIT_PARTITION = 500_000
 HOLDOUT_SHARE = 0.2
 _HASH_SPACE = 10_000
+_EPOCH = instant("1970-01-01")
 
 
 def recency_days(cutoff) -> Column:
@@ -280,10 +281,39 @@ def tune_churn_model(
     return fitted.bestModel, rows
 
 
-def score_users(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``user_id, churn_probability`` for every row of a features-with-recency table."""
+def score_users(model: PipelineModel, rows: DataFrame, columns: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """``columns`` and ``churn_probability`` for every row of a features-with-recency table."""
     scored = model.transform(scoring_pipeline_input(rows.withColumn("churned", F.lit(0))))
-    return scored.select("user_id", vector_to_array("probability")[1].alias("churn_probability"))
+    return scored.select(*columns, vector_to_array("probability")[1].alias("churn_probability"))
+
+
+def backtest(history: DataFrame, cutoffs: list) -> list[tuple]:
+    """Measure the model on each cutoff after training it on all earlier ones.
+
+    ``history`` holds training sets of several cutoffs and is read several times
+    for each of them, so pass a stored table.  One tuple per cutoff but the first:
+    ``(cutoff, train_rows, test_rows, positives, auc)``; ``auc`` is None where the
+    training or the test rows lack a class.
+    """
+    data = scoring_pipeline_input(history)
+    at = F.unix_micros("cutoff")
+    counts = {
+        r["at"]: r
+        for r in data.groupBy(at.alias("at"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("churned") == 1).alias("churned")).collect()
+    }
+    results = []
+    for cutoff in cutoffs[1:]:
+        here = (cutoff - _EPOCH) // timedelta(microseconds=1)
+        rows = sum(r["rows"] for t, r in counts.items() if t < here)
+        churned = sum(r["churned"] for t, r in counts.items() if t < here)
+        tested = counts.get(here)
+        auc = None
+        if tested and 0 < churned < rows:
+            model = churn_pipeline().fit(sized_for_fitting(data.filter(F.col("cutoff") < lit_instant(cutoff)), rows))
+            auc = area_under_roc(model, data.filter(F.col("cutoff") == lit_instant(cutoff)))
+        results.append((cutoff, rows, tested["rows"] if tested else 0, tested["churned"] if tested else 0, auc))
+    return results
 
 
 def calibration(model: PipelineModel, history: DataFrame, buckets: int = 10) -> DataFrame:

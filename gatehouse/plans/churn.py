@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from gatehouse.functions import instant, lit_instant
 from gatehouse.operators import churn
 from gatehouse.operators import features as feat
+from gatehouse.plans.clicks import unified_click_events
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("auc", T.DoubleType()),
     ]
 )
+BACKTEST_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType()), *METRICS_SCHEMA.fields])
 TUNING_SCHEMA = T.StructType(
     [
         T.StructField("reg_param", T.DoubleType()),
@@ -79,6 +81,12 @@ def churn_training_set(
     return churn.churn_training_set(_clicks(spark, root), cutoff, timedelta(days=horizon_days))
 
 
+def regular_cutoffs(first, last, every_days: int = 7) -> list:
+    """Instants from ``first`` to ``last`` at equal steps."""
+    start, steps = instant(first), (instant(last) - instant(first)) // timedelta(days=every_days)
+    return [start + timedelta(days=every_days * i) for i in range(steps + 1)]
+
+
 def churn_training_history(
     spark: SparkSession,
     root: str,
@@ -88,15 +96,20 @@ def churn_training_history(
     horizon_days: float = 3,
 ) -> DataFrame:
     """Training sets at weekly cutoffs, for time-based validation."""
-    first, last = instant(first_cutoff), instant(last_cutoff)
-    cutoffs = []
-    current = first
-    while current <= last:
-        cutoffs.append(current)
-        current += timedelta(days=every_days)
+    cutoffs = regular_cutoffs(first_cutoff, last_cutoff, every_days)
     return churn.churn_training_history(_clicks(spark, root), cutoffs, timedelta(days=horizon_days))
 
 
+def churn_model_backtest(
+    spark: SparkSession, root: str, first_cutoff="2024-01-15", last_cutoff="2024-03-18", warehouse: str | None = None
+) -> DataFrame:
+    """The churn model as it would have run: trained on past weekly cutoffs, measured on the next one."""
+    wh = _warehouse(spark, warehouse, "churn_model_backtest")
+    history = wh.overwrite("churn_history", churn_training_history(spark, root, first_cutoff, last_cutoff))
+    results = churn.backtest(history, regular_cutoffs(first_cutoff, last_cutoff))
+    return spark.createDataFrame(results, BACKTEST_SCHEMA)
+
+
 def churn_label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Users, churned users, churn rate and mean recency per weekly training cutoff."""
     return churn.label_balance(churn_training_history(spark, root))
@@ -126,6 +139,39 @@ def train_churn_model(
     return fit_and_store(spark, training, wh.table(MODEL_TABLE))
 
 
+def checked_features(clicks: DataFrame, cutoff, wh: Warehouse) -> DataFrame:
+    """Replace the feature table as of ``cutoff``; raise unless it covers every user."""
+    stored = wh.overwrite("clickstream_features", feat.features_as_of(clicks, cutoff), note=f"as of {cutoff}")
+    before = clicks.filter(F.col("event_timestamp") < lit_instant(cutoff))
+    check = feat.feature_completeness(before, stored).first()
+    if not check.ready:
+        raise FeaturesNotReady(
+            f"features not ready: {check.missing_users} missing, {check.extra_users} extra, "
+            f"{check.stale_users} stale users"
+        )
+    return stored
+
+
+def daily_churn_scoring_run(
+    spark: SparkSession, root: str, as_of="2024-04-01 00:00:00", horizon_days: float = 3, warehouse: str | None = None
+) -> DataFrame:
+    """Daily job: score every user on history and stream tail together.
+
+    Lands the tail beside the history (unreadable messages go to a quarantine
+    table), replaces the feature table and checks it, trains on the newest labels
+    that are complete at ``as_of``, keeps the model and writes the scores beside
+    the features.
+    """
+    wh = _warehouse(spark, warehouse, "daily_churn_scoring_run")
+    events = wh.overwrite("click_events", unified_click_events(spark, root, warehouse=wh.root))
+    features = checked_features(events, as_of, wh)
+    horizon = timedelta(days=horizon_days)
+    fit_and_store(spark, churn.churn_training_set(events, instant(as_of) - horizon, horizon), wh.table(MODEL_TABLE))
+    rows = features.withColumn("recency_days", churn.recency_days(as_of))
+    scores = churn.score_users(load_model(wh.table(MODEL_TABLE)), rows, columns=tuple(rows.columns))
+    return wh.overwrite("churn_scores", scores)
+
+
 def daily_churn_training_run(
     spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, horizon_days: float = 3, warehouse: str | None = None
 ) -> DataFrame:
@@ -138,14 +184,7 @@ def daily_churn_training_run(
     """
     wh = _warehouse(spark, warehouse, "daily_churn_training_run")
     clicks = _clicks(spark, root)
-    stored = wh.overwrite("clickstream_features", feat.features_as_of(clicks, cutoff), note=f"as of {cutoff}")
-    before = clicks.filter(F.col("event_timestamp") < lit_instant(cutoff))
-    check = feat.feature_completeness(before, stored).first()
-    if not check.ready:
-        raise FeaturesNotReady(
-            f"features not ready: {check.missing_users} missing, {check.extra_users} extra, "
-            f"{check.stale_users} stale users"
-        )
+    stored = checked_features(clicks, cutoff, wh)
     training = churn.label_features(stored, clicks, cutoff, timedelta(days=horizon_days))
     return fit_and_store(spark, training, wh.table(MODEL_TABLE))
 

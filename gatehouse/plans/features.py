@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions import utc_date
 from gatehouse.operators import features as feat
 from gatehouse.operators.incremental import merge_clicks
-from gatehouse.sources.catalog import publish_view
+from gatehouse.sources.catalog import ensure_database, publish_view, replace_table
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,25 @@ def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TA
     return table, FeatureTableReport(input_rows, row_count, feature_count, preview)
 
 
+def catalog_feature_run(spark: SparkSession, root: str, namespace: str = "gatehouse") -> DataFrame:
+    """Save the raw tables under names, build the features from them by name and save these too.
+
+    Each named table in ``namespace`` replaces an earlier one.  Returns their names
+    with the rows and columns that they read back with.
+    """
+    ensure_database(spark, namespace, location=new_workspace(spark, "catalog"))
+    saved = {name: replace_table(read_raw(spark, root, name), name, namespace) for name in ("customers_raw", "clickstream_raw")}
+    by_name = user_features(spark, f"table:{namespace}")
+    saved[FEATURE_TABLE] = replace_table(by_name, FEATURE_TABLE, namespace)
+    counts = [
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(table.columns)).alias("column_count")
+        )
+        for name, table in saved.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def user_features(spark: SparkSession, root: str) -> DataFrame:
     """Eight behaviour features per user over the full click history."""
     return feat.user_features(_clicks(spark, root))

@@ -38,8 +38,17 @@ def run_sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}")
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` unless it exists; a new one keeps its tables below ``location``."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}{where}")
+
+
+def replace_table(df: DataFrame, name: str, database: str) -> DataFrame:
+    """Save ``df`` as the table ``database.name``, in place of an earlier one, and read it by name."""
+    qualified = f"{_checked(database)}.{_checked(name)}"
+    df.write.mode("overwrite").saveAsTable(qualified)
+    return df.sparkSession.table(qualified)
 
 
 def publish_view(spark: SparkSession, table: VersionedTable, name: str, database: str = "default") -> str:

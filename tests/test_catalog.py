@@ -52,3 +52,19 @@ def test_applied_settings_keep_results(spark, data_dir):
             else:
                 spark.conf.set(key, value)
     assert before == after
+
+
+def test_features_are_built_and_saved_by_name(spark, data_dir):
+    from gatehouse.plans.features import catalog_feature_run
+
+    root = str(data_dir / "sf0.01")
+    clicks = read_raw(spark, root, "clickstream_raw")
+    want = {
+        ("customers_raw", read_raw(spark, root, "customers_raw").count(), 7),
+        ("clickstream_raw", clicks.count(), 8),
+        ("clickstream_features", clicks.select("user_id").distinct().count(), 9),
+    }
+    for _ in range(2):
+        assert {tuple(r) for r in catalog_feature_run(spark, root, namespace="named_features").collect()} == want
+    total = spark.sql("SELECT sum(total_events) AS n FROM named_features.clickstream_features").first().n
+    assert total == clicks.count()

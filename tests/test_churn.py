@@ -1,12 +1,14 @@
 """Churn: labels, a deterministic split, and a model that learns a planted signal."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import churn
+from gatehouse.operators.features import features_as_of
 from gatehouse.plans import churn as jobs
+from gatehouse.plans.clicks import unified_click_events
 from gatehouse.sources.schemas import CLICKSTREAM_RAW
 from gatehouse.sources.tables import read_raw
 
@@ -118,3 +120,33 @@ def test_daily_run_trains_only_on_complete_features(spark, data_dir, monkeypatch
 def test_tuning_marks_the_best_setting(spark, data_dir):
     grid = jobs.churn_model_tuning(spark, str(data_dir / "sf0.01")).collect()
     assert [r.mean_auc for r in grid if r.best] == [max(r.mean_auc for r in grid)]
+
+
+def test_backtest_trains_on_the_past_only(spark):
+    # made-up training sets: users idle for long have churned, at every cutoff but the last
+    first = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    cutoffs = [first + timedelta(days=7 * i) for i in range(4)]
+    rows = [(c, f"u{i}", i, int(i > 20)) for c in cutoffs[:3] for i in range(40)] + [(cutoffs[3], "u1", 1, 0)]
+    history = spark.createDataFrame(rows, "cutoff timestamp, user_id string, recency_days int, churned int")
+    for c in churn.COUNT_FEATURES:
+        history = history.withColumn(c, F.lit(1).cast("long"))
+    got = churn.backtest(history, cutoffs)
+    assert [r[:4] for r in got] == [(cutoffs[1], 40, 40, 19), (cutoffs[2], 80, 40, 19), (cutoffs[3], 120, 1, 0)]
+    assert got[0][4] == got[1][4] == 1.0 and got[2][4] is None
+    assert churn.backtest(history.limit(0), cutoffs)[0] == (cutoffs[1], 0, 0, 0, None)
+
+
+def test_backtest_of_the_sample_clicks(spark, data_dir):
+    rows = jobs.churn_model_backtest(spark, str(data_dir / "sf0.1")).collect()
+    assert len(rows) == 9 and all(r.auc > 0.6 for r in rows)
+    assert all(b.train_rows == a.train_rows + a.test_rows for a, b in zip(rows, rows[1:]))
+
+
+def test_daily_scores_cover_history_and_tail(spark, data_dir, workdir):
+    root = str(data_dir / "sf0.1")
+    scores = jobs.daily_churn_scoring_run(spark, root, warehouse=workdir)
+    want = features_as_of(unified_click_events(spark, root), "2024-04-01")
+    assert scores.columns == [*want.columns, "recency_days", "churn_probability"]
+    assert scores.select(want.columns).exceptAll(want).count() == want.exceptAll(scores.select(want.columns)).count() == 0
+    mean = F.avg("churn_probability")
+    assert scores.filter("recency_days > 15").agg(mean).first()[0] > scores.filter("recency_days <= 1").agg(mean).first()[0]
