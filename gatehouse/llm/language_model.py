@@ -1,22 +1,25 @@
 """Language-model scores from a hierarchical Pitman-Yor model of the whole corpus.
 
-The next word is drawn in a restaurant chosen by the word before it: contexts are
-hashed into ``CONTEXTS`` restaurants.  Each of them orders its dishes (words) from one
-parent restaurant that all share, and the parent draws from a uniform base.  How many
-tables serve a word decides how much of its count is trusted and how much is passed
-up.  Tables are sampled by Gibbs steps: given the rest, the number of tables of c
-customers who eat the same dish has the distribution
+The next word is drawn in the restaurant of the word before it; every distinct word
+has its own.  Each of them orders its dishes (words) from one parent restaurant that
+all share, and the parent draws from a uniform base.  How many tables serve a word
+decides how much of its count is trusted and how much is passed up.  Tables are
+sampled by Gibbs steps: given the rest, the number of tables of c customers who eat
+the same dish has the distribution
 
     P(t)  ~  S(c, t) * a**t
 
 with generalised Stirling numbers S and a, the weight of opening a table.  Scores use
-the predictive probability averaged over several samples.
+table numbers averaged over several samples.
 
-On Spark: equal words meet in one bucket, with their counts in all contexts, so
-sampling a word's tables needs only sums over all restaurants from the rest of the
-corpus.  Those few numbers are brought up to date between rounds.  Frequent words,
-a bounded number by their share, are scored where the text is read; the others
-travel to their bucket.  So no task gets all the occurrences of a common word.
+On Spark: counts of (word before, word) lie in buckets by the hash of the pair, so a
+common word's pairs are spread over all of them.  In each round the buckets send sums
+for their words to the words' own buckets and get back what the next draw needs; only
+a few totals reach the driver.  The log probability of a word after another is that
+of passing up from the one, plus that of the other in the parent, plus an addition if
+the pair was seen.  So a text's score is a sum of values looked up by word and by
+pair.  Frequent ones, a bounded number by their share, are looked up where the text is
+read; the others travel to their bucket.
 
 A text is its words (A to Z in lower case, separated by ASCII white space) and an end.
 """
@@ -32,35 +35,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.tables import document_key, fold, read_table
-from gatehouse.llm.words import SPACE, hash_words, row_groups, utf8
+from gatehouse.llm.words import SPACE, hash_words, mix, row_groups, utf8
 from gatehouse.sources.tables import ensure_checkpoint_dir
 
 FOLDS, HELD_OUT = 7, 2
-CONTEXTS = 32
-ROUNDS, SWEEPS, SAMPLES = 2, 2, 3
-#: Words with at least this share of all tokens are frequent; there can't be more than its inverse.
+ROUNDS, SAMPLES = 2, 3
+#: Words and pairs with at least this share of all tokens are frequent; there can't be more of each than its inverse.
 FREQUENT = 1e-5
 STRENGTH = 10.0
 SLICE_BYTES = 16 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
-_CONTEXT = np.uint64(CONTEXTS - 1)
 _EXACT = 256
 
 
 class Totals(NamedTuple):
     """What a bucket must know of all others."""
 
-    tokens: int
-    words: int
-    customers: np.ndarray  # by context
-    tables: np.ndarray  # by context
+    tokens: float
+    words: float
+    tables: float
     root_tables: float
     discount: float
     root_discount: float
 
+    def base_opening(self) -> float:
+        """Weight of opening a table for one word in the parent restaurant."""
+        return (STRENGTH + self.root_discount * self.root_tables) / (self.words + 1)
 
-def tokens_of(texts) -> tuple[np.ndarray, np.ndarray]:
-    """(word hash | context) of every token, ends included, and the rows' bounds."""
+
+def tokens_of(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every token, ends included, and of the one before it, and the rows' bounds."""
     hashes, bounds = hash_words(texts, SPACE, ignore_case=True)
     rows = len(bounds) - 1
     ends = bounds[1:] + np.arange(rows)
@@ -68,8 +72,11 @@ def tokens_of(texts) -> tuple[np.ndarray, np.ndarray]:
     word = np.ones(len(token), bool)
     word[ends] = False
     token[word], token[ends] = hashes, _END
-    before = np.append(_END, token[:-1]) >> np.uint64(40)
-    return (token & ~_CONTEXT) | (before & _CONTEXT), bounds + np.arange(rows + 1)
+    return token, np.append(_END, token[:-1]), bounds + np.arange(rows + 1)
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 def _stirling(discount: float) -> np.ndarray:
@@ -112,54 +119,6 @@ def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, s
     return tables
 
 
-class Bucket:
-    """Words of one bucket: counts by context, and tables sampled for them."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: Totals, number: int):
-        self.keys, self.counts, self.totals = keys, counts, totals
-        self.context = (keys & _CONTEXT).astype(np.int64)
-        self.words, first = np.unique(keys & ~_CONTEXT, return_index=True)
-        self.word = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
-        self.word_counts = np.add.reduceat(counts, first) if len(first) else counts
-        self.rng = np.random.default_rng(number)
-        self.stirling = _stirling(totals.discount), _stirling(totals.root_discount)
-        self.tables, self.root_tables = np.ones(len(keys)), np.ones(len(first))
-        self.base = 1 / (totals.words + 1)
-
-    def parent(self, customers, tables):
-        """Predictive probability of words in the parent restaurant."""
-        t = self.totals
-        opening = (STRENGTH + t.root_discount * t.root_tables) * self.base
-        return (customers - t.root_discount * tables + opening) / (t.tables.sum() + STRENGTH)
-
-    def sweep(self) -> np.ndarray:
-        """Sample all tables once; returns the words' parent probabilities."""
-        t = self.totals
-        ordered = np.bincount(self.word, self.tables, len(self.words))
-        parent = self.parent(ordered, self.root_tables)
-        opening = (STRENGTH + t.discount * t.tables[self.context]) * parent[self.word]
-        self.tables = sample_tables(self.counts, opening, t.discount, self.stirling[0], self.rng)
-        ordered = np.bincount(self.word, self.tables, len(self.words))
-        opening = np.full(len(self.words), (STRENGTH + t.root_discount * t.root_tables) * self.base)
-        self.root_tables = sample_tables(ordered.astype(np.int64), opening, t.root_discount, self.stirling[1], self.rng)
-        return self.parent(ordered, self.root_tables)
-
-    def average(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mean over samples: what each (word, context) adds to the parent's part, and the parent's."""
-        own, parent = np.zeros(len(self.keys)), np.zeros(len(self.words))
-        for _ in range(SWEEPS):
-            self.sweep()
-        for _ in range(SAMPLES):
-            parent += self.sweep() / SAMPLES
-            own += (self.counts - self.totals.discount * self.tables) / SAMPLES
-        return own / (self.totals.customers[self.context] + STRENGTH), parent
-
-    def passed_up(self) -> np.ndarray:
-        """By context, the chance that the parent is asked."""
-        t = self.totals
-        return (STRENGTH + t.discount * t.tables) / (t.customers + STRENGTH)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in row_groups(utf8(batch["text"])[1], SLICE_BYTES):
@@ -175,199 +134,311 @@ def _bucket_cuts(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
 def _count(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            keys, counts = np.unique(tokens_of(batch["text"])[0], return_counts=True)
+            word, before, _ = tokens_of(batch["text"])
+            keys, first, counts = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
             order, cuts = _bucket_cuts(keys, buckets)
-            parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.record_batch(
-                {
-                    "bucket": pa.array(range(buckets), pa.int32()),
-                    "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                    "counts": pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
-                }
-            )
+            columns = before[first], word[first], counts.astype(np.uint32)
+            yield _packed(range(buckets), cuts, [c[order] for c in columns], ["before", "word", "counts"])
 
     return count
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] ^ np.uint64(1))) if len(keys) else np.empty(0, int)
-    merged = np.add.reduceat(counts[order].astype(np.int64), first) if len(keys) else np.empty(0, np.int64)
-    return pa.table(
-        {
-            "bucket": table["bucket"][:1],
-            "keys": pa.array([keys[order[first]].tobytes()], pa.binary()),
-            "counts": pa.array([merged.tobytes()], pa.binary()),
-        }
-    )
+def _packed(numbers, cuts: np.ndarray, columns: list[np.ndarray], names: list[str], **more) -> pa.RecordBatch:
+    """One row for each bucket, with its part of every column."""
+    parts = {n: pa.array([c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for n, c in zip(names, columns, strict=True)}
+    return pa.record_batch({"bucket": pa.array(numbers, pa.int32()), **more, **parts})
+
+
+def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()] or [np.empty(0, kind)])
+
+
+_PAIRS = "bucket int, names binary, before binary, word binary, counts binary"
+
+
+def _merge(buckets: int):
+    """Each pair of a bucket once, as places in a list of the bucket's words."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        before, word = _joined(table, "before", np.uint64), _joined(table, "word", np.uint64)
+        _, first, inverse = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+        counts = np.bincount(inverse, _joined(table, "counts", np.uint32), len(first)).astype(np.int64)
+        names, at = np.unique(np.concatenate([before[first], word[first]]), return_inverse=True)
+        # Words in the order of their own buckets, as sums are sent and answers come back.
+        order, _ = _bucket_cuts(names, buckets)
+        place = np.empty(len(names), np.uint32)
+        place[order] = np.arange(len(names))
+        before, word = place[at[: len(first)]], place[at[len(first) :]]
+        # Equal neighbours compress well.
+        order, columns = np.argsort(before, kind="stable"), {"names": names[order]}
+        columns |= {"before": before[order], "word": word[order], "counts": counts[order]}
+        return pa.table({"bucket": table["bucket"][:1], **{n: pa.array([c.tobytes()], pa.binary()) for n, c in columns.items()}})
+
+    return merge
+
+
+class Pairs:
+    """Pairs of one bucket, each once, and the words in them."""
+
+    def __init__(self, table: pa.Table, buckets: int):
+        self.names, self.counts = _joined(table, "names", np.uint64), _joined(table, "counts", np.int64)
+        self.before, self.word = _joined(table, "before", np.uint32), _joined(table, "word", np.uint32)
+        self.cuts = _bucket_cuts(self.names, buckets)[1]
+
+    def answers(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By pair: weight of passing up, the word's parent probability, and the tables last sent."""
+        rows = sorted(table.select(["sender", "opening", "parent", "kept"]).to_pylist(), key=lambda r: r["sender"])
+        opening, parent = (np.concatenate([np.frombuffer(r[c], np.float64) for r in rows]) for c in ("opening", "parent"))
+        return opening[self.before], parent[self.word], np.frombuffer(b"".join(r["kept"] for r in rows), np.float32)
+
+
+_SENT = "bucket int, sender int, kept binary, facts array<double>, names binary, counts binary, own binary, ordered binary"
+_ANSWER = "bucket int, sender int, kept binary, opening binary, parent binary"
+
+
+def _send(number: int, pairs: Pairs, tables: np.ndarray, buckets: int) -> pa.Table:
+    """Sums over a bucket's pairs for the buckets of their words."""
+    size = len(pairs.names)
+    columns = [
+        pairs.names,
+        np.bincount(pairs.word, pairs.counts, size).astype(np.uint32),
+        np.bincount(pairs.before, tables, size),
+        np.bincount(pairs.word, tables, size),
+    ]
+    facts = [float(x) for x in (pairs.counts.sum(), tables.sum(), (pairs.counts == 1).sum(), (pairs.counts == 2).sum())]
+    kept = tables.astype(np.float32).tobytes()
+    mine = [k == number for k in range(buckets)]
+    return pa.Table.from_batches([_packed(
+        range(buckets), pairs.cuts, columns, ["names", "counts", "own", "ordered"],
+        sender=pa.array([number] * buckets, pa.int32()),
+        kept=pa.array([kept if m else b"" for m in mine], pa.binary()),
+        facts=pa.array([facts if m else None for m in mine], pa.list_(pa.float64())),
+    )]).select(["bucket", "sender", "kept", "facts", "names", "counts", "own", "ordered"])
+
+
+def _first_seating(buckets: int):
+    def seat(table: pa.Table) -> pa.Table:
+        pairs = Pairs(table, buckets)
+        return _send(table["bucket"][0].as_py(), pairs, np.ones(len(pairs.counts)), buckets)
+
+    return seat
+
 
+def _seating(buckets: int, totals: Totals, turn: int, samples: int):
+    def seat(table: pa.Table, answers: pa.Table) -> pa.Table:
+        number, pairs = table["bucket"][0].as_py(), Pairs(table, buckets)
+        opening, parent, _ = pairs.answers(answers)
+        rng, stirling = np.random.default_rng([turn, number]), _stirling(totals.discount)
+        drawn = [sample_tables(pairs.counts, opening * parent, totals.discount, stirling, rng) for _ in range(samples)]
+        # Rounded as they are kept, so that all sums are of the same numbers.
+        return _send(number, pairs, np.mean(drawn, axis=0).astype(np.float32).astype(np.float64), buckets)
 
-def _load(row_keys: bytes, row_counts: bytes, totals: Totals, number: int) -> Bucket:
-    return Bucket(np.frombuffer(row_keys, np.uint64), np.frombuffer(row_counts, np.int64), totals, number)
+    return seat
 
 
-def _each_bucket(counts: DataFrame, work, schema: str) -> list:
-    """Run ``work(number, keys, counts)`` on every bucket; it returns one short row."""
+class Words:
+    """Words of one bucket, with sums over their pairs in all buckets."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([work(row["bucket"], row["keys"], row["counts"])])
+    def __init__(self, table: pa.Table):
+        self.names, self.inverse = np.unique(_joined(table, "names", np.uint64), return_inverse=True)
+        self.counts, self.own, self.ordered = (
+            np.bincount(self.inverse, _joined(table, c, kind), len(self.names))
+            for c, kind in (("counts", np.uint32), ("own", np.float64), ("ordered", np.float64))
+        )
 
-    return counts.mapInArrow(run, schema).collect()
+    def root_tables(self, number: int, totals: Totals) -> np.ndarray:
+        """Tables of the parent restaurant, averaged over samples."""
+        rng, stirling = np.random.default_rng(number), _stirling(totals.root_discount)
+        opening, customers = np.full(len(self.names), totals.base_opening()), np.rint(self.ordered).astype(np.int64)
+        return np.mean([sample_tables(customers, opening, totals.root_discount, stirling, rng) for _ in range(SAMPLES)], axis=0)
 
+    def parent(self, number: int, totals: Totals) -> np.ndarray:
+        """Predictive probability of each word in the parent restaurant."""
+        served = self.ordered - totals.root_discount * self.root_tables(number, totals)
+        return (served + totals.base_opening()) / (totals.tables + STRENGTH)
 
-def _first_totals(counts: DataFrame) -> Totals:
-    def work(_, keys, counts_):
-        keys, count = np.frombuffer(keys, np.uint64), np.frombuffer(counts_, np.int64)
-        context = (keys & _CONTEXT).astype(np.int64)
-        words, first = np.unique(keys & ~_CONTEXT, return_index=True)
-        contexts = np.diff(first, append=len(keys))
-        return {
-            "customers": np.bincount(context, count, CONTEXTS).astype(float).tolist(),
-            "tables": np.bincount(context, minlength=CONTEXTS).astype(float).tolist(),
-            "facts": [float(x) for x in (len(words), (count == 1).sum(), (count == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum())],
-        }
 
-    rows = _each_bucket(counts, work, "customers array<double>, tables array<double>, facts array<double>")
-    customers, tables = (sum((np.array(r[c]) for r in rows), np.zeros(CONTEXTS)) for c in ("customers", "tables"))
-    words, once, twice, root_once, root_twice = sum((np.array(r["facts"]) for r in rows), np.zeros(5))
-    # Discounts by Ney's estimate from what was seen once and twice.
-    discounts = [min(max(a / (a + 2 * b), 0.05), 0.95) if a else 0.5 for a, b in ((once, twice), (root_once, root_twice))]
-    return Totals(int(customers.sum()), int(words), customers, tables, float(words), *discounts)
+def _answering(totals: Totals):
+    def answer(table: pa.Table) -> pa.Table:
+        number, words = table["bucket"][0].as_py(), Words(table)
+        opening, parent = STRENGTH + totals.discount * words.own, words.parent(number, totals)
+        cuts = np.cumsum([0, *(len(x) // 8 for x in table["names"].to_pylist())])
+        columns = [opening[words.inverse], parent[words.inverse]]
+        sender = pa.array([number] * len(table), pa.int32())
+        got = _packed(table["sender"].to_pylist(), cuts, columns, ["opening", "parent"], sender=sender, kept=table["kept"].combine_chunks())
+        return pa.Table.from_batches([got])
+
+    return answer
+
+
+def _root_facts(totals: Totals | None):
+    """Of a bucket's words: their number, those with one and with two tables, and the parent's tables."""
+
+    def facts(table: pa.Table) -> pa.Table:
+        words = Words(table)
+        tables = words.root_tables(table["bucket"][0].as_py(), totals).sum() if totals else len(words.names)
+        found = len(words.names), (words.ordered == 1).sum(), (words.ordered == 2).sum(), tables
+        return pa.table({"facts": pa.array([[float(x) for x in found]], pa.list_(pa.float64()))})
+
+    return facts
+
+
+def _sum_facts(rows: DataFrame) -> list[float]:
+    return [x or 0.0 for x in rows.agg(*[F.sum(F.col("facts")[i]) for i in range(4)]).first()]
+
+
+def _discount(once: float, twice: float) -> float:
+    """Ney's estimate from what was seen once and twice."""
+    return min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.5
+
+
+def _totals(sent: DataFrame, before: Totals | None) -> Totals:
+    tokens, tables, once, twice = _sum_facts(sent)
+    words, root_once, root_twice, root_tables = _sum_facts(sent.groupBy("bucket").applyInArrow(_root_facts(before), "facts array<double>"))
+    discounts = (before.discount, before.root_discount) if before else (_discount(once, twice), _discount(root_once, root_twice))
+    return Totals(tokens, words, tables, root_tables, *discounts)
+
+
+_VALUES = "bucket int, keys binary, seen binary, scores binary"
+
+
+def _values(number: int, keys: np.ndarray, seen: np.ndarray, scores: np.ndarray, often: np.ndarray) -> pa.Table:
+    """Values to look up by key; those of frequent keys go to bucket -1."""
+    order = np.argsort(~often, kind="stable")
+    columns = [keys[order], seen[order].astype(np.int64), scores[order]]
+    return pa.Table.from_batches([_packed([-1, number], np.array([0, often.sum(), len(keys)]), columns, ["keys", "seen", "scores"])])
+
+
+def _pair_values(buckets: int, totals: Totals):
+    def values(table: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = Pairs(table, buckets)
+        opening, parent, tables = pairs.answers(answers)
+        added = np.log10(1 + (pairs.counts - totals.discount * tables) / (opening * parent))
+        often = pairs.counts >= FREQUENT * totals.tokens
+        keys = _pair_keys(pairs.names[pairs.before], pairs.names[pairs.word])
+        return _values(table["bucket"][0].as_py(), keys, np.zeros(len(added)), added, often)
+
+    return values
+
+
+def _word_values(totals: Totals):
+    def values(table: pa.Table) -> pa.Table:
+        number, words = table["bucket"][0].as_py(), Words(table)
+        passed_up = (STRENGTH + totals.discount * words.own) / (words.counts + STRENGTH)
+        # Each word of a text is drawn once and is once the word before; so is the end.
+        scores = np.log10(passed_up * words.parent(number, totals)) - _unseen(totals)
+        return _values(number, words.names, words.counts, scores, words.counts >= FREQUENT * totals.tokens)
+
+    return values
+
+
+def _unseen(totals: Totals) -> float:
+    """Log probability of a word that was never seen."""
+    return float(np.log10(totals.base_opening() / (totals.tables + STRENGTH)))
 
 
 class Model(NamedTuple):
-    """Counts of all words in buckets, sums over them, and frequent words with their probabilities."""
+    """Values by word and by pair in buckets, sums over all, and the values of frequent keys."""
 
-    counts: DataFrame
+    values: DataFrame
     buckets: int
     totals: Totals
-    words: np.ndarray
-    word_counts: np.ndarray
-    chances: np.ndarray  # log10 by word and context
+    keys: np.ndarray
+    seen: np.ndarray
+    scores: np.ndarray
 
 
 def train_language_model(documents: DataFrame) -> Model:
-    """Count the words of all texts and sample the seating."""
+    """Count the pairs of words of all texts and sample the seating."""
     ensure_checkpoint_dir(documents.sparkSession)
     buckets = max(32, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    counts = (
-        documents.select("text").mapInArrow(_count(buckets), "bucket int, keys binary, counts binary")
-        .groupBy("bucket").applyInArrow(_merge, "bucket int, keys binary, counts binary").checkpoint()
+    pairs = (
+        documents.select("text").mapInArrow(_count(buckets), "bucket int, before binary, word binary, counts binary")
+        .groupBy("bucket").applyInArrow(_merge(buckets), _PAIRS).checkpoint()
     )
-    totals = _first_totals(counts)
-    for _ in range(ROUNDS):
-
-        def seat(number, keys, counts_, totals=totals):
-            bucket = _load(keys, counts_, totals, number)
-            for _ in range(SWEEPS):
-                bucket.sweep()
-            by_context = np.bincount(bucket.context, bucket.tables, CONTEXTS)
-            return {"tables": by_context.astype(float).tolist(), "root": float(bucket.root_tables.sum())}
-
-        rows = _each_bucket(counts, seat, "tables array<double>, root double")
-        if rows:
-            totals = totals._replace(tables=sum(np.array(r["tables"]) for r in rows), root_tables=sum(r["root"] for r in rows))
-
-    def frequent(number, keys, counts_):
-        bucket = _load(keys, counts_, totals, number)
-        own, parent = bucket.average()
-        chosen = bucket.word_counts >= FREQUENT * totals.tokens
-        chance = parent[chosen][:, None] * bucket.passed_up()
-        mine = chosen[bucket.word]
-        chance[(np.cumsum(chosen) - 1)[bucket.word[mine]], bucket.context[mine]] += own[mine]
-        return {
-            "words": bucket.words[chosen].tobytes(),
-            "counts": bucket.word_counts[chosen].tobytes(),
-            "chances": np.log10(chance).astype(np.float32).tobytes(),
-        }
-
-    rows = _each_bucket(counts, frequent, "words binary, counts binary, chances binary")
-    words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows] or [np.empty(0, np.uint64)])
-    order = np.argsort(words)
-    word_counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows] or [np.empty(0, np.int64)])
-    chances = np.concatenate([np.frombuffer(r["chances"], np.float32) for r in rows] or [np.empty(0, np.float32)])
-    return Model(counts, buckets, totals, words[order], word_counts[order], chances.reshape(-1, CONTEXTS)[order])
+    sent = pairs.groupBy("bucket").applyInArrow(_first_seating(buckets), _SENT).checkpoint()
+    totals = _totals(sent, None)
+
+    def answered(work, schema: str) -> DataFrame:
+        answers = sent.groupBy("bucket").applyInArrow(_answering(totals), _ANSWER)
+        return pairs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(work, schema)
+
+    for turn in range(ROUNDS + 1):
+        sent = answered(_seating(buckets, totals, turn, SAMPLES if turn == ROUNDS else 1), _SENT).checkpoint()
+        totals = _totals(sent, totals)
+    by_word = sent.groupBy("bucket").applyInArrow(_word_values(totals), _VALUES)
+    values = answered(_pair_values(buckets, totals), _VALUES).union(by_word).checkpoint()
+    often = values.where("bucket = -1").toArrow()
+    keys = _joined(often, "keys", np.uint64)
+    order = np.argsort(keys)
+    seen, scores = _joined(often, "seen", np.int64), _joined(often, "scores", np.float64)
+    return Model(values.where("bucket >= 0"), buckets, totals, keys[order], seen[order], scores[order])
 
 
 _SUMS = "key long, rows long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _add_one(counts, totals: Totals):
-    return np.log10((counts + 1) / (totals.tokens + totals.words + 1))
+def _look_up(asked: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the asked keys there are, and their places in the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(asked), bool), np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    found = keys[at] == asked
+    return found, at[found]
 
 
 def _read(model: Model):
-    """Score frequent words in place; pack the other tokens by bucket."""
-    buckets, totals, words, word_counts, chances = model[1:]
+    """Look up frequent keys in place; pack the others by bucket."""
+    buckets, totals, often, seen, scores = model[1:]
+    nothing = -np.log10(totals.tokens + totals.words + 1), _unseen(totals)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            keys, bounds = tokens_of(batch["text"])
+            word, before, bounds = tokens_of(batch["text"])
             ids, size = batch["key"].to_numpy(), np.diff(bounds)
-            row = np.repeat(np.arange(len(ids)), size)
-            at = np.minimum(np.searchsorted(words, keys & ~_CONTEXT), max(len(words) - 1, 0))
-            known = words[at] == keys & ~_CONTEXT if len(words) else np.zeros(len(keys), bool)
-            hit = at[known]
-            sums = [
-                np.bincount(row[known], x, len(ids))
-                for x in (np.ones(len(hit)), _add_one(word_counts[hit], totals), chances[hit, (keys[known] & _CONTEXT).astype(int)])
-            ] if len(hit) else [np.zeros(len(ids))] * 3
-            packed = np.column_stack([size, *sums]).astype(np.float64)
-            rows = [(int(ids[0] % buckets), ids.tobytes(), b"", b"", packed.tobytes())]
-            keys, row = keys[~known], row[~known]
-            order, cuts = _bucket_cuts(keys, buckets)
-            for k in range(buckets):
-                if len(mine := order[cuts[k] : cuts[k + 1]]):
-                    first = np.flatnonzero(np.diff(row[mine], prepend=-1))
-                    length = np.diff(first, append=len(mine)).astype(np.uint32)
-                    rows.append((k, ids[row[mine[first]]].tobytes(), length.tobytes(), keys[mine].tobytes(), b""))
+            sums = np.column_stack([size, np.zeros(len(ids)), size * nothing[0], size * nothing[1]]).astype(np.float64)
+            rows, keys = np.repeat(np.arange(len(ids)), size), []
+            left = []
+            for asked in (word, _pair_keys(before, word)):
+                found, hit = _look_up(asked, often)
+                for j, x in enumerate((seen[hit] > 0, np.log10(seen[hit] + 1), scores[hit]), 1):
+                    sums[:, j] += np.bincount(rows[found], x, len(ids))
+                keys.append(asked[~found])
+                left.append(rows[~found])
+            packed = [(int(ids[0] % buckets), ids.tobytes(), b"", b"", sums.tobytes())]
+            for asked, row in zip(keys, left, strict=True):
+                order, cuts = _bucket_cuts(asked, buckets)
+                for k in range(buckets):
+                    if len(mine := order[cuts[k] : cuts[k + 1]]):
+                        first = np.flatnonzero(np.diff(row[mine], prepend=-1))
+                        length = np.diff(first, append=len(mine)).astype(np.uint32)
+                        packed.append((k, ids[row[mine[first]]].tobytes(), length.tobytes(), asked[mine].tobytes(), b""))
             kinds = [pa.int32()] + [pa.binary()] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "ids", "lengths", "keys", "sums"])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*packed, strict=True), kinds, strict=True)], names=["bucket", "ids", "lengths", "keys", "sums"])
 
     return read
 
 
-def _finish(totals: Totals):
-    """Score the tokens that came to a bucket, summed up for each document."""
-
-    def finish(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        done, todo = [], []
-        for r in asked.to_pylist():
-            ids = np.frombuffer(r["ids"], np.int64)
-            if r["sums"]:
-                done.append((ids, np.column_stack([np.ones(len(ids)), np.frombuffer(r["sums"]).reshape(-1, 4)])))
-            else:
-                todo.append((ids, np.frombuffer(r["lengths"], np.uint32), np.frombuffer(r["keys"], np.uint64)))
-        if todo:
-            row = counted.to_pylist()[0] if len(counted) else {"keys": b"", "counts": b"", "bucket": 0}
-            bucket = _load(row["keys"], row["counts"], totals, row["bucket"])
-            own, parent = bucket.average()
-            up, unseen = bucket.passed_up(), bucket.parent(0, 0)
-            for ids, lengths, keys in todo:
-                word = np.searchsorted(bucket.words, keys & ~_CONTEXT)
-                known = np.append(bucket.words, np.uint64(0))[word] == keys & ~_CONTEXT
-                known &= word < len(bucket.words)
-                pair = np.searchsorted(bucket.keys, keys)
-                met = np.append(bucket.keys, np.uint64(0))[pair] == keys
-                met &= pair < len(bucket.keys)
-                chance = up[(keys & _CONTEXT).astype(int)] * np.where(known, np.append(parent, unseen)[np.where(known, word, -1)], unseen)
-                chance += np.where(met, np.append(own, 0.0)[np.where(met, pair, -1)], 0.0)
-                count = np.where(known, np.append(bucket.word_counts, 0)[np.where(known, word, -1)], 0)
-                first = np.cumsum(lengths, dtype=np.int64) - lengths
-                sums = np.add.reduceat(np.column_stack([known, _add_one(count, totals), np.log10(chance)]), first, axis=0)
-                done.append((ids, np.column_stack([np.zeros((len(ids), 2)), sums])))
-        ids = np.concatenate([i for i, _ in done] or [np.empty(0, np.int64)])
-        sums = np.concatenate([s for _, s in done] or [np.empty((0, 5))])
-        key, inverse = np.unique(ids, return_inverse=True)
-        sums = [np.bincount(inverse, sums[:, j], len(key)).astype(float) for j in range(5)]
-        return pa.table([pa.array(key), *[pa.array(x.astype(np.int64)) for x in sums[:3]], *map(pa.array, sums[3:])],
-                        names=["key", "rows", "n_tokens", "n_known", "base_score", "score"])
-
-    return finish
+def _finish(asked: pa.Table, values: pa.Table) -> pa.Table:
+    """Add up the values of the keys that came to a bucket, for each document."""
+    keys = _joined(values, "keys", np.uint64)
+    order = np.argsort(keys)
+    keys, seen, scores = keys[order], _joined(values, "seen", np.int64)[order], _joined(values, "scores", np.float64)[order]
+    done = [(np.empty(0, np.int64), np.empty((0, 5)))]
+    for r in asked.to_pylist():
+        ids = np.frombuffer(r["ids"], np.int64)
+        if r["sums"]:
+            done.append((ids, np.column_stack([np.ones(len(ids)), np.frombuffer(r["sums"]).reshape(-1, 4)])))
+            continue
+        found, hit = _look_up(np.frombuffer(r["keys"], np.uint64), keys)
+        row = np.repeat(np.arange(len(ids)), np.frombuffer(r["lengths"], np.uint32))[found]
+        got = [np.bincount(row, x, len(ids)) for x in (seen[hit] > 0, np.log10(seen[hit] + 1), scores[hit])]
+        done.append((ids, np.column_stack([np.zeros((len(ids), 2)), *got])))
+    sums = np.concatenate([s for _, s in done])
+    key, inverse = np.unique(np.concatenate([i for i, _ in done]), return_inverse=True)
+    sums = [np.bincount(inverse, sums[:, j], len(key)).astype(float) for j in range(5)]
+    return pa.table([pa.array(key), *[pa.array(np.rint(x).astype(np.int64)) for x in sums[:3]], *map(pa.array, sums[3:])],
+                    names=["key", "rows", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_language_model(documents: DataFrame, model: Model) -> DataFrame:
@@ -379,7 +450,7 @@ def score_language_model(documents: DataFrame, model: Model) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long"), document_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
     asked = rows.select("key", "text").mapInArrow(_read(model), "bucket int, ids binary, lengths binary, keys binary, sums binary")
-    sums = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(_finish(model.totals), _SUMS)
+    sums = asked.groupBy("bucket").cogroup(model.values.groupBy("bucket")).applyInArrow(_finish, _SUMS)
     names = ["n_tokens", "n_known", "base_score", "score"]
     total = sums.groupBy(F.col("key").alias("of_key")).agg(*[F.sum(c).alias(c) for c in ["rows", *names]]).where("rows > 0")
     # Rows that repeat a document were summed up together.

@@ -196,6 +196,16 @@ def test_language_model_counts_exactly_and_beats_single_words(documents, rows, n
     assert empty.n_known == 0 and empty.score <= 0
 
 
+def test_language_model_learns_what_follows_each_word(spark):
+    # Made-up words in a fixed circle: each is always followed by the same one.
+    circle = [f"w{i}" for i in range(600)]
+    texts = [(i, " ".join((circle * 2)[i * 7 % 600 :][:300])) for i in range(300)]
+    mixed = (-1, " ".join(random.Random(4).sample(circle, 300)))
+    model = language_model.train_language_model(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r.doc_id: r.score / r.n_tokens for r in language_model.score_language_model(spark.createDataFrame([*texts, mixed], "doc_id long, text string"), model).collect()}
+    assert min(got[i] for i, _ in texts) > math.log10(0.5) and got[-1] < math.log10(1 / 600)
+
+
 def test_table_numbers_follow_their_distribution():
     # c = 3, discount d: S(3,1) = (1-d)(2-d), S(3,2) = 3(1-d), S(3,3) = 1.
     d, a = 0.5, 0.7
