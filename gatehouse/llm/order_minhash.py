@@ -3,7 +3,8 @@
 Every run of ``K`` words is numbered by how often it came before in the text, so
 repeated passages count each time.  Hashes of (run, number) fall into ``BINS`` bins;
 each bin selects its ``TUPLE`` smallest, puts them back in the order of the text and
-hashes the sequence.  Two texts agree in a bin only if they hold the same runs in
+hashes the sequence.  In short texts many bins hold fewer; they are filled up with the
+smallest of the next filled bins, as a single run says nothing about order.  Two texts agree in a bin only if they hold the same runs in
 the same order: moving a passage changes the fingerprint, where a plain MinHash
 would not notice.
 
@@ -66,11 +67,13 @@ def _select(hashes: Column) -> Column:
     def bin_of(x: Column) -> Column:
         return F.shiftright(x, _BIN_SHIFT)
 
-    def sequences(least: Column) -> Column:
+    def sequences(least: Column, ring: Column) -> Column:
         def one(x: Column, i: Column) -> Column:
-            mine = F.filter(F.slice(least, i + 1, TUPLE), lambda y: bin_of(y) == bin_of(x))
+            # What follows a bin's own runs are the smallest of the next filled bins.
+            mine = F.slice(ring, i + 1, TUPLE)
             in_text = F.sort_array(F.transform(mine, lambda y: F.struct(F.array_position(hashes, y).alias("at"), y.alias("hash"))))
-            signature = F.xxhash64(F.transform(in_text, lambda y: y["hash"]))
+            # With the bin, as two bins of a very short text can select the same runs.
+            signature = F.xxhash64(bin_of(x), F.transform(in_text, lambda y: y["hash"]))
             first = (i == 0) | (bin_of(F.get(least, i - 1)) != bin_of(x))
             return F.when(first, signature.bitwiseAND(F.lit(0xFFFFFFFF)))
 
@@ -79,7 +82,10 @@ def _select(hashes: Column) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: (i < TUPLE) | (bin_of(F.get(ordered, i - TUPLE)) != bin_of(x)))
 
-    return _let(_let(F.sort_array(hashes), smallest), sequences)
+    def around(least: Column) -> Column:
+        return _let(F.concat(least, F.slice(least, 1, TUPLE - 1)), lambda ring: sequences(least, ring))
+
+    return _let(_let(F.sort_array(hashes), smallest), around)
 
 
 def order_fingerprint(text: Column) -> Column:

@@ -158,6 +158,18 @@ def test_order_fingerprints_follow_edits(spark):
     assert alike[0] == alike[3] == alike[5] == 1.0 and alike[4] == 0.0 and alike[1] > 0.05 > alike[2]
 
 
+def test_order_fingerprints_notice_swapped_halves_of_short_texts(spark):
+    pairs = []
+    for n in (52, 81):
+        for seed in range(30):
+            words = prose(seed, n).split()
+            pairs.append((n, " ".join(words), " ".join(words[n // 2 :] + words[: n // 2])))
+    pairs += [(0, t, t) for t in ("one", "one two three four", "one two three four five")]
+    found = order_minhash.with_fingerprints(spark.createDataFrame(pairs, "n int, one string, two string"), {"one": "f", "two": "g"})
+    alike = dict(found.groupBy("n").agg(F.avg(order_minhash.likeness(F.col("f"), F.col("g")))).collect())
+    assert alike[0] == 1.0 and 0.3 < alike[52] < 0.6 and 0.3 < alike[81] < 0.6, alike
+
+
 def labelled(spark, marked, plain, column):
     texts = [(i, marked(i), 1) for i in range(150)] + [(i, plain(i), 0) for i in range(150, 600)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in texts] + [(900, None), (901, "")], "doc_id long, text string")
