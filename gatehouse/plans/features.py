@@ -4,6 +4,7 @@ incremental maintenance, completeness and drift checks."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions import utc_date
 from gatehouse.operators import features as feat
 from gatehouse.operators.incremental import merge_clicks
+from gatehouse.operators.trailing import trailing_features
 from gatehouse.sources.catalog import ensure_database, publish_view, replace_table
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
@@ -153,6 +155,17 @@ def feature_backfill_daily(
     return stored.filter(F.col("as_of_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).select("as_of_date", "user_id", *feat.FEATURE_COLUMNS)
 
 
+def trailing_user_features(
+    spark: SparkSession, root: str, start="2024-01-02", end="2024-03-25", windows: Sequence[int] = (7, 28)
+) -> DataFrame:
+    """Features of every user over the days before each date in [start, end].
+
+    Lifetime totals hide whether a user is active now; these don't.
+    """
+    dates = feat.date_range(start, end)
+    return trailing_features(_clicks(spark, root), dates[0], dates[-1], windows)
+
+
 def merge_received_days(table: VersionedTable, clicks: DataFrame, one_at_a_time: bool = False) -> int:
     """Merge clicks into the stored features by UTC date of ``received_at``.
 
@@ -261,6 +274,27 @@ FROM d JOIN clickstream_raw AS c ON c.event_timestamp < timezone('UTC', CAST(d.a
 GROUP BY d.as_of_date, c.user_id
 """
 
+
+def _window_sql(days: int) -> str:
+    inside = f"event_timestamp >= timezone('UTC', CAST(d.as_of_date - {days} AS TIMESTAMP))"
+    types = {"page_views": "page_view", "clicks": "click", "signups": "signup", "purchases": "purchase"}
+    counts = [f"count(*) FILTER (WHERE {inside} AND event_type = '{t}') AS {name}_{days}d" for name, t in types.items()]
+    pages = f"count(DISTINCT page_url) FILTER (WHERE {inside}) AS unique_pages_{days}d"
+    return ",\n       ".join([f"count(*) FILTER (WHERE {inside}) AS total_events_{days}d", *counts, pages])
+
+
+TRAILING_USER_FEATURES_SQL = f"""
+WITH d AS (SELECT CAST(range AS DATE) AS as_of_date
+           FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-03-26', INTERVAL 1 DAY))
+SELECT d.as_of_date, c.user_id,
+       {_window_sql(7)},
+       {_window_sql(28)}
+FROM d JOIN clickstream_raw AS c
+  ON c.event_timestamp < timezone('UTC', CAST(d.as_of_date AS TIMESTAMP))
+ AND c.event_timestamp >= timezone('UTC', CAST(d.as_of_date - 28 AS TIMESTAMP))
+GROUP BY d.as_of_date, c.user_id
+"""
+
 _DRIFT_FEATURES = ("total_events", "page_views", "clicks", "signups", "purchases", "unique_pages")
 
 FEATURE_DRIFT_REPORT_SQL = f"""
