@@ -27,7 +27,7 @@ CLICK_COLUMNS = (
 EVENT_FIELDS = ("user_id", "event_type", "page_url", "event_timestamp")
 
 
-def _first_delivery() -> Column:
+def first_delivery() -> Column:
     """Struct whose ``min`` is the first delivery, carrying every click column."""
     return F.struct(
         F.col("received_at").alias("k_received"),
@@ -43,7 +43,7 @@ def first_deliveries(clicks: DataFrame, with_counts: bool = False) -> DataFrame:
     With ``with_counts`` a ``deliveries`` column counts every row of the event,
     exact copies included.
     """
-    aggs = [F.min(_first_delivery()).alias("first")]
+    aggs = [F.min(first_delivery()).alias("first")]
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
     grouped = clicks.groupBy(F.col("event_id").alias("_event_key")).agg(*aggs)

@@ -1,11 +1,10 @@
-"""Maintaining the per-user feature table by merging new clicks.
-
-Counts, minima and maxima merge by addition and comparison, but a distinct
-page count does not, so the stored state keeps the distinct (user, page)
-pairs next to the features.  A merge finds the pairs it has not seen yet
-(an anti-join on both keys), adds their number to ``unique_pages`` and
-appends them to the pair set.  After any sequence of merges the feature
-table equals ``user_features`` over all merged rows.
+"""Per-user features that can be merged.
+
+Counts, first and last times of two sets of clicks merge by addition and comparison,
+a number of distinct pages doesn't.  So the state that is kept has one row per user
+and page (NULL pages are one): merging adds up equal rows, and a user's features are
+sums over the user's pages.  After any sequence of merges they equal ``user_features``
+over all merged clicks.
 """
 
 from __future__ import annotations
@@ -15,49 +14,39 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.features import FEATURE_COLUMNS, TYPE_COUNTS
 
-_ADDITIVE = ("total_events", "page_views", "clicks", "signups", "purchases", "unique_pages")
+_COUNTS = ("total_events", *[name for name, _ in TYPE_COUNTS])
+_KEY = ("user_id", "page_url")
+
 
+def page_counts(clicks: DataFrame) -> DataFrame:
+    """Counts, first and last time of every user and page.
 
-def _delta_features(clicks: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    counts = clicks.groupBy("user_id").agg(
+    The grouping is keyed by page as well, so a user with a large share of all clicks
+    is spread over many tasks.
+    """
+    return clicks.groupBy(*_KEY).agg(
         F.count(F.lit(1)).alias("total_events"),
         *[F.count_if(F.col("event_type") == F.lit(v)).alias(n) for n, v in TYPE_COUNTS],
         F.min("event_timestamp").alias("first_seen"),
         F.max("event_timestamp").alias("last_seen"),
     )
-    fresh = new_pairs.groupBy(F.col("user_id").alias("_p_user")).agg(F.count(F.lit(1)).alias("unique_pages"))
-    joined = counts.join(fresh, F.col("user_id").eqNullSafe(F.col("_p_user")), "left")
-    return joined.select(
-        "user_id",
-        *[F.col(c) for c in ("total_events", "page_views", "clicks", "signups", "purchases")],
-        F.coalesce(F.col("unique_pages"), F.lit(0)).cast("bigint").alias("unique_pages"),
-        "first_seen",
-        "last_seen",
-    )
 
 
-def merge_clicks(
-    features: DataFrame | None, pages: DataFrame | None, clicks: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge ``clicks`` into the stored features; return ``(features, new_pages)``.
+def merge_page_counts(*parts: DataFrame) -> DataFrame:
+    """Add up the rows of several results of :func:`page_counts`."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    return rows.groupBy(*_KEY).agg(*[F.sum(c).alias(c) for c in _COUNTS], *times)
 
-    ``pages`` holds one row per distinct (user_id, page_url) seen so far;
-    ``new_pages`` are the pairs ``clicks`` add to it.  The pair set only
-    grows, so callers append ``new_pages`` rather than rewriting the set.
-    """
-    pairs = clicks.filter(F.col("page_url").isNotNull()).select("user_id", "page_url").distinct()
-    if pages is not None:
-        seen = pages.select(F.col("user_id").alias("_s_user"), F.col("page_url").alias("_s_page"))
-        match = F.col("user_id").eqNullSafe(F.col("_s_user")) & (F.col("page_url") == F.col("_s_page"))
-        pairs = pairs.join(seen, match, "left_anti")
-    delta = _delta_features(clicks, pairs)
-    new_pages = pairs
-    if features is None:
-        return delta.select("user_id", *FEATURE_COLUMNS), new_pages
-    both = features.select("user_id", *FEATURE_COLUMNS).unionByName(delta)
-    merged = both.groupBy("user_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in _ADDITIVE],
+
+def features_from_pages(pages: DataFrame) -> DataFrame:
+    """The eight features per user from one row per user and page."""
+    features = pages.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in _COUNTS],
+        F.count("page_url").alias("unique_pages"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return merged.select("user_id", *FEATURE_COLUMNS), new_pages
+    return features.select("user_id", *FEATURE_COLUMNS)

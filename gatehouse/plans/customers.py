@@ -9,6 +9,8 @@ cluster's shared folder (``spark.checkpoint.dir``) is used.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from pyspark.sql import functions as F
 from gatehouse.functions import lit_instant, seconds_between
 from gatehouse.operators import identity, profile, quality, records
 from gatehouse.operators.quality import DataQualityError
+from gatehouse.sources.catalog import ensure_database, replace_table, switch_view
 from gatehouse.sources.ingest import combine_customer_sources, conform_signups
 from gatehouse.sources.schemas import CUSTOMERS_RAW
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
+from gatehouse.streaming.jobs import drain_into, file_stream
 
 log = logging.getLogger(__name__)
 
@@ -215,22 +219,23 @@ def customer_quality_run(
 
 
 def publish_if_valid(
-    table: VersionedTable,
     candidate: DataFrame,
+    name: str,
+    namespace: str,
     column: str = "email",
     min_rows: int = quality.DEFAULT_MIN_ROWS,
     max_null_rate: float = quality.DEFAULT_MAX_NULL_RATE,
-) -> int:
-    """Stage ``candidate``, validate the staged copy, publish it atomically.
+) -> DataFrame:
+    """Save ``candidate`` as a table, validate the saved copy and show it as ``namespace.name``.
 
-    The gate reads the staged files, so what was checked is exactly what is
-    published.  On failure ``DataQualityError`` is raised and the previous
-    version stays current; a crash before the log append has the same effect.
+    ``name`` is a view, and pointing it at the new table is a single catalog statement.  On
+    failure ``DataQualityError`` is raised, and readers of the view keep the version before;
+    so they do if the run crashes.  The namespace must exist.
     """
-    location = table.stage({"data": candidate})
-    staged = table.read_staged(location)
-    quality.enforce_gate(quality.gate_report(staged, column, min_rows, max_null_rate), min_rows, max_null_rate)
-    return table.publish(location, note="validated")
+    staged = f"{name}_{uuid.uuid4().hex[:12]}"
+    report = quality.gate_report(replace_table(candidate, staged, namespace), column, min_rows, max_null_rate)
+    quality.enforce_gate(report, min_rows, max_null_rate)
+    return switch_view(candidate.sparkSession, name, staged, namespace)
 
 
 def gated_publish_customers(
@@ -238,16 +243,15 @@ def gated_publish_customers(
     root: str,
     min_rows: int = quality.DEFAULT_MIN_ROWS,
     max_null_rate: float = quality.DEFAULT_MAX_NULL_RATE,
-    warehouse: str | None = None,
+    namespace: str = "gatehouse_published",
 ) -> DataFrame:
-    """Publish ``customers_raw`` as a new version of the customer table if valid.
+    """Publish ``customers_raw`` as the new version of ``customers`` in ``namespace`` if valid.
 
     Returns the published rows.  If a check fails, ``DataQualityError`` ends the
     job and the previous version stays readable.
     """
-    table = _warehouse(spark, warehouse, "gated_publish_customers").table("customers")
-    publish_if_valid(table, _customers(spark, root), "email", min_rows, max_null_rate)
-    return table.read()
+    ensure_database(spark, namespace, location=new_workspace(spark, "published"))
+    return publish_if_valid(_customers(spark, root), "customers", namespace, "email", min_rows, max_null_rate)
 
 
 # ---------------------------------------------------------------- landing and upserts
@@ -281,34 +285,29 @@ def customer_cleaning_run(spark: SparkSession, root: str, warehouse: str | None
 
 def ingest_customer_sources(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append landed customer records and the conformed sign-up feed to the landing table."""
-    wh = _warehouse(spark, warehouse, "ingest_customer_sources")
-    return land_new_batches(wh, "customer_landing", _all_sources(spark, root))
+    return land_customer_files(spark, root, _warehouse(spark, warehouse, "ingest_customer_sources"))
 
 
-def land_new_batches(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Append the rows that the landing table doesn't hold yet; returns the table.
+def land_customer_files(spark: SparkSession, root: str, wh: Warehouse, name: str = "customer_landing") -> DataFrame:
+    """Append the files of both customer sources that have not landed yet; returns the landing table.
 
-    Rows are compared as a whole and counted: a record that landed twice stays
-    twice.  Landing the same hour again adds nothing, and a batch that landed in
-    part is completed.
+    Each source is a file stream whose checkpoint remembers the files it has read, so a
+    run costs as much as what is new, not as the history.  Landing again adds nothing.  A
+    batch that comes in several files is completed by the later ones; a record that was
+    sent twice stays twice.  A file must not change once it has landed.
     """
-    rows = rows.select(*CUSTOMERS_RAW.fieldNames())
-    existing = wh.read_appended(name, CUSTOMERS_RAW)
-    if existing is not None:
-        # Only landed rows inside the incoming time range can be the same; the
-        # range filter lets the scan skip row groups by their landed_at stats.
-        # Bounds travel as epoch microseconds, so no time zone touches them.
-        span = rows.agg(
-            F.unix_micros(F.min("landed_at")).alias("lo"), F.unix_micros(F.max("landed_at")).alias("hi")
-        ).first()
-        near = F.col("landed_at").isNull()
-        if span.lo is not None:
-            near |= F.col("landed_at").between(F.timestamp_micros(F.lit(span.lo)), F.timestamp_micros(F.lit(span.hi)))
-        rows = rows.exceptAll(existing.filter(near).select(*CUSTOMERS_RAW.fieldNames()))
-        if rows.isEmpty():
-            return existing
-    wh.append(name, rows)
-    return wh.read_appended(name, CUSTOMERS_RAW)
+
+    def land(source: str, conform: Callable[[DataFrame], DataFrame], number: Callable[[int], int]) -> None:
+        def append(batch: DataFrame, batch_id: int) -> None:
+            wh.write_batch(name, combine_customer_sources(conform(batch)), number(batch_id))
+
+        drain_into(file_stream(spark, root, source), append, f"{wh.root}/_checkpoints/{name}_{source}")
+
+    # Each source numbers its batches from 0; those of the second one count down from -1.
+    land("customers_raw", lambda rows: rows, lambda batch_id: batch_id)
+    land("signup_feed", conform_signups, lambda batch_id: -1 - batch_id)
+    landed = wh.read_batches(name)
+    return spark.createDataFrame([], CUSTOMERS_RAW) if landed is None else landed.select(*CUSTOMERS_RAW.fieldNames())
 
 
 def upsert_batches(target: VersionedTable, landed: DataFrame, one_at_a_time: bool = False) -> int:
@@ -376,10 +375,7 @@ def customer_landing_run(
     unchanged; re-running the same hour lands and merges nothing new.
     """
     wh = _warehouse(spark, warehouse, "customer_landing_run")
-    combined = combine_customer_sources(
-        _customers(spark, root), conform_signups(read_raw(spark, root, "signup_feed"))
-    )
-    landing = land_new_batches(wh, "customer_landing", combined)
+    landing = land_customer_files(spark, root, wh)
     quality.enforce_gate(quality.gate_report(landing, "email", min_rows, max_null_rate), min_rows, max_null_rate)
     target = wh.table("customers_current")
     upsert_batches(target, landing)
@@ -402,7 +398,7 @@ __all__ = [
     "gated_publish_customers",
     "hourly_validation",
     "ingest_customer_sources",
-    "land_new_batches",
+    "land_customer_files",
     "missing_landing_hours",
     "null_rates_by_column_hourly",
     "publish_if_valid",

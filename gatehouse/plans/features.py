@@ -7,15 +7,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions import utc_date
 from gatehouse.operators import features as feat
-from gatehouse.operators.incremental import merge_clicks
 from gatehouse.operators.trailing import trailing_features
+from gatehouse.plans.maintained import merge_received_days, stored_features
 from gatehouse.sources.catalog import ensure_database, publish_view, replace_table
-from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
+from gatehouse.sources.tables import Warehouse, new_workspace, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -39,20 +38,19 @@ class FeatureTableReport:
     preview: list
 
 
-def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TABLE):
-    """Daily job body: count input, rebuild and replace the feature table,
-    report its counts and a 10-row preview.  Returns ``(table, report)``.
+def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TABLE, build=feat.user_features):
+    """Daily job body: rebuild and replace the feature table, report its counts
+    and a 10-row preview.  Returns ``(table, report)``.
 
-    Counts are taken from the written table, never by recomputing the
-    aggregate: every input row is counted in exactly one user's
-    ``total_events``, so their sum is the input row count and the raw clicks
-    are read only once, by the rebuild itself.
+    Input rows are counted as they are read, while the features are built from
+    them, so the clicks are read once; a build that loses rows shows in the report.
     """
-    table = wh.overwrite(name, feat.user_features(clicks), note="daily rebuild")
-    counts = table.agg(
-        F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum("total_events"), F.lit(0)).alias("input_rows")
-    ).first()
-    input_rows, row_count = counts.input_rows, counts.row_count
+    read = Observation("input")
+    table = wh.overwrite(name, build(clicks.observe(read, F.count(F.lit(1)).alias("rows"))), note="daily rebuild")
+    counts = table.agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_events").alias("events")).first()
+    input_rows, row_count = read.get["rows"], counts.row_count
+    if input_rows != (counts.events or 0):
+        log.warning("feature table %s: its users have %s events, but %d rows were read", name, counts.events, input_rows)
     feature_count = len(table.columns) - 1
     preview = feat.preview(table).collect()
     log.info("feature table %s: %d input rows, %d users, %d features", name, input_rows, row_count, feature_count)
@@ -166,59 +164,13 @@ def trailing_user_features(
     return trailing_features(_clicks(spark, root), dates[0], dates[-1], windows)
 
 
-def merge_received_days(table: VersionedTable, clicks: DataFrame, one_at_a_time: bool = False) -> int:
-    """Merge clicks into the stored features by UTC date of ``received_at``.
-
-    Each version records, for every day and stream partition, how many rows it
-    holds and up to which offset.  Later runs merge only what lies beyond, so a
-    day may grow after it was merged.  If rows turn up below a recorded offset,
-    the features are rebuilt from all clicks.  ``clicks`` must hold the days that
-    were merged before.  Pending days go in one commit unless ``one_at_a_time``;
-    both give the same table.  Returns the number of commits.
-    """
-    dated = clicks.withColumn("_part", F.struct(utc_date("received_at").alias("day"), "stream_partition"))
-    done = table.read("days")
-    if done is None:
-        pending, rebuild = dated, False
-    else:
-        known = dated.join(done, "_part", "left")
-        merged = F.col("_rows").isNotNull() & F.coalesce(F.col("stream_offset") <= F.col("_last_offset"), F.lit(True))
-        changed = known.groupBy("_part").agg(F.count_if(merged).alias("found"), F.max("_rows").alias("rows"))
-        rebuild = not changed.filter(F.col("found") != F.col("rows")).isEmpty()
-        pending = dated if rebuild else known.filter(~merged).drop("_rows", "_last_offset")
-    days = pending.select("_part.day").distinct()
-    if days.isEmpty():
-        return 0
-    groups = [F.lit(True)]
-    if one_at_a_time and not rebuild:
-        # One entry per received day: metadata, bounded by the time span.
-        groups = [F.col("_part.day").eqNullSafe(F.lit(r["day"])) for r in days.orderBy("day").collect()]
-    for group in groups:
-        version = table.next_version()
-        rows, pages = pending.filter(group).drop("_part"), table.read_growing("pages")
-        features, new_pages = merge_clicks(None if rebuild else table.read(), pages, rows)
-        if rebuild:
-            features = feat.user_features(rows)
-        table.append_growing("pages", new_pages, version)
-        touched = pending.filter(group).select("_part").distinct()
-        counted = (
-            dated.join(touched, "_part", "left_semi").groupBy("_part")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.max("stream_offset").alias("_last_offset"))
-        )
-        previous = table.read("days")
-        if previous is not None:
-            counted = previous.join(touched, "_part", "left_anti").unionByName(counted)
-        table.commit({"data": features, "days": counted}, note="merge received days")
-    return len(groups)
-
-
 def incremental_user_features(
-    spark: SparkSession, root: str, warehouse: str | None = None, one_at_a_time: bool = False
+    spark: SparkSession, root: str, warehouse: str | None = None, one_at_a_time: bool = True
 ) -> DataFrame:
-    """Maintain the feature table by merging received days instead of rebuilding."""
-    table = _warehouse(spark, warehouse, "incremental_user_features").table(FEATURE_TABLE)
-    merge_received_days(table, _clicks(spark, root), one_at_a_time)
-    return table.read().select("user_id", *feat.FEATURE_COLUMNS)
+    """Maintain the feature table by merging one received day after another instead of rebuilding it."""
+    wh = _warehouse(spark, warehouse, "incremental_user_features")
+    merge_received_days(wh, _clicks(spark, root), one_at_a_time)
+    return stored_features(wh)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -29,6 +29,8 @@ def recommended_settings(input_bytes: int, total_cores: int, target_partition_mi
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(256 * MiB),
         "spark.sql.session.timeZone": "UTC",
+        # Keeps what streams remember on disk instead of in the executors' memory.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -51,6 +51,13 @@ def replace_table(df: DataFrame, name: str, database: str) -> DataFrame:
     return df.sparkSession.table(qualified)
 
 
+def switch_view(spark: SparkSession, name: str, table: str, database: str) -> DataFrame:
+    """Point the view ``database.name`` at ``database.table`` in one statement and read it."""
+    view, source = (f"{_checked(database)}.{_checked(n)}" for n in (name, table))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+    return spark.table(view)
+
+
 def publish_view(spark: SparkSession, table: VersionedTable, name: str, database: str = "default") -> str:
     """Point the catalog view ``database.name`` at the table's current version."""
     head = table.head()

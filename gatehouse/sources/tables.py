@@ -163,41 +163,6 @@ class VersionedTable:
             parts = {"data": parts}
         return self.publish(self.stage(parts), note)
 
-    def next_version(self) -> int:
-        head = self.head()
-        return 1 if head is None else head.version + 1
-
-    def append_growing(self, part: str, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` to an append-only side table, tagged with ``version``.
-
-        For state that only grows (such as the set of pages each user has
-        seen), a new version adds its rows instead of rewriting the whole set.
-        The rows count once ``version`` is committed; writing the same version
-        again replaces only its own rows, so a retried commit is safe.
-        """
-        (
-            rows.withColumn("version", F.lit(int(version)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(f"{self.path}/_growing/{part}")
-        )
-
-    def read_growing(self, part: str, upto: int | None = None) -> DataFrame | None:
-        """Rows of an append-only side table added by committed versions."""
-        limit = upto
-        if limit is None:
-            head = self.head()
-            if head is None:
-                return None
-            limit = head.version
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/_growing/{part}")
-        except AnalysisException as error:
-            _raise_unless_absent(error)
-            return None
-        return rows.filter(F.col("version") <= F.lit(int(limit))).drop("version")
-
     def history(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_LOG).parquet(self._log_path)

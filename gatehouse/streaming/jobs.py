@@ -15,6 +15,7 @@ a job with the same warehouse resumes where it stopped.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gatehouse.functions import MICROS_PER_HOUR, rate
 from gatehouse.operators import sessions
-from gatehouse.operators.clicks import CLICK_COLUMNS, first_deliveries
-from gatehouse.operators.features import FEATURE_COLUMNS
-from gatehouse.operators.incremental import merge_clicks
+from gatehouse.operators.clicks import CLICK_COLUMNS, first_deliveries, first_delivery
+from gatehouse.plans.maintained import merge_into_features, stored_features
 from gatehouse.sources.messages import (
     messages_to_clicks,
     one_per_position,
     unreadable_messages,
     with_parsed_payload,
 )
-from gatehouse.sources.schemas import CLICKSTREAM_RAW, RAW_TABLES, USER_FEATURES
+from gatehouse.sources.schemas import CLICKSTREAM_RAW, RAW_TABLES
 from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
 
 
@@ -45,11 +45,14 @@ def file_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
     A table stored as a folder is streamed as that folder; a table stored as a
     single file is streamed from ``root`` with a file-name filter, since a file
-    stream needs a folder.
+    stream needs a folder.  With a root of ``table:<schema>``, the catalog table is.
     """
     reader: DataStreamReader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if root.startswith("table:"):
+        # A table has a schema of its own.
+        return spark.readStream.table(f"{root.removeprefix('table:')}.{name}")
     path = f"{root.rstrip('/')}/{name}.parquet"
     local = "://" not in path or path.startswith("file:")
     if local and os.path.isfile(path.replace("file://", "")):
@@ -62,6 +65,11 @@ def _run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def drain_into(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand what is new in a stream to ``write(batch, batch_id)``, then stop."""
+    _run_available(stream.writeStream.foreachBatch(write), checkpoint)
+
+
 def _position_ranges(rows: DataFrame):
     """Offset range per stream partition of a micro-batch (one row per partition)."""
     return rows.groupBy("stream_partition").agg(
@@ -141,22 +149,15 @@ def _last_batch(table: VersionedTable) -> int:
     return int(head.note.split()[1])
 
 
-def maintain_features(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Merge every micro-batch of clicks into the stored feature table.
+def maintain_features(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None:
+    """Merge every micro-batch of clicks into the stored features of its users.
 
-    The per-user state is the feature table plus its distinct (user, page)
-    pairs; each commit records its batch id, so a replayed batch is skipped.
+    Batches keep their number when they are replayed, and a repeated merge changes
+    nothing.
     """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(table):
-            return
-        version = table.next_version()
-        features, new_pages = merge_clicks(table.read(), table.read_growing("pages"), batch)
-        table.append_growing("pages", new_pages, version)
-        table.commit({"data": features}, note=f"batch {batch_id}")
-
-    _run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    _run_available(
+        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_into_features(wh, batch, batch_id)), checkpoint
+    )
 
 
 def streaming_user_features(
@@ -164,49 +165,50 @@ def streaming_user_features(
 ) -> DataFrame:
     """Per-user features kept up to date from the click stream."""
     wh = _warehouse(spark, warehouse, "streaming_user_features")
-    table = wh.table("clickstream_features")
     stream = file_stream(spark, root, "clickstream_raw", max_files_per_trigger)
-    maintain_features(stream, table, f"{wh.root}/_checkpoints/streaming_user_features")
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], USER_FEATURES)
-    return stored.select("user_id", *FEATURE_COLUMNS)
+    maintain_features(stream, wh, f"{wh.root}/_checkpoints/streaming_user_features")
+    return stored_features(wh)
 
 
 # ---------------------------------------------------------------- deduplication
 
 
 def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, name: str = "clicks_deduped") -> None:
-    """Append the first delivery of each event id; rows without an id pass through.
+    """Append the first delivery of each event id to a table; rows without an id are left out.
 
-    Within a micro-batch the earliest delivery (received_at, partition,
-    offset) wins; ids kept by earlier batches are remembered without a time
-    limit by anti-joining against the stored output.
+    Spark's state store remembers every id without a time limit, with the time of the
+    batch that brought it first.  A batch looks up only its own ids there; those whose
+    first time is its own are new.  Of several deliveries in one batch, the earliest
+    (received_at, partition, offset) is kept.
     """
+    events = (
+        stream.filter(F.col("event_id").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.col("event_id").alias("_event_key"))
+        .agg(F.min(first_delivery()).alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
+    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            keyed = first_deliveries(batch.filter(F.col("event_id").isNotNull()))
-            earlier = wh.read_batches(name, before=batch_id)
-            if earlier is not None:
-                seen = earlier.filter(F.col("event_id").isNotNull()).select("event_id")
-                keyed = keyed.join(seen, ["event_id"], "left_anti")
-            passthrough = batch.filter(F.col("event_id").isNull()).select(*CLICK_COLUMNS)
-            wh.write_batch(name, keyed.unionByName(passthrough), batch_id)
-        finally:
-            batch.unpersist()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("since") == F.col("now"))
+        wh.write_batch(name, new.select(*[F.col(f"first.{c}").alias(c) for c in CLICK_COLUMNS]), batch_id)
 
-    _run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    _run_available(events.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
 def streaming_dedupe_events(
     spark: SparkSession, root: str, warehouse: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Drop repeated deliveries of click events as they stream in."""
+    """Drop repeated deliveries of click events as they stream in; rows without an id all pass."""
     wh = _warehouse(spark, warehouse, "streaming_dedupe_events")
     stream = file_stream(spark, root, "clickstream_raw", max_files_per_trigger)
     dedupe_stream(stream, wh, f"{wh.root}/_checkpoints/streaming_dedupe_events")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        # Negative numbers keep these batches apart from those of the rows with an id.
+        wh.write_batch("clicks_deduped", batch.select(*CLICK_COLUMNS), -1 - batch_id)
+
+    nameless = stream.filter(F.col("event_id").isNull()).writeStream.foreachBatch(pass_on)
+    _run_available(nameless, f"{wh.root}/_checkpoints/streaming_dedupe_events_nameless")
     return _read_table(wh, "clicks_deduped", CLICK_COLUMNS, CLICKSTREAM_RAW)
 
 
@@ -270,8 +272,9 @@ def streaming_customer_null_monitor(
     """Email NULL rate per landing hour, updated as customer records arrive.
 
     The hourly aggregate runs in update mode; each micro-batch replaces the
-    changed hours in the monitor table.  An hour that fails is alerted once, when
-    records two hours younger have landed.  Returns the monitor table.
+    changed hours in the monitor table.  An hour that fails is alerted once: when
+    records two hours younger have landed, or else when the stream is drained.
+    Returns the monitor table.
     """
     wh = _warehouse(spark, warehouse, "streaming_customer_null_monitor")
     customers = file_stream(spark, root, "customers_raw", max_files_per_trigger)
@@ -282,6 +285,12 @@ def streaming_customer_null_monitor(
     )
     table = wh.table("customer_null_monitor")
 
+    def alert(hours: DataFrame, batch_id: int, alerted: DataFrame | None) -> None:
+        failed = hours.filter(~F.col("passed"))
+        if alerted is not None:
+            failed = failed.join(alerted.select("window_start"), "window_start", "left_anti")
+        wh.write_batch("customer_null_alerts", failed, batch_id)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_batch(table):
             return
@@ -301,11 +310,8 @@ def streaming_customer_null_monitor(
         else:
             judged_all = judged
         latest = judged_all.agg(F.max("window_start")).scalar()
-        failed = judged_all.filter(~F.col("passed") & (F.col("window_start") + F.expr("INTERVAL 2 HOURS") <= latest))
-        alerted = wh.read_batches("customer_null_alerts", before=batch_id)
-        if alerted is not None:
-            failed = failed.join(alerted.select("window_start"), "window_start", "left_anti")
-        wh.write_batch("customer_null_alerts", failed, batch_id)
+        closed = judged_all.filter(F.col("window_start") + F.expr("INTERVAL 2 HOURS") <= latest)
+        alert(closed, batch_id, wh.read_batches("customer_null_alerts", before=batch_id))
         table.commit(judged_all, note=f"batch {batch_id}")
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(process)
@@ -315,6 +321,8 @@ def streaming_customer_null_monitor(
         return spark.createDataFrame(
             [], "window_start timestamp, row_count bigint, null_count bigint, null_rate double, passed boolean"
         )
+    # The hours still open get a batch of their own, after the last one of the stream.
+    alert(stored, -1 - _last_batch(table), wh.read_batches("customer_null_alerts"))
     return stored
 
 

@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from gatehouse.operators import features as feat
-from gatehouse.operators.incremental import merge_clicks
+from gatehouse.operators.incremental import features_from_pages, merge_page_counts, page_counts
+from gatehouse.plans.features import build_feature_table
 from gatehouse.sources.schemas import CLICKSTREAM_RAW
-from gatehouse.sources.tables import read_raw
+from gatehouse.sources.tables import Warehouse, read_raw
 
 T0 = datetime(2024, 3, 1, 12, 0)
 
@@ -80,13 +81,20 @@ def test_features_at_dates_equal_one_cutoff_at_a_time(spark, data_dir):
 
 def test_merging_parts_equals_rebuild(spark, data_dir):
     df = read_raw(spark, str(data_dir / "odd"), "clickstream_raw")
-    parts = df.randomSplit([0.3, 0.3, 0.4], seed=7)
-    state, pages = None, None
-    for part in parts:
-        state, new_pages = merge_clicks(state, pages, part)
-        pages = new_pages if pages is None else pages.unionByName(new_pages)
+    parts = [page_counts(part) for part in df.randomSplit([0.3, 0.3, 0.4], seed=7)]
+    merged = features_from_pages(merge_page_counts(merge_page_counts(*parts[:2]), parts[2]))
     rebuilt = feat.user_features(df)
-    assert sorted(map(tuple, state.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
+def test_rows_that_a_build_loses_show_in_its_report(spark, data_dir, workdir):
+    df = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw")
+    wh = Warehouse(spark, workdir)
+    table, report = build_feature_table(df, wh)
+    assert report.input_rows == df.count() == table.agg(F.sum("total_events")).first()[0]
+    # A build that forgets the clicks without a user.
+    table, report = build_feature_table(df, wh, build=lambda clicks: feat.user_features(clicks.filter("user_id IS NOT NULL")))
+    assert report.input_rows == df.count() > table.agg(F.sum("total_events")).first()[0]
 
 
 def test_completeness_of_full_rebuild_is_ready(spark, data_dir):
@@ -95,21 +103,6 @@ def test_completeness_of_full_rebuild_is_ready(spark, data_dir):
     assert (row.missing_users, row.extra_users, row.stale_users, row.ready) == (0, 0, 0, True)
 
 
-def test_day_by_day_merges_equal_rebuild_and_reruns_add_nothing(spark, data_dir, workdir):
-    from gatehouse.plans.features import merge_received_days
-    from gatehouse.sources.tables import VersionedTable
-
-    df = read_raw(spark, str(data_dir / "odd"), "clickstream_raw")
-    first_week = df.filter(F.col("received_at") < F.lit(datetime(2024, 1, 5)))
-    table = VersionedTable(spark, f"{workdir}/features")
-    assert merge_received_days(table, first_week, one_at_a_time=True) > 1
-    merge_received_days(table, df)
-    assert merge_received_days(table, df) == 0
-    got = table.read().select("user_id", *feat.FEATURE_COLUMNS)
-    rebuilt = feat.user_features(df)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
-
-
 def test_one_pass_completeness_equals_the_general_check(spark, data_dir):
     for sample in ("sf0.01", "odd"):
         df = read_raw(spark, str(data_dir / sample), "clickstream_raw")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gatehouse.operators import features as feat
 from gatehouse.operators import records
 from gatehouse.operators.quality import DataQualityError
-from gatehouse.plans import customers, features
+from gatehouse.plans import customers, features, maintained
 from gatehouse.sources.messages import with_parsed_payload
-from gatehouse.sources.schemas import CUSTOMERS_RAW
+from gatehouse.sources.schemas import CUSTOMERS_RAW, RAW_TABLES
 from gatehouse.sources.tables import VersionedTable, Warehouse, read_raw
 
 T0, T1 = datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 6)
@@ -25,22 +25,66 @@ def customer(name, source, at):
     return (name, name.title(), f"{name}@x.test", "active", T0, source, at)
 
 
-def test_a_day_merged_at_noon_is_completed_later(spark, data_dir, workdir):
+def assert_features_of(wh, clicks):
+    assert rows_of(maintained.stored_features(wh)) == rows_of(feat.user_features(clicks).select("user_id", *feat.FEATURE_COLUMNS))
+
+
+def january(spark, data_dir, before=datetime(2024, 1, 4, 23)):
     clicks = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw")
-    table = VersionedTable(spark, f"{workdir}/features")
-    features.merge_received_days(table, clicks.filter(F.col("received_at") < F.lit(datetime(2024, 2, 1, 6))))
-    assert features.merge_received_days(table, clicks) == 1
-    assert rows_of(table.read()) == rows_of(feat.user_features(clicks).select("user_id", *feat.FEATURE_COLUMNS))
-    assert features.merge_received_days(table, clicks) == 0
+    return clicks.filter(F.col("received_at") < F.lit(before))
+
+
+def test_a_day_merged_at_noon_is_completed_later(spark, data_dir, workdir):
+    clicks, wh = january(spark, data_dir), Warehouse(spark, workdir)
+    times = sorted(r.received_at for r in clicks.select("received_at").collect())
+    noon = next(b for a, b in zip(times, times[1:]) if a.date() == b.date() and a < b)  # splits a day
+    for part in (january(spark, data_dir, noon), clicks):
+        days = {t.date() for t in times if (t < noon) == (part is not clicks)}
+        assert maintained.merge_received_days(wh, part) == len(days)
+    assert_features_of(wh, clicks)
+    assert maintained.merge_received_days(wh, clicks) == 0
+    assert_features_of(wh, clicks)
 
 
 def test_clicks_that_appear_below_a_merged_offset_are_not_lost(spark, data_dir, workdir):
-    clicks = read_raw(spark, str(data_dir / "sf0.001"), "clickstream_raw")
-    table = VersionedTable(spark, f"{workdir}/features")
-    features.merge_received_days(table, clicks.filter("stream_offset % 7 <> 0"))
-    features.merge_received_days(table, clicks)
-    assert rows_of(table.read()) == rows_of(feat.user_features(clicks).select("user_id", *feat.FEATURE_COLUMNS))
-    assert features.merge_received_days(table, clicks) == 0
+    clicks, wh = january(spark, data_dir), Warehouse(spark, workdir)
+    maintained.merge_received_days(wh, clicks.filter("stream_offset % 7 <> 0"), one_at_a_time=False)
+    maintained.merge_received_days(wh, clicks)
+    assert_features_of(wh, clicks)
+    assert maintained.merge_received_days(wh, clicks) == 0
+
+
+@pytest.mark.parametrize("stopped_at", ["user_pages", "clickstream_features"])
+def test_an_interrupted_merge_is_completed_and_counts_once(spark, data_dir, workdir, monkeypatch, stopped_at):
+    clicks, wh = january(spark, data_dir), Warehouse(spark, workdir)
+    write = Warehouse.write_partitions
+    writes = []
+
+    def stop(self, name, df, column):
+        writes.append(name)
+        if name == stopped_at and writes.count(name) == 2:
+            # Half of the partitions are written when the run dies.
+            write(self, name, df.filter("bucket % 2 = 0"), column)
+            raise KeyboardInterrupt
+        return write(self, name, df, column)
+
+    monkeypatch.setattr(Warehouse, "write_partitions", stop)
+    with pytest.raises(KeyboardInterrupt):
+        maintained.merge_received_days(wh, clicks)
+    monkeypatch.undo()
+    maintained.merge_received_days(wh, clicks)
+    assert_features_of(wh, clicks)
+
+
+def test_a_merge_rewrites_only_the_partitions_of_its_users(spark, data_dir, workdir):
+    clicks, wh = january(spark, data_dir, datetime(2024, 3, 1)), Warehouse(spark, workdir)
+    maintained.merge_into_features(wh, clicks, 0)
+    user = clicks.filter("user_id IS NOT NULL").first().user_id
+    maintained.merge_into_features(wh, clicks.filter(F.col("user_id") == user), 1)
+    merges = wh.read_appended("user_pages").groupBy("bucket").agg(F.max("merge_id").alias("merge_id"))
+    assert merges.filter("merge_id = 1").count() == 1 and merges.count() > 5
+    twice = clicks.unionByName(clicks.filter(F.col("user_id") == user))
+    assert_features_of(wh, twice)
 
 
 @pytest.mark.parametrize("one_at_a_time", [False, True])
@@ -55,21 +99,31 @@ def test_a_grown_batch_and_two_sources_at_one_time(spark, workdir, one_at_a_time
     assert customers.upsert_batches(table, landed, one_at_a_time) == 0
 
 
-def test_landing_completes_a_batch_and_keeps_copies(spark, workdir):
-    wh = Warehouse(spark, workdir)
-    part = [customer("ann", "crm", T0)]
-    whole = [*part, *part, customer("bo", "crm", T0)]
-    for rows in (part, whole, whole):
-        landed = customers.land_new_batches(wh, "landing", spark.createDataFrame(rows, CUSTOMERS_RAW))
-    assert rows_of(landed) == sorted(whole, key=repr)
+def test_landing_reads_new_files_only_and_completes_a_batch(spark, tmp_path):
+    ann, bo = customer("ann", "crm", T0), customer("bo", "crm", T0)
+    files = spark.createDataFrame([ann], CUSTOMERS_RAW).write.mode("append")
+    files.parquet(f"{tmp_path}/raw/customers_raw.parquet")
+    signup = [("cy", "Cy", "cy@x.test", T0, None, None, T1)]
+    spark.createDataFrame(signup, RAW_TABLES["signup_feed"]).write.parquet(f"{tmp_path}/raw/signup_feed.parquet")
+    cy = ("cy", "Cy", "cy@x.test", None, T0, "web_signup", T1)
+
+    def land():
+        return rows_of(customers.ingest_customer_sources(spark, f"{tmp_path}/raw", f"{tmp_path}/wh"))
+
+    assert land() == land() == sorted([ann, cy], key=repr)
+    # A later file of the same landing hour, with a record that was sent twice.
+    spark.createDataFrame([ann, bo], CUSTOMERS_RAW).write.mode("append").parquet(f"{tmp_path}/raw/customers_raw.parquet")
+    assert land() == land() == sorted([ann, ann, bo, cy], key=repr)
+    logged = list((tmp_path / "wh/_checkpoints/customer_landing_customers_raw/commits").glob("[0-9]*"))
+    assert len(logged) == 2
 
 
-def test_a_failed_gate_ends_the_job_and_keeps_the_published_version(spark, data_dir, workdir):
+def test_a_failed_gate_ends_the_job_and_keeps_the_published_version(spark, data_dir):
     root = str(data_dir / "sf0.01")
-    published = customers.gated_publish_customers(spark, root, min_rows=1, max_null_rate=1.0, warehouse=workdir)
+    published = customers.gated_publish_customers(spark, root, min_rows=1, max_null_rate=1.0)
     with pytest.raises(DataQualityError):
-        customers.gated_publish_customers(spark, root, min_rows=10**9, warehouse=workdir)
-    assert rows_of(Warehouse(spark, workdir).read("customers")) == rows_of(published)
+        customers.gated_publish_customers(spark, root, min_rows=10**9)
+    assert rows_of(spark.table("gatehouse_published.customers")) == rows_of(published)
 
 
 def test_signup_feed_below_the_minimum_raises(spark, data_dir):

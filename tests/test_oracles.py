@@ -6,6 +6,12 @@ from gatehouse.plans import churn, clicks, customers, features
 from gatehouse.streaming import jobs as streaming
 from oracle import assert_same
 
+
+def merged_at_once(spark, root):
+    """All received days in one merge; single days are tested on a few of them."""
+    return features.incremental_user_features(spark, root, one_at_a_time=False)
+
+
 CASES = [
     (customers.customer_profile, customers.CUSTOMER_PROFILE_SQL),
     (clicks.clickstream_profile, clicks.CLICKSTREAM_PROFILE_SQL),
@@ -49,7 +55,7 @@ CASES = [
     (features.feature_table_stats, features.FEATURE_TABLE_STATS_SQL),
     (features.features_as_of, features.FEATURES_AS_OF_SQL),
     (features.feature_completeness, features.FEATURE_COMPLETENESS_SQL),
-    (features.incremental_user_features, features.USER_FEATURES_SQL),
+    (merged_at_once, features.USER_FEATURES_SQL),
     (features.feature_backfill_daily, features.FEATURE_BACKFILL_DAILY_SQL),
     (features.feature_drift_report, features.FEATURE_DRIFT_REPORT_SQL),
     (churn.churn_training_set, churn.CHURN_TRAINING_SET_SQL),

@@ -65,15 +65,18 @@ def test_change_history_versions(spark):
     assert got == [(1, "a@x.test", H1, H3), (2, None, H3, None)]
 
 
-def test_failed_publish_keeps_previous_version(spark, data_dir, workdir):
-    table = Warehouse(spark, workdir).table("customers")
+def test_failed_publish_keeps_previous_version(spark, data_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS gated")
     good = read_raw(spark, str(data_dir / "sf0.01"), "customers_raw")
-    jobs.publish_if_valid(table, good, min_rows=100)
+    jobs.publish_if_valid(good, "customers", "gated", min_rows=100)
     bad = good.withColumn("email", F.lit(None).cast("string"))
     with pytest.raises(DataQualityError):
-        jobs.publish_if_valid(table, bad, min_rows=100)
-    assert table.read().count() == good.count()
-    assert table.read().filter(F.col("email").isNull()).count() == good.filter(F.col("email").isNull()).count()
+        jobs.publish_if_valid(bad, "customers", "gated", min_rows=100)
+    published = spark.table("gated.customers")
+    assert published.count() == good.count()
+    assert published.filter(F.col("email").isNull()).count() == good.filter(F.col("email").isNull()).count()
+    jobs.publish_if_valid(good.limit(200), "customers", "gated", min_rows=100, max_null_rate=1.0)
+    assert spark.table("gated.customers").count() == 200
 
 
 def test_landing_rerun_adds_nothing(spark, data_dir, workdir):

@@ -5,6 +5,7 @@ import pytest
 
 from gatehouse.streaming import jobs
 from gatehouse.plans import features as feature_jobs
+from gatehouse.session import recommended_settings
 from gatehouse.sources.tables import Warehouse
 from oracle import normalized
 
@@ -87,3 +88,28 @@ def test_watermarked_counts_equal_batch_counts_for_closed_windows(spark, data_di
     closed = batch.filter(F.col("window_end") <= F.lit(watermark))
     assert streamed.count() > 0
     assert normalized(streamed.collect()) == normalized(closed.collect())
+
+
+def test_every_failing_hour_is_alerted_once(spark, data_dir, tmp_path):
+    root = tmp_path / "landing"
+    split_table(str(data_dir / "sf0.001" / "customers_raw.parquet"), root, "customers_raw", 2, order=("landed_at",))
+    warehouse = str(tmp_path / "wh")
+    for _ in range(2):
+        hours = jobs.streaming_customer_null_monitor(spark, str(root), warehouse=warehouse, max_files_per_trigger=1)
+        failing = sorted(r.window_start for r in hours.filter("NOT passed").collect())
+        alerts = sorted(r.window_start for r in Warehouse(spark, warehouse).read_batches("customer_null_alerts").collect())
+        assert alerts == failing and len(failing) > 2
+
+
+def test_ids_are_remembered_on_disk_if_the_session_says_so(spark, data_dir, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(setting, recommended_settings(1, 1)[setting])
+    try:
+        root = tmp_path / "landing"
+        order = ("received_at", "stream_partition", "stream_offset")
+        split_table(str(data_dir / "sf0.001" / "clickstream_raw.parquet"), root, "clickstream_raw", 2, replay=True, order=order)
+        kept = jobs.streaming_dedupe_events(spark, str(root), warehouse=str(tmp_path / "wh"), max_files_per_trigger=1)
+        ids = kept.filter("event_id IS NOT NULL").select("event_id")
+        assert ids.count() == ids.distinct().count() > 0
+    finally:
+        spark.conf.unset(setting)
