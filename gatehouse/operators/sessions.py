@@ -29,6 +29,7 @@ from gatehouse.functions import utc_date
 from gatehouse.operators.clicks import CLICK_COLUMNS, distinct_events
 
 GAP_SECONDS = 30 * 60
+_POSITION = ("received_at", "stream_partition", "stream_offset")
 
 
 def session_events(
@@ -36,10 +37,10 @@ def session_events(
     gap_seconds: int = GAP_SECONDS,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
-    """Each usable event with the start time of its session (``session_start``)."""
+    """Each usable event, as first delivered, with the start time of its session (``session_start``)."""
     usable = clicks.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     events = distinct_events(usable.select(*CLICK_COLUMNS)).select(
-        "user_id", "event_id", "event_type", "page_url", "event_timestamp"
+        "user_id", "event_id", "event_type", "page_url", "event_timestamp", *_POSITION
     )
     gap = gap_seconds * 1_000_000
     us = F.unix_micros("event_timestamp")
@@ -86,6 +87,7 @@ def session_events(
         "event_type",
         "page_url",
         "event_timestamp",
+        *_POSITION,
         F.timestamp_micros(start_us).alias("session_start"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import approx, clicks as ops, journeys, profile, quality, sessions
+from gatehouse.operators import approx, clicks as ops, flow, journeys, profile, quality, sessions
 from gatehouse.sources.messages import (
     message_quality_hourly as message_quality,
     messages_to_clicks,
@@ -111,6 +111,11 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.user_sessions(_clicks(spark, root))
 
 
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Moves from page to page within sessions, with those that enter and leave the site."""
+    return flow.page_flow(_clicks(spark, root).filter(F.col("event_id").isNotNull()))
+
+
 def session_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-user engagement features summarised from sessions."""
     return sessions.session_features(sessions.user_sessions(_clicks(spark, root)))
@@ -305,6 +310,22 @@ SELECT event_date, CAST(sum(events) AS BIGINT) AS events, CAST(sum(dropped) AS B
 FROM f GROUP BY event_date
 """
 
+_PATH_SQL = r"regexp_replace(lower(split_part(regexp_replace(page_url, '^https?://[^/]*', ''), '?', 1)), '(?s)(.)/$', '\1')"
+
+PAGE_FLOW_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, stream_partition, stream_offset) AS n
+           FROM clickstream_raw WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+g AS (SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM r WHERE n = 1 WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS session FROM g),
+v AS (SELECT user_id, {_PATH_SQL} AS path, lag({_PATH_SQL}) OVER w AS before, lead({_PATH_SQL}) OVER w AS after
+      FROM i WHERE event_type = 'page_view' AND page_url IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id, session ORDER BY event_timestamp, received_at, stream_partition, stream_offset)),
+m AS (SELECT user_id, before AS from_path, path AS to_path FROM v
+      UNION ALL SELECT user_id, path, NULL FROM v WHERE after IS NULL)
+SELECT from_path, to_path, count(*) AS moves, count(DISTINCT user_id) AS users FROM m GROUP BY ALL
+"""
+
 USER_SESSIONS_SQL = _SESSIONS_SQL + "SELECT * FROM sessions"
 
 SESSION_FEATURES_SQL = (

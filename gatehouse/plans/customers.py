@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions import lit_instant, seconds_between
-from gatehouse.operators import identity, profile, quality, records
+from gatehouse.operators import erasure, identity, profile, quality, records
 from gatehouse.operators.quality import DataQualityError
 from gatehouse.sources.catalog import ensure_database, replace_table, switch_view
 from gatehouse.sources.ingest import combine_customer_sources, conform_signups
 from gatehouse.sources.schemas import CUSTOMERS_RAW
-from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
+from gatehouse.sources.tables import VersionedTable, Warehouse, materialize, new_workspace, read_raw
 from gatehouse.streaming.jobs import drain_into, file_stream
 
 log = logging.getLogger(__name__)
@@ -283,6 +283,35 @@ def customer_cleaning_run(spark: SparkSession, root: str, warehouse: str | None
     return wh.overwrite("customers_clean", records.cleaned(landed))
 
 
+def customer_erasure_run(
+    spark: SparkSession, root: str, customer_ids: Sequence[str] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Erase customers who must be forgotten, with all records under their other ids or without one.
+
+    ``customer_ids`` defaults to the customers whose current status is closed.  Rewrites the
+    landed, current and history tables (``customers_landed``, ``customers_current``,
+    ``customers_history``) without these persons and returns the landed records that stay.
+    Erased ids are remembered in ``erased_customers``, so their records stay out when they
+    land again.
+    """
+    wh = _warehouse(spark, warehouse, "customer_erasure_run")
+    landed = _all_sources(spark, root)
+    if customer_ids is None:
+        current = records.current_state(_customers(spark, root))
+        ids = current.filter(F.lower(records.trimmed("status")) == "closed").select("customer_id")
+    else:
+        ids = spark.createDataFrame([(i,) for i in customer_ids], "customer_id string")
+    before = wh.read("erased_customers")
+    keys = erasure.keys_of_persons(landed, ids if before is None else ids.union(before))
+    keys = materialize(keys, f"{new_workspace(spark, 'erased')}/keys")
+    erased = keys.filter(F.col("key").startswith(erasure.ID)).select(F.substr("key", F.lit(len(erasure.ID) + 1)).alias("customer_id"))
+    wh.overwrite("erased_customers", erased)
+    kept = wh.overwrite("customers_landed", erasure.erase(landed, keys))
+    wh.overwrite("customers_current", records.current_state(kept))
+    wh.overwrite("customers_history", records.change_history(kept))
+    return kept
+
+
 def ingest_customer_sources(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append landed customer records and the conformed sign-up feed to the landing table."""
     return land_customer_files(spark, root, _warehouse(spark, warehouse, "ingest_customer_sources"))
@@ -387,6 +416,7 @@ __all__ = [
     "customer_cleaning_run",
     "customer_conflicts",
     "customer_contact_flags",
+    "customer_erasure_run",
     "customer_identity_groups",
     "customer_current_state",
     "customer_landing_run",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import features as feat
+from gatehouse.operators.serving import serving_skew
 from gatehouse.operators.trailing import trailing_features
 from gatehouse.plans.maintained import merge_received_days, stored_features
 from gatehouse.sources.catalog import ensure_database, publish_view, replace_table
@@ -164,6 +165,12 @@ def trailing_user_features(
     return trailing_features(_clicks(spark, root), dates[0], dates[-1], windows)
 
 
+def feature_serving_skew(spark: SparkSession, root: str, start="2024-01-02", end="2024-03-25") -> DataFrame:
+    """Per run date and feature, users whose features changed once late clicks had arrived."""
+    dates = feat.date_range(start, end)
+    return serving_skew(_clicks(spark, root), dates[0], dates[-1])
+
+
 def incremental_user_features(
     spark: SparkSession, root: str, warehouse: str | None = None, one_at_a_time: bool = True
 ) -> DataFrame:
@@ -247,6 +254,29 @@ FROM d JOIN clickstream_raw AS c
 GROUP BY d.as_of_date, c.user_id
 """
 
+_SKEW_FEATURES = ", ".join(f"('{c}', s.{c} IS DISTINCT FROM b.{c})" for c in feat.FEATURE_COLUMNS)
+
+FEATURE_SERVING_SKEW_SQL = f"""
+WITH d AS (SELECT CAST(range AS DATE) AS run_date, timezone('UTC', range + INTERVAL 6 HOUR) AS run_at
+           FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-03-26', INTERVAL 1 DAY)),
+b AS (SELECT run_date, user_id, {_FEATURE_AGGREGATES}
+      FROM d JOIN clickstream_raw ON event_timestamp < run_at GROUP BY run_date, user_id),
+s AS (SELECT run_date, user_id, {_FEATURE_AGGREGATES}
+      FROM d JOIN clickstream_raw ON event_timestamp < run_at AND received_at < run_at GROUP BY run_date, user_id),
+j AS (SELECT b.run_date, s.run_date IS NOT NULL AS served, f.*
+      FROM b LEFT JOIN s ON s.run_date = b.run_date AND s.user_id IS NOT DISTINCT FROM b.user_id,
+      LATERAL (VALUES {_SKEW_FEATURES}) AS f(feature, differs)),
+c AS (SELECT run_date, feature, count(*) FILTER (WHERE served) AS served_users,
+             count(*) FILTER (WHERE NOT served) AS missing_users,
+             count(*) FILTER (WHERE served AND differs) AS changed_users
+      FROM j GROUP BY run_date, feature)
+SELECT d.run_date, n.feature, coalesce(served_users, 0) AS served_users, coalesce(missing_users, 0) AS missing_users,
+       coalesce(changed_users, 0) AS changed_users,
+       CASE WHEN served_users > 0 THEN changed_users / served_users END AS changed_rate
+FROM d CROSS JOIN (SELECT unnest({list(feat.FEATURE_COLUMNS)}) AS feature) AS n
+LEFT JOIN c ON c.run_date = d.run_date AND c.feature = n.feature
+"""
+
 _DRIFT_FEATURES = ("total_events", "page_views", "clicks", "signups", "purchases", "unique_pages")
 
 FEATURE_DRIFT_REPORT_SQL = f"""

@@ -45,6 +45,8 @@ CASES = [
     (clicks.clickstream_validation_gate, clicks.CLICKSTREAM_VALIDATION_GATE_SQL),
     (clicks.unified_click_events, clicks.UNIFIED_CLICK_EVENTS_SQL),
     (clicks.conversion_funnel, clicks.CONVERSION_FUNNEL_SQL),
+    (clicks.page_flow, clicks.PAGE_FLOW_SQL),
+    (features.feature_serving_skew, features.FEATURE_SERVING_SKEW_SQL),
     (clicks.weekly_retention, clicks.WEEKLY_RETENTION_SQL),
     (customers.missing_landing_hours, customers.MISSING_LANDING_HOURS_SQL),
     (customers.customer_cleaning_run, customers.CUSTOMER_CLEANING_RUN_SQL),
