@@ -8,8 +8,8 @@ every block against every template is avoided by filters that lose no match:
   template of n words, of which k must be present, has to share one of its
   n - k + 1 rarest words with the block.  Only these are joined.
 * Length: a block with fewer than k distinct words can't hold k of them.
-* Position: if the rarest shared word is the template's i-th, at most n - i words
-  can be shared.
+* Position: what a template and a block share stands, in this order, from their
+  rarest shared word on.  So neither may have fewer than k words left from there.
 
 Candidates are then verified by intersecting the word sets.  Phrases, such as
 "under the mit license", are templates whose words must also stand consecutively;
@@ -42,13 +42,20 @@ TEMPLATES = (
     Template("mit", "under the mit license", True),
     Template("apache-2", "apache license version 2", True),
     Template("cc-by-nc", "cc by nc", True),
-    # Opening words of public license texts and notices.
+    # Passages of public license texts and notices.
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("apache-2", "licensed under the apache license version 2 0"),
     Template("gpl", "licensed under the gnu general public license version"),
     Template("gpl", "redistribute it and or modify it under the terms of the gnu general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("cc-by-nc", "creative commons attribution noncommercial"),
+    Template("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    Template("apache-2", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    Template("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    Template("epl", "made available under the terms of the eclipse public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 
 
@@ -73,17 +80,18 @@ def license_blocks(documents: DataFrame, templates: tuple[Template, ...] = TEMPL
     """
     sets = [sorted(set(t.text.split())) for t in templates]
     stride = max(len(t.text.split()) for t in templates)
-    vocabulary = sorted({w for s in sets for w in s})
+    vocabulary = {w for s in sets for w in s}
     rows = documents.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), license_words(F.col("text")).alias("words"))
-    held = rows.select(F.explode(F.array_intersect("words", _literal(vocabulary))).alias("word"))
+    held = rows.select(F.explode(F.array_intersect("words", _literal(sorted(vocabulary)))).alias("word"))
     frequency = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
+    ranked = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
 
     prefixes, plans = [], []
     for i, (template, words) in enumerate(zip(templates, sets, strict=True)):
-        ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+        ordered = [w for w in ranked if w in words]
         needed = -int(-containment * len(words) // 1)
         plans.append((i, template.label, template.phrase, len(words), needed, _literal(template.text.split())))
-        # Position filter: from the i-th rarest word on, enough words must be left.
+        # From a word of the prefix on, the template has enough words left.
         prefixes += [(w, i) for at, w in enumerate(ordered) if len(words) - at >= needed]
     by_word: dict[str, list[int]] = {}
     for word, i in prefixes:
@@ -119,12 +127,15 @@ def license_blocks(documents: DataFrame, templates: tuple[Template, ...] = TEMPL
         F.transform(F.sequence(F.lit(1), F.least(F.size("block") - length + 1, F.lit(stride))), lambda p: F.when(F.slice("block", p, length) == F.col("wanted"), F.col("first") + p - 1)),
         lambda p: p.isNotNull(),
     )
+    # The block's words of any template, rarest first.
     return (
-        blocks.withColumn("word", F.explode(F.array_intersect("block", _literal(sorted(by_word)))))
+        blocks.withColumn("known", F.array_intersect(_literal(ranked), "block"))
+        .select("key", "first", "block", F.size("known").alias("known"), F.posexplode("known").alias("at", "word"))
         .join(index, "word")
-        .select("key", "first", "block", "template").distinct()
+        .groupBy("key", "first", "block", "template").agg(F.max(F.col("known") - F.col("at")).alias("left"))
         .join(details, "template")
         .where(F.size(F.array_distinct("block")) >= F.col("needed"))
+        .where(F.col("left") >= F.col("needed"))
         .where(shared >= F.col("needed"))
         .withColumn("places", F.when(F.col("phrase") & (F.size("block") >= length), starts))
         .where(~F.col("phrase") | (F.size("places") > 0))

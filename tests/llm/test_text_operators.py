@@ -233,3 +233,29 @@ def test_hashes_of_words_do_not_depend_on_their_neighbours():
     ab, cd = hash_word_list(["ab", "cd"])
     assert bounds.tolist() == [0, 2, 2, 2, 3, 5] and hashes[[0, 1, 2, 4]].tolist() == [ab, cd, cd, ab]
     assert hashlib.sha256(hashes.tobytes()).digest() == hashlib.sha256(hash_words(pa.array(["ab cd", "cd", "é", "ab"])).hashes.tobytes()).digest()
+
+
+def test_license_join_equals_comparing_every_block_with_every_template(spark):
+    # Made-up texts: passages of templates with words dropped, moved and strewn among others.
+    dice, passages = random.Random(4), [t.text.split() for t in licenses.TEMPLATES]
+    texts = [None, "", "MIT"]
+    for _ in range(150):
+        words = dice.choice(passages)
+        kept = [w for w in words if dice.random() < dice.choice((0.75, 0.95, 1.0))]
+        if dice.random() < 0.3:
+            dice.shuffle(kept)
+        texts.append(" ".join([*prose(dice.random(), dice.randrange(50)).split(), *kept, *prose(dice.random(), dice.randrange(50)).split()]))
+    texts.append("the of and " * 20_000 + " ".join(passages[3]))
+    documents = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, label string, first int")
+    stride, want = max(map(len, passages)), set()
+    for i, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for first in range(0, len(words), stride):
+            block = words[first : first + 2 * stride]
+            for number, template in enumerate(licenses.TEMPLATES):
+                wanted = set(template.text.split())
+                shared = len(wanted & set(block))
+                if not template.phrase and shared >= licenses.CONTAINMENT * len(wanted) - 1e-9:
+                    want.add((i, first, number, round(shared / len(wanted), 9)))
+    found = licenses.license_blocks(documents).where("places IS NULL").collect()
+    assert {(r.key, r.first, r.template, round(r.contained, 9)) for r in found} == want and len(want) > 100
