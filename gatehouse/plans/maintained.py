@@ -30,6 +30,7 @@ _PAGES_SCHEMA = (
     "user_id string, page_url string, total_events long, page_views long, clicks long, signups long, purchases long, "
     "first_seen timestamp, last_seen timestamp, merge_id long, bucket int"
 )
+_FEATURES_SCHEMA = T.StructType([*USER_FEATURES.fields, T.StructField("bucket", T.IntegerType())])
 _MERGES_SCHEMA = "merge_id long, afresh boolean, day date, stream_partition int, after_offset long, last_offset long, rows long"
 
 
@@ -69,9 +70,21 @@ def merge_into_features(
         new.unpersist()
 
 
+def state_is_lost(wh: Warehouse) -> bool:
+    """Whether users have features but no state that further clicks could be merged into.
+
+    Spark replaces a partition by removing the old files and moving the new ones in.  A run
+    whose driver dies between the two leaves the partition out.
+    """
+    features, pages = wh.read_appended(FEATURES, _FEATURES_SCHEMA), wh.read_appended(PAGES, _PAGES_SCHEMA)
+    if features is None or pages is None:
+        return features is not None
+    return not features.select("bucket").distinct().join(pages.select("bucket").distinct(), "bucket", "left_anti").isEmpty()
+
+
 def stored_features(wh: Warehouse) -> DataFrame:
     """The feature table as it stands; empty before the first merge."""
-    stored = wh.read_appended(FEATURES, T.StructType([*USER_FEATURES.fields, T.StructField("bucket", T.IntegerType())]))
+    stored = wh.read_appended(FEATURES, _FEATURES_SCHEMA)
     if stored is None:
         return wh.spark.createDataFrame([], USER_FEATURES)
     return stored.select("user_id", *FEATURE_COLUMNS)
@@ -93,18 +106,18 @@ def merge_received_days(wh: Warehouse, clicks: DataFrame, one_at_a_time: bool =
     What a merge takes is written down before it starts: per day and stream partition,
     the offsets that were not merged yet.  A day may therefore grow after it was merged,
     and a merge that was interrupted is completed by the next run.  If clicks turn up
-    below an offset that was merged, the features are built afresh.  ``clicks`` must still
+    below an offset that was merged, or state is lost, the features are built afresh.  ``clicks`` must still
     hold the days that were merged before.  With ``one_at_a_time`` off, all pending days
     are merged together, which gives the same table.  Returns the number of new merges.
     """
     dated = clicks.withColumn("day", utc_date("received_at"))
     merges = wh.read_appended(MERGES, _MERGES_SCHEMA)
-    number = -1
+    number, lost = -1, state_is_lost(wh)
     if merges is not None:
         number = merges.agg(F.max("merge_id")).first()[0]
         done = wh.read_appended(PAGES, _PAGES_SCHEMA)
         reached = -1 if done is None else done.agg(F.max("merge_id")).first()[0]
-        unfinished = merges.filter(F.col("merge_id") >= reached).collect()
+        unfinished = [] if lost else merges.filter(F.col("merge_id") >= reached).collect()
         for merge_id in sorted({m.merge_id for m in unfinished}):
             _apply(wh, dated, [m for m in unfinished if m.merge_id == merge_id], buckets, repeated=True)
     else:
@@ -127,7 +140,7 @@ def merge_received_days(wh: Warehouse, clicks: DataFrame, one_at_a_time: bool =
         .orderBy("day", "stream_partition")
         .collect()
     )
-    afresh = any(f.known_rows is not None and f.old_rows != f.known_rows for f in found)
+    afresh = lost or any(f.known_rows is not None and f.old_rows != f.known_rows for f in found)
     pending = [f for f in found if afresh or f.rows != f.known_rows]
     groups = {}
     for f in pending:

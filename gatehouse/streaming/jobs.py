@@ -25,7 +25,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gatehouse.functions import MICROS_PER_HOUR, rate
 from gatehouse.operators import sessions
 from gatehouse.operators.clicks import CLICK_COLUMNS, first_deliveries, first_delivery
-from gatehouse.plans.maintained import merge_into_features, stored_features
+from gatehouse.plans.maintained import merge_into_features, state_is_lost, stored_features
 from gatehouse.sources.messages import (
     messages_to_clicks,
     one_per_position,
@@ -155,6 +155,8 @@ def maintain_features(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None
     Batches keep their number when they are replayed, and a repeated merge changes
     nothing.
     """
+    if state_is_lost(wh):
+        raise RuntimeError(f"the features below {wh.root} lack a part of their state; stream the clicks into a new warehouse")
     _run_available(
         stream.writeStream.foreachBatch(lambda batch, batch_id: merge_into_features(wh, batch, batch_id)), checkpoint
     )

@@ -1,6 +1,8 @@
 """Merges keep every row when a day or batch grows after it was merged."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from gatehouse.plans import customers, features, maintained
 from gatehouse.sources.messages import with_parsed_payload
 from gatehouse.sources.schemas import CUSTOMERS_RAW, RAW_TABLES
 from gatehouse.sources.tables import VersionedTable, Warehouse, read_raw
+from gatehouse.streaming.jobs import maintain_features
 
 T0, T1 = datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 6)
 
@@ -76,6 +79,17 @@ def test_an_interrupted_merge_is_completed_and_counts_once(spark, data_dir, work
     assert_features_of(wh, clicks)
 
 
+def test_a_lost_partition_is_noticed_and_rebuilt(spark, data_dir, workdir):
+    clicks, wh = january(spark, data_dir), Warehouse(spark, workdir)
+    maintained.merge_received_days(wh, clicks, one_at_a_time=False)
+    assert not maintained.state_is_lost(wh)
+    shutil.rmtree(next(Path(workdir, "user_pages").glob("bucket=*")))
+    with pytest.raises(RuntimeError, match="state"):
+        maintain_features(None, wh, "")
+    assert maintained.merge_received_days(wh, clicks) == 1
+    assert_features_of(wh, clicks)
+
+
 def test_a_merge_rewrites_only_the_partitions_of_its_users(spark, data_dir, workdir):
     clicks, wh = january(spark, data_dir, datetime(2024, 3, 1)), Warehouse(spark, workdir)
     maintained.merge_into_features(wh, clicks, 0)
