@@ -14,7 +14,6 @@ a job with the same warehouse resumes where it stopped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from functools import reduce
 
@@ -54,8 +53,9 @@ def file_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
         # A table has a schema of its own.
         return spark.readStream.table(f"{root.removeprefix('table:')}.{name}")
     path = f"{root.rstrip('/')}/{name}.parquet"
-    local = "://" not in path or path.startswith("file:")
-    if local and os.path.isfile(path.replace("file://", "")):
+    # Spark lists the files, so this works on any storage it can read.
+    files = spark.read.schema(RAW_TABLES[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
