@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import features as feat
@@ -43,13 +43,13 @@ def build_feature_table(clicks: DataFrame, wh: Warehouse, name: str = FEATURE_TA
     """Daily job body: rebuild and replace the feature table, report its counts
     and a 10-row preview.  Returns ``(table, report)``.
 
-    Input rows are counted as they are read, while the features are built from
-    them, so the clicks are read once; a build that loses rows shows in the report.
+    Input rows are counted on the input, for which Spark reads no column of a Parquet
+    table; a build that loses rows shows in the report.
     """
-    read = Observation("input")
-    table = wh.overwrite(name, build(clicks.observe(read, F.count(F.lit(1)).alias("rows"))), note="daily rebuild")
+    input_rows = clicks.count()
+    table = wh.overwrite(name, build(clicks), note="daily rebuild")
     counts = table.agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_events").alias("events")).first()
-    input_rows, row_count = read.get["rows"], counts.row_count
+    row_count = counts.row_count
     if input_rows != (counts.events or 0):
         log.warning("feature table %s: its users have %s events, but %d rows were read", name, counts.events, input_rows)
     feature_count = len(table.columns) - 1
