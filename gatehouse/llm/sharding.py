@@ -7,9 +7,9 @@ counts over ever finer intervals, one grouped count for all nodes of a level at
 time, so no task sees a node's documents together.
 
 Copies of a text share one point and stay in one shard, unless they alone fill more
-than half of one; such a group is dealt out in small pieces.  Groups over a fiftieth
-of a shard are too coarse for medians: at most fifty for each shard exist, they are
-placed first, and the cuts leave room for them.
+than half of one; such a group is dealt out in small pieces.  These pieces and groups
+over a fiftieth of a shard are too coarse for medians: about a hundred for each shard
+exist at most, they are placed first, and the cuts leave room for them.
 """
 
 from __future__ import annotations
@@ -54,8 +54,21 @@ def _measured(documents: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _piece(key: Column, pieces: Column) -> Column:
-    return F.when(pieces > 1, F.pmod(F.xxhash64(key), pieces)).otherwise(0).cast("int")
+def _large_groups(rows: DataFrame, target: float) -> DataFrame:
+    """(large, pieces) of groups over half a shard; no more than two for each shard exist."""
+    weight = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > target / 2)
+    found = weight.select("group", F.ceil(F.col("bytes") / (target / 50)).cast("int")).collect()
+    return rows.sparkSession.createDataFrame([tuple(r) for r in found], "large long, pieces int")
+
+
+def _with_piece(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Rows with the number of their piece, from 1, or 0 in groups that stay whole.
+
+    Rows then find their shard by group and piece, so those of a large group never meet
+    in one task.
+    """
+    piece = F.coalesce(F.pmod(F.xxhash64("key"), F.col("pieces")) + 1, F.lit(0)).cast("int")
+    return rows.join(F.broadcast(large), F.col("group") == F.col("large"), "left").withColumn("piece", piece).drop("large", "pieces")
 
 
 def _medians(points: DataFrame, nodes: dict[int, int], room: list[float]) -> list[tuple[int, int, int]]:
@@ -108,22 +121,17 @@ def _medians(points: DataFrame, nodes: dict[int, int], room: list[float]) -> lis
     return [(node, dimension, low + int(goal > last[node] / 2)) for node, dimension, low, goal in state]
 
 
-def _assign(rows: DataFrame, shards: int) -> DataFrame:
-    """(group, pieces, piece, shard): where each group of equal texts goes."""
+def _assign(rows: DataFrame, shards: int, target: float) -> DataFrame:
+    """(group, piece, shard): where each piece of each group of equal texts goes."""
     session = rows.sparkSession
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    target = max(total / shards, 1)
-    weight = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
-    large = weight.where(F.col("bytes") > target / 2).select("group", F.ceil(F.col("bytes") / (target / 50)).alias("pieces"))
-    split = rows.join(large, "group", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
     points = (
-        split.withColumn("piece", _piece(F.col("key"), F.col("pieces")))
-        .groupBy("group", "pieces", "piece")
+        rows.groupBy("group", "piece")
         .agg(F.sum("size").alias("bytes"), F.min(F.struct("key", "place")).alias("first"))
-        .select("group", "pieces", "piece", "bytes", F.col("first.place").alias("place"), F.lit(0).alias("node"))
+        .select("group", "piece", "bytes", F.col("first.place").alias("place"), F.lit(0).alias("node"))
         .checkpoint()
     )
-    heavy = points.where(F.col("bytes") > target / 50).select("group", "piece", "bytes").collect()
+    first = (F.col("bytes") > target / 50) | (F.col("piece") > 0)
+    heavy = points.where(first).select("group", "piece", "bytes").collect()
     room, loads = [target] * shards, [(0, s) for s in range(shards)]
     placed = []
     for r in sorted(heavy, key=lambda r: (-r["bytes"], r["group"], r["piece"])):
@@ -131,10 +139,8 @@ def _assign(rows: DataFrame, shards: int) -> DataFrame:
         heapq.heappush(loads, (load + r["bytes"], shard))
         room[shard] = max(target - load - r["bytes"], 0)
         placed.append((r["group"], r["piece"], shard))
-    done = points.select("group", "pieces", "piece").join(
-        session.createDataFrame(placed, "group long, piece int, shard int"), ["group", "piece"]
-    )
-    light = points.where(F.col("bytes") <= target / 50)
+    done = session.createDataFrame(placed, "group long, piece int, shard int")
+    light = points.where(~first)
     nodes = {0: shards}
     while open_nodes := {a: b for a, b in nodes.items() if b - a > 1}:
         moves = [(a, d, cut, (a + nodes[a]) // 2) for a, d, cut in _medians(light, open_nodes, room)]
@@ -148,17 +154,12 @@ def _assign(rows: DataFrame, shards: int) -> DataFrame:
                 .withColumn("node", F.when(right, F.col("right")).otherwise(F.col("node")))
                 .select(*points.columns).checkpoint()
             )
-    return done.select("group", "pieces", "piece", "shard").unionByName(
-        light.select("group", "pieces", "piece", F.col("node").alias("shard"))
-    )
+    return done.unionByName(light.select("group", "piece", F.col("node").alias("shard")))
 
 
-def _located(rows: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Rows with their shard; only groups in several pieces look at the row's key."""
-    sides = assigned.withColumnRenamed("group", "of_group")
-    return rows.join(
-        sides, (F.col("group") == F.col("of_group")) & (_piece(F.col("key"), F.col("pieces")) == F.col("piece"))
-    )
+def _target(rows: DataFrame, shards: int) -> float:
+    """Bytes that a shard should hold."""
+    return max((rows.agg(F.sum("size")).first()[0] or 0) / shards, 1)
 
 
 def assign_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...] = ("source", "lang")) -> DataFrame:
@@ -170,7 +171,9 @@ def assign_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...]
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = _measured(documents, dimensions).checkpoint()
-    located = _located(rows, _assign(rows, shards)).select("doc_id", "key", "size", "text_crc32", "shard")
+    target = _target(rows, shards)
+    rows = _with_piece(rows, _large_groups(rows, target))
+    located = rows.join(_assign(rows, shards, target), ["group", "piece"]).select("doc_id", "key", "size", "text_crc32", "shard")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     located = located.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
     earlier = Window.partitionBy("in_shard").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -192,14 +195,14 @@ def add_shard(documents: DataFrame, shards: int, dimensions: tuple[str, ...] = (
     A column of that name is replaced.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    assigned = _assign(_measured(documents, dimensions).checkpoint(), shards)
-    sides = assigned.select(*[F.col(c).alias(f"__{c}") for c in assigned.columns])
-    key = document_key(documents["doc_id"], documents["text"])
-    joined = documents.join(
-        sides,
-        (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == F.col("__group")) & (_piece(key, F.col("__pieces")) == F.col("__piece")),
-    )
-    return joined.select(*[documents[c] for c in documents.columns if c != "shard"], F.col("__shard").alias("shard"))
+    rows = _measured(documents, dimensions).checkpoint()
+    target = _target(rows, shards)
+    large = _large_groups(rows, target)
+    assigned = _assign(_with_piece(rows, large), shards, target)
+    row = F.struct(*[documents[c] for c in documents.columns if c != "shard"])
+    group, key = F.xxhash64(F.coalesce(documents["text"], F.lit(""))), document_key(documents["doc_id"], documents["text"])
+    keyed = _with_piece(documents.select(row.alias("row"), group.alias("group"), key.alias("key")), large)
+    return keyed.join(assigned, ["group", "piece"]).select("row.*", "shard")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -149,6 +149,20 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, none):
     assert sharding.add_shard(none, 4).count() == 0
 
 
+def test_shards_split_a_dominant_group_of_copies(spark):
+    # Made-up corpus: half of all rows hold the same text, some none, and rows repeat.
+    texts = [(i, "the same text again" if i % 2 else prose(i, 3)) for i in range(3000)]
+    docs = spark.createDataFrame([*texts, *texts[:40], (5000, None), (5001, ""), (None, None), (None, "x")], "doc_id long, text string")
+    got = sharding.assign_shards(docs, 5).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == docs.count() and len(sizes) == 5 and sizes.max() / sizes.min() < 1.1
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
+    placed = sharding.add_shard(docs, 5)
+    assert placed.drop("shard").exceptAll(docs).count() == 0 and placed.count() == docs.count()
+    again = placed.groupBy("shard").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1)).collect()
+    assert dict(again) == sizes.to_dict()
+
+
 def test_order_fingerprints_follow_edits(spark):
     text = prose(8, 300)
     half = text[: len(text) // 2]
