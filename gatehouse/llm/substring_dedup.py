@@ -9,7 +9,8 @@ How the work is spread: window hashes are dealt to buckets by value, so equal
 windows meet in one task.  A task packs its windows into a few binary columns
 per bucket, about 11 bytes a window, and settles repeats within its own slice of
 the documents first.  Of a passage that stands in a third of all documents, only
-one window for each slice travels.
+one window for each slice travels.  The number of buckets follows the bytes of text, so
+a bucket fits a task however large the corpus is.
 
 Documents are compared by ``doc_id``: rows that share one count as one document
 and are each cut at the same words.  Rows without an id come before all others
@@ -30,9 +31,21 @@ from gatehouse.llm.tables import document_key, read_table
 from gatehouse.llm.words import hash_words, rolling, row_groups, utf8
 
 SLICE_BYTES = 16 << 20
+#: Text whose windows share a bucket.
+BUCKET_BYTES = 8 << 20
 _PACKED = "bucket int, ids binary, bases binary, counts binary, gaps binary, hashes binary"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second ones and so on: those of small numbers compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(packed: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _pack(ids: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
     """Places sorted by document and start, as runs of small gaps."""
     gap = np.diff(starts, prepend=0)
@@ -41,15 +54,16 @@ def _pack(ids: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes, byt
     first = np.flatnonzero(new)
     gap[first] = 0
     counts = np.diff(first, append=len(ids))
-    return ids[first].tobytes(), starts[first].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), gap.astype(np.uint16).tobytes()
+    steps = np.diff(ids[first], prepend=0)
+    return _planes(steps), _planes(starts[first].astype(np.int32)), _planes(counts.astype(np.int32)), gap.astype(np.uint16).tobytes()
 
 
 def _unpack(ids: bytes, bases: bytes, counts: bytes, gaps: bytes) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.frombuffer(counts, np.int32)
+    counts = _from_planes(counts, np.int32)
     gap = np.cumsum(np.frombuffer(gaps, np.uint16), dtype=np.int64)
     first = np.cumsum(counts) - counts
-    starts = gap + np.repeat(np.frombuffer(bases, np.int32) - gap[first], counts)
-    return np.repeat(np.frombuffer(ids, np.int64), counts), starts
+    starts = gap + np.repeat(_from_planes(bases, np.int32) - gap[first], counts)
+    return np.repeat(np.cumsum(_from_planes(ids, np.int64)), counts), starts
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,10 +157,10 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
 
     A row without an id stands under its :func:`~gatehouse.llm.tables.document_key`.
     ``spans`` is an array of packed int32 (first word, end) pairs; spans of
-    different entries may overlap.  Equal windows meet in one of as many buckets
-    as the session has shuffle partitions.
+    different entries may overlap.
     """
-    buckets = max(32, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(32, size // BUCKET_BYTES)
     rows = documents.select(document_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
     return (
         rows.mapInArrow(_deal(window, buckets), _PACKED)
