@@ -246,7 +246,8 @@ def page_url_quality_daily(clicks: DataFrame, long_url_chars: int = 200) -> Data
         F.count_if(url.isNull()).alias("null_url"),
         F.count_if(url.rlike(r"^https?://")).alias("absolute"),
         F.count_if(F.instr(url, "?") > 0).alias("with_query"),
-        F.count_if(path.rlike(r"(?s).+/\z") & (F.instr(url, "?") == 0)).alias("trailing_slash"),
+        # Not a regular expression: looking for its start at every character takes long on long URLs.
+        F.count_if(path.endswith("/") & (F.length(path) > 1) & (F.instr(url, "?") == 0)).alias("trailing_slash"),
         F.count_if(url != F.lower(url)).alias("upper_case"),
         F.count_if(F.length(url) > F.lit(long_url_chars)).alias("long_url"),
         F.count_if(url.rlike(r"[^\x00-\x7F]")).alias("non_ascii"),

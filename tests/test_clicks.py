@@ -1,5 +1,6 @@
 """Delivery audits on made-up clicks: lateness buckets, offsets, redeliveries."""
 
+import time
 from datetime import datetime, timedelta
 
 from gatehouse.operators import clicks as ops
@@ -42,3 +43,13 @@ def test_redeliveries_compare_fields_with_null_equal_null(spark):
     ]
     got = {r.event_id: (r.deliveries, r.positions, r.conflicting) for r in ops.redeliveries(frame(spark, rows)).collect()}
     assert got == {"same": (2, 2, False), "differs": (2, 2, True), "copy": (2, 1, False)}
+
+
+def test_url_shapes_take_time_in_proportion_to_the_length(spark):
+    # Made-up URLs; the last one is far longer than real ones.
+    urls = ["/", "/a/", "//", "https://x.test/", "https://x.test/a/", "/a/?q=/", "/a\n/", "/" + "a" * 400_000]
+    clicks = frame(spark, [(f"e{i}", "u", "click", url, R, R, 0, i) for i, url in enumerate(urls)])
+    started = time.monotonic()
+    r = ops.page_url_quality_daily(clicks).first()
+    assert (r.rows, r.trailing_slash, r.long_url) == (8, 4, 1)
+    assert time.monotonic() - started < 20
