@@ -119,24 +119,75 @@ def session_features(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _joined_starts(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """``pieces`` with the start of the session that each belongs to (``_start``)."""
+    by_user = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(reached) > F.lit(gap_seconds * 1_000_000)
+    opens = F.when(reached.isNull() | apart, F.col("session_start"))
+    return pieces.withColumn("_opens", opens).withColumn(
+        "_start", F.max("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
 def join_session_pieces(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Sessions of clicks that were cut into sessions part by part.
 
     ``pieces`` holds ``user_id, session_start, session_end, events`` of any split of
     the clicks; pieces at most ``gap_seconds`` apart belong to one session.
     """
-    by_user = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.unix_micros("session_start") - F.unix_micros(reached) > F.lit(gap_seconds * 1_000_000)
-    opens = F.when(reached.isNull() | apart, F.col("session_start"))
     return (
-        pieces.withColumn("_opens", opens)
-        .withColumn("_start", F.max("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+        _joined_starts(pieces, gap_seconds)
         .groupBy("user_id", F.col("_start").alias("session_start"))
         .agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
     )
 
 
+def session_pages(events: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """One row per session and page, of sessions that are cut at every time bucket.
+
+    ``events`` holds each event once.  ``session_end`` is the last visit of the page; the
+    latest of a session ends it.  :func:`join_session_pages` joins what the buckets cut.
+    """
+    us = F.unix_micros("event_timestamp")
+    in_bucket = Window.partitionBy("user_id", F.floor(us / F.lit(bucket_seconds * 1_000_000))).orderBy("event_timestamp")
+    before = F.lag(us).over(in_bucket)
+    opens = F.when(before.isNull() | (us - before > F.lit(gap_seconds * 1_000_000)), F.col("event_timestamp"))
+    marked = events.withColumn("_opens", opens).withColumn(
+        "session_start", F.max("_opens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return marked.groupBy("user_id", "session_start", "page_url").agg(
+        F.max("event_timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.max(F.col("event_type") == F.lit("purchase")).alias("has_purchase"),
+    )
+
+
+def join_session_pages(pages: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Join sessions that were cut part by part, given and returned as ``session_pages``.
+
+    The sessions of a user are put in order without their pages, which may be many.
+    """
+    key = ["user_id", "session_start"]
+    spans = pages.groupBy(*key).agg(F.max("session_end").alias("session_end"))
+    starts = _joined_starts(spans, gap_seconds).select(*key, "_start")
+    return (
+        pages.join(starts, key)
+        .groupBy("user_id", F.col("_start").alias("session_start"), "page_url")
+        .agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.max("has_purchase").alias("has_purchase"))
+    )
+
+
+def sessions_from_pages(pages: DataFrame) -> DataFrame:
+    """Sessions with an estimate of their distinct pages, from ``session_pages`` output."""
+    return pages.groupBy("user_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.approx_count_distinct("page_url").alias("pages"),
+        F.max("has_purchase").alias("has_purchase"),
+    )
+
+
 def compare_sessions(clicks: DataFrame, late: Column, batch: DataFrame, streamed: DataFrame) -> DataFrame:
     """Per UTC date: clicks, those that are ``late``, and sessions of both kinds.
 

@@ -328,6 +328,61 @@ def streaming_customer_null_monitor(
     return stored
 
 
+_SESSIONS_SCHEMA = (
+    "user_id string, session_start timestamp, session_end timestamp, events bigint, pages bigint, has_purchase boolean"
+)
+
+
+def _seconds(spark: SparkSession, duration: str) -> int:
+    return spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL '{duration}')").first()[0]
+
+
+def close_sessions(stream: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds: int, lateness_seconds: int) -> None:
+    """Cut every micro-batch into sessions and append those that no later click can reach.
+
+    The watermark lies ``lateness_seconds`` before the latest click.  Sessions that ended
+    at least the gap before it are closed.  The next batch reads the pages of the others
+    from a table, and from another which clicks were delivered before.  So what is
+    remembered lies in storage, and no task needs memory for it.
+    """
+    happened, gap, lateness = F.unix_micros("event_timestamp"), gap_seconds * 1_000_000, lateness_seconds * 1_000_000
+
+    def watermark(before: int) -> int | None:
+        times = wh.read_batches("session_times", before)
+        latest = None if times is None else times.agg(F.max("latest")).first()[0]
+        return None if latest is None else latest - lateness
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        passed, earlier = watermark(batch_id), wh.read_batches("session_clicks", before=batch_id)
+        if passed is not None and earlier is not None:
+            repeatable = earlier.filter(happened + lateness > passed).select("event_id")
+            batch = batch.filter(happened > passed).join(repeatable, "event_id", "left_anti")
+        columns = ["event_id", "user_id", "event_type", "page_url", "event_timestamp"]
+        wh.write_batch("session_clicks", first_deliveries(batch).select(*columns), batch_id)
+        clicks = wh.read_batches("session_clicks")
+        if clicks is None:
+            return
+        clicks = clicks.filter(F.col("batch_id") == batch_id)
+        wh.write_batch("session_times", clicks.agg(F.max(happened).alias("latest")), batch_id)
+
+        # Joining reads the parts twice, so they are stored instead of being cut twice.
+        wh.write_batch("session_parts", sessions.session_pages(clicks, gap_seconds), batch_id)
+        pages = wh.read_batches("session_parts").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        last_pages = wh.read_batches("session_pages")
+        if last_pages is not None:
+            waiting, closed = last_pages.filter(F.col("batch_id") == batch_id - 1), wh.read_batches("closed_sessions")
+            if closed is not None:
+                closed = closed.filter(F.col("batch_id") == batch_id - 1).select("user_id", "session_start")
+                waiting = waiting.join(closed, ["user_id", "session_start"], "left_anti")
+            pages = pages.unionByName(waiting.drop("batch_id"))
+        wh.write_batch("session_pages", sessions.join_session_pages(pages, gap_seconds), batch_id)
+        found = sessions.sessions_from_pages(wh.read_batches("session_pages").filter(F.col("batch_id") == batch_id))
+        is_closed = F.unix_micros("session_end") + gap <= watermark(batch_id + 1)
+        wh.write_batch("closed_sessions", found.filter(is_closed), batch_id)
+
+    drain_into(stream, process, checkpoint)
+
+
 def streaming_sessions(
     spark: SparkSession,
     root: str,
@@ -336,39 +391,23 @@ def streaming_sessions(
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """User sessions built continuously with event-time session windows.
+    """User sessions built continuously from the click stream.
 
     A session closes once the watermark passes its last event plus the gap;
     it is then appended to the sessions table.  Redeliveries of an event count
-    once; events without an id are told apart by their position.  Distinct pages are estimated,
-    as exact distinct counts are not available in streaming aggregation.
+    once; events without an id are told apart by their position.  Distinct pages are estimated.
     """
     wh = _warehouse(spark, warehouse, "streaming_sessions")
     clicks = _plausible_times(file_stream(spark, root, "clickstream_raw", max_files_per_trigger)).filter(
         F.col("user_id").isNotNull()
     )
     position = F.concat_ws(":", "stream_partition", "stream_offset")
-    found = (
-        clicks.withColumn("delivery_of", F.coalesce("event_id", position))
-        .withWatermark("event_timestamp", lateness)
-        .dropDuplicatesWithinWatermark(["delivery_of"])
-        .groupBy("user_id", F.session_window("event_timestamp", gap).alias("s"))
-        .agg(
-            F.min("event_timestamp").alias("session_start"),
-            F.max("event_timestamp").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("page_url").alias("pages"),
-            F.max(F.col("event_type") == F.lit("purchase")).alias("has_purchase"),
-        )
-        .select("user_id", "session_start", "session_end", "events", "pages", "has_purchase")
+    close_sessions(
+        clicks.withColumn("event_id", F.coalesce("event_id", position)), wh, f"{wh.root}/_checkpoints/closed_sessions",
+        _seconds(spark, gap), _seconds(spark, lateness),
     )
-    out = wh.path("sessions")
-    writer = found.writeStream.outputMode("append").format("parquet").option("path", out)
-    _run_available(writer, f"{wh.root}/_checkpoints/streaming_sessions")
-    return spark.read.schema(
-        "user_id string, session_start timestamp, session_end timestamp, events bigint, pages bigint, "
-        "has_purchase boolean"
-    ).parquet(out)
+    columns = ["user_id", "session_start", "session_end", "events", "pages", "has_purchase"]
+    return _read_table(wh, "closed_sessions", columns, _SESSIONS_SCHEMA)
 
 
 def session_window_validation(

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from gatehouse.operators.sessions import sessions_from_pages
 from gatehouse.streaming import jobs
 from gatehouse.plans import features as feature_jobs
 from gatehouse.session import recommended_settings
@@ -113,3 +114,35 @@ def test_ids_are_remembered_on_disk_if_the_session_says_so(spark, data_dir, tmp_
         assert ids.count() == ids.distinct().count() > 0
     finally:
         spark.conf.unset(setting)
+
+
+def by_arrival(data_dir, tmp_path, parts):
+    root = tmp_path / "landing"
+    split_table(
+        str(data_dir / "sf0.01" / "clickstream_raw.parquet"), root, "clickstream_raw", parts, replay=True,
+        order=("received_at", "stream_partition", "stream_offset"),
+    )
+    return str(root)
+
+
+def keeps_state(warehouse):
+    """Whether a stream of the warehouse remembers rows in Spark's state store."""
+    return any((checkpoint / "state").exists() for checkpoint in warehouse.rglob("_checkpoints/*"))
+
+
+def test_sessions_close_over_many_batches_as_over_one(spark, data_dir, tmp_path):
+    # With so long an allowance all sessions stay open from batch to batch.
+    options = {"gap": "3 hours", "lateness": "200 days"}
+    root = by_arrival(data_dir, tmp_path, 3)
+
+    def cut(name, files):
+        jobs.streaming_sessions(spark, root, str(tmp_path / name), max_files_per_trigger=files, **options)
+        pages = Warehouse(spark, str(tmp_path / name)).read_batches("session_pages")
+        last = pages.agg({"batch_id": "max"}).first()[0]
+        return normalized(sessions_from_pages(pages.filter(pages.batch_id == last)).collect())
+
+    whole, parts = cut("whole", None), cut("parts", 1)
+    assert parts == whole and len(whole) > 1000 and not keeps_state(tmp_path / "parts")
+    closed = jobs.streaming_sessions(spark, root, str(tmp_path / "closed"), max_files_per_trigger=1)
+    again = jobs.streaming_sessions(spark, root, str(tmp_path / "closed"), max_files_per_trigger=1)
+    assert closed.count() == again.count() == again.select("user_id", "session_start").distinct().count() > 1000
