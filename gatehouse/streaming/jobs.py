@@ -14,6 +14,7 @@ a job with the same warehouse resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -32,7 +33,7 @@ from gatehouse.sources.messages import (
     with_parsed_payload,
 )
 from gatehouse.sources.schemas import CLICKSTREAM_RAW, RAW_TABLES
-from gatehouse.sources.tables import VersionedTable, Warehouse, new_workspace, read_raw
+from gatehouse.sources.tables import VersionedTable, Warehouse, materialize, new_workspace, read_raw
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None, job: str) -> Warehouse:
@@ -175,7 +176,7 @@ def streaming_user_features(
 # ---------------------------------------------------------------- deduplication
 
 
-def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, name: str = "clicks_deduped") -> None:
+def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     """Append the first delivery of each event id to a table; rows without an id are left out.
 
     Spark's state store remembers every id without a time limit, with the time of the
@@ -192,7 +193,7 @@ def dedupe_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, name: str =
 
     def append(batch: DataFrame, batch_id: int) -> None:
         new = batch.filter(F.col("since") == F.col("now"))
-        wh.write_batch(name, new.select(*[F.col(f"first.{c}").alias(c) for c in CLICK_COLUMNS]), batch_id)
+        wh.write_batch("clicks_deduped", new.select(*[F.col(f"first.{c}").alias(c) for c in CLICK_COLUMNS]), batch_id)
 
     _run_available(events.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
@@ -419,32 +420,27 @@ def session_window_validation(
 ) -> DataFrame:
     """What a lateness allowance costs: batch sessions beside streamed ones, per UTC date.
 
-    The stream drops clicks received more than ``lateness_hours`` after they
-    happened.  Each micro-batch appends the sessions among its own clicks; these
-    pieces are joined when the stream is drained, so open sessions count too and
-    no click is kept as state.
+    The first delivery of every click is stored and then read as a stream that drops clicks
+    received more than ``lateness_hours`` after they happened.  Each micro-batch appends the
+    sessions among its own clicks; these pieces are joined when the stream is drained, so open
+    sessions count too and no click is kept as state.  Every run compares all clicks anew.
     """
-    wh = _warehouse(spark, warehouse, "session_window_validation")
+    # A folder for each run: a click that was received first may arrive later than the last run.
+    wh = Warehouse(spark, f"{_warehouse(spark, warehouse, 'session_window_validation').root}/compared-{uuid.uuid4().hex[:12]}")
     usable = F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
     delay = F.unix_micros("received_at") - F.unix_micros("event_timestamp")
     late = F.coalesce(delay > F.lit(int(lateness_hours * MICROS_PER_HOUR)), F.lit(False))
+    clicks = materialize(first_deliveries(read_raw(spark, root, "clickstream_raw").filter(usable)), wh.path("session_clicks"))
 
-    stream = file_stream(spark, root, "clickstream_raw", max_files_per_trigger).filter(usable)
-    dedupe_stream(stream, wh, f"{wh.root}/_checkpoints/session_clicks", name="session_clicks")
-    first = _read_table(wh, "session_clicks", CLICK_COLUMNS, CLICKSTREAM_RAW)
-    if not first.isEmpty():
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        wh.write_batch("session_pieces", sessions.user_sessions(batch.filter(~late)), batch_id)
 
-        def cut(batch: DataFrame, batch_id: int) -> None:
-            wh.write_batch("session_pieces", sessions.user_sessions(batch.filter(~late)), batch_id)
-
-        kept = spark.readStream.schema(CLICKSTREAM_RAW).option("recursiveFileLookup", "true")
-        _run_available(
-            kept.parquet(wh.path("session_clicks")).writeStream.foreachBatch(cut),
-            f"{wh.root}/_checkpoints/session_pieces",
-        )
+    reader = spark.readStream.schema(CLICKSTREAM_RAW)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    drain_into(reader.parquet(wh.path("session_clicks")), cut, f"{wh.root}/_checkpoints/session_pieces")
     pieces = _read_table(
         wh, "session_pieces", ["user_id", "session_start", "session_end", "events"],
         "user_id string, session_start timestamp, session_end timestamp, events bigint",
     )
-    clicks = first_deliveries(read_raw(spark, root, "clickstream_raw").filter(usable))
     return sessions.compare_sessions(clicks, late, sessions.user_sessions(clicks), sessions.join_session_pieces(pieces))

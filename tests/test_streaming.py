@@ -146,3 +146,10 @@ def test_sessions_close_over_many_batches_as_over_one(spark, data_dir, tmp_path)
     closed = jobs.streaming_sessions(spark, root, str(tmp_path / "closed"), max_files_per_trigger=1)
     again = jobs.streaming_sessions(spark, root, str(tmp_path / "closed"), max_files_per_trigger=1)
     assert closed.count() == again.count() == again.select("user_id", "session_start").distinct().count() > 1000
+
+
+def test_compared_sessions_keep_no_click_as_state(spark, data_dir, tmp_path):
+    root = by_arrival(data_dir, tmp_path, 2)
+    whole = jobs.session_window_validation(spark, root)
+    parts = jobs.session_window_validation(spark, root, str(tmp_path / "wh"), max_files_per_trigger=1)
+    assert normalized(parts.collect()) == normalized(whole.collect()) and not keeps_state(tmp_path / "wh")
