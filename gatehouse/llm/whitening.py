@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ from gatehouse.sources.tables import ensure_checkpoint_dir
 COMPONENTS = 8
 BLOCK_ROWS = 4_096
 INNER_STEPS = 8
+#: Up to so many partitions are summed up on the driver, without a shuffle.
+DIRECT_SUMS = 64
 #: Residual, as a share of the largest eigenvalue, that counts as double precision.
 PRECISION = 64 * np.finfo(float).eps
 _TRIES = 200
@@ -134,6 +136,15 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_whole(F.col("vector"), size))
 
 
+def total(parts: RDD) -> np.ndarray:
+    """Sum of all arrays.
+
+    Few partitions send their sums straight to the driver.  A fit takes many sums, and a
+    shuffle in each of them would cost more than the products.
+    """
+    return parts.treeReduce(np.add, depth=1 if parts.getNumPartitions() <= DIRECT_SUMS else 2)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
@@ -160,15 +171,12 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
         return None
     blocks = stored.rdd.map(lambda r: np.frombuffer(r.data).reshape(r.size, -1)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def total(work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return blocks.map(work).treeReduce(np.add)
-
-    sums = total(lambda block: block.sum(axis=0))
+    sums = total(blocks.map(lambda block: block.sum(axis=0)))
     middle = sums / count
-    variance = float(total(lambda block: ((block - middle) ** 2).sum())) / count
+    variance = float(total(blocks.map(lambda block: ((block - middle) ** 2).sum()))) / count
 
     def multiply(some: np.ndarray) -> np.ndarray:
-        return total(lambda block: (centred := block - middle).T @ (centred @ some)) / count
+        return total(blocks.map(lambda block: (centred := block - middle).T @ (centred @ some))) / count
 
     values, found = largest_eigenpairs(multiply, len(sums), components)
     blocks.unpersist()

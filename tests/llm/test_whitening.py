@@ -52,3 +52,15 @@ def test_equal_vectors_have_no_components(spark):
 
 def test_no_vectors_give_nothing_to_fit(spark):
     assert whitening.fit_whitening(whitening.whole_vectors(table(spark, [None]))) is None
+
+
+def test_few_partitions_are_summed_without_a_shuffle(spark):
+    context = spark.sparkContext
+    numbers = context.parallelize([np.array([n, 1]) for n in range(100)], 12)
+    context.setJobGroup("few-partitions", "sum of few partitions")
+    try:
+        assert whitening.total(numbers).tolist() == [4950, 100]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    assert [len(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup("few-partitions")] == [1]
