@@ -8,9 +8,11 @@ its latest visit before D counts, which ends with the next visit.
 
 This costs a few rows for each user, page and active day, however long the
 windows are and however many dates are asked for; no event is joined with the
-dates that it counts for.  The first grouping is keyed by user, page and day, so a
-user with a large share of all rows is spread over many tasks, and the running
-totals hold at most two rows for each day of a user.
+dates that it counts for.  The first grouping is keyed by user, page and day, and the
+changes are first added up for each slice of a user's pages, so a user with a large
+share of all rows is spread over many tasks.  The running totals hold at most two rows
+for each day of a user.  The number of partitions follows the number of events, so that
+a task needs no more memory when there are more of them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,11 @@ from gatehouse.functions import lit_instant, utc_date
 from gatehouse.operators.features import COUNT_FEATURES, TYPE_COUNTS
 
 
+#: Events for each partition, and the parts that a user's pages are dealt into.
+PARTITION_EVENTS = 250_000
+PAGE_SLICES = 8
+
+
 def trailing_columns(windows: Sequence[int]) -> list[str]:
     """Names of the feature columns: each count feature for each window length in days."""
     return [f"{name}_{days}d" for days in windows for name in COUNT_FEATURES]
@@ -60,20 +67,29 @@ def trailing_features(clicks: DataFrame, first: date, last: date, windows: Seque
         raise ValueError("windows need at least one day, and the first date must not lie behind the last")
     event_type, ts = F.col("event_type"), F.col("event_timestamp")
     inside = (ts >= lit_instant(first - timedelta(days=max(windows)))) & (ts < lit_instant(last))
+    events = clicks.filter(inside).select("user_id", "page_url", "event_type", F.unix_date(utc_date(ts)).alias("day"))
+    partitions = max(clicks.sparkSession.sparkContext.defaultParallelism, -(-events.count() // PARTITION_EVENTS))
+    by_page = Window.partitionBy("user_id", "pages", "page_url").orderBy("day")
     daily = (
-        clicks.filter(inside)
-        .groupBy("user_id", "page_url", F.unix_date(utc_date(ts)).alias("day"))
+        events.repartition(partitions, "user_id", "page_url", "day")
+        .groupBy("user_id", "page_url", "day")
         .agg(F.count(F.lit(1)).alias("total_events"), *[F.count_if(event_type == v).alias(n) for n, v in TYPE_COUNTS])
-        .withColumn("next_visit", F.lead("day").over(Window.partitionBy("user_id", "page_url").orderBy("day")))
+        .withColumn("pages", F.pmod(F.xxhash64("page_url"), F.lit(PAGE_SLICES)))
+        .repartition(partitions, "user_id", "pages")
+        .withColumn("next_visit", F.lead("day").over(by_page))
     )
     end = F.lit((last - date(1970, 1, 1)).days)
     start = F.lit((first - date(1970, 1, 1)).days)
     columns, by_day = trailing_columns(windows), Window.partitionBy("user_id").orderBy("on")
+    sums = [F.sum(c).alias(c) for c in columns]
     changes = (
-        daily.select("user_id", F.inline(F.array(*_changes(windows))))
+        daily.select("user_id", "pages", F.inline(F.array(*_changes(windows))))
         .filter(F.col("on") <= end)
+        .groupBy("user_id", "pages", "on")
+        .agg(*sums)
+        .repartition(partitions, "user_id")
         .groupBy("user_id", "on")
-        .agg(*[F.sum(c).alias(c) for c in columns])
+        .agg(*sums)
     )
     # Values hold from the day of one change to the day before the next.
     since = F.greatest("on", start)

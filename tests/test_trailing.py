@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from gatehouse.operators import trailing
 from gatehouse.operators.features import COUNT_FEATURES
 from gatehouse.operators.trailing import trailing_columns, trailing_features
 from gatehouse.plans import features
@@ -67,3 +68,14 @@ def test_bad_ranges_are_refused(spark):
         with pytest.raises(ValueError):
             trailing_features(none, date(2024, 1, first), date(2024, 1, last), windows)
     assert trailing_features(none, date(2024, 1, 1), date(2024, 1, 3)).count() == 0
+
+
+def test_more_events_make_more_partitions_not_larger_ones(spark, monkeypatch):
+    # Made-up clicks: 300 of 30 users in ten days.
+    rows = [(f"e{i}", f"u{i % 30}", TYPES[i % 4], f"/{i % 7}", datetime(2024, 1, 1 + i % 10), datetime(2024, 2, 1), 0, i) for i in range(300)]
+    clicks = spark.createDataFrame(rows, CLICKSTREAM_RAW)
+    few = trailing_features(clicks, date(2024, 1, 2), date(2024, 1, 20))
+    monkeypatch.setattr(trailing, "PARTITION_EVENTS", 10)
+    many = trailing_features(clicks, date(2024, 1, 2), date(2024, 1, 20))
+    assert many.rdd.getNumPartitions() == 30 > few.rdd.getNumPartitions()
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
