@@ -9,7 +9,9 @@ over all merged clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.features import FEATURE_COLUMNS, TYPE_COUNTS
@@ -18,6 +20,10 @@ _COUNTS = ("total_events", *[name for name, _ in TYPE_COUNTS])
 _KEY = ("user_id", "page_url")
 
 
+def _largest(columns: Sequence[str]) -> list[Column]:
+    return [F.max(c).alias(c) for c in columns]
+
+
 def page_counts(clicks: DataFrame) -> DataFrame:
     """Counts, first and last time of every user and page.
 
@@ -32,21 +38,22 @@ def page_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_counts(*parts: DataFrame) -> DataFrame:
-    """Add up the rows of several results of :func:`page_counts`."""
+def merge_page_counts(*parts: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
+    """Add up the rows of several results of :func:`page_counts`; of the columns ``latest``, the largest value stays."""
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
     times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    return rows.groupBy(*_KEY).agg(*[F.sum(c).alias(c) for c in _COUNTS], *times)
+    return rows.groupBy(*_KEY).agg(*[F.sum(c).alias(c) for c in _COUNTS], *times, *_largest(latest))
 
 
-def features_from_pages(pages: DataFrame) -> DataFrame:
-    """The eight features per user from one row per user and page."""
+def features_from_pages(pages: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
+    """The eight features per user from one row per user and page, and the largest value of the columns ``latest``."""
     features = pages.groupBy("user_id").agg(
         *[F.sum(c).alias(c) for c in _COUNTS],
         F.count("page_url").alias("unique_pages"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
+        *_largest(latest),
     )
-    return features.select("user_id", *FEATURE_COLUMNS)
+    return features.select("user_id", *FEATURE_COLUMNS, *latest)

@@ -14,8 +14,10 @@ One writer per table at a time is assumed, as with any scheduled job.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +173,19 @@ class VersionedTable:
             return None
 
 
+class Clustering(NamedTuple):
+    """How a table is laid out that is joined or grouped by ``key`` again and again.
+
+    Spark deals its rows into ``buckets`` files by ``key`` when it writes them, and does not
+    shuffle them when it reads them.
+    """
+
+    schema: str
+    partition: str
+    key: str
+    buckets: int
+
+
 class Warehouse:
     """A folder of versioned tables addressed by name."""
 
@@ -216,9 +231,28 @@ class Warehouse:
     def read(self, name: str) -> DataFrame | None:
         return self.table(name).read()
 
-    def write_partitions(self, name: str, df: DataFrame, partition_col: str) -> DataFrame:
-        """Replace only the partitions of ``partition_col`` present in ``df``."""
+    def clustered(self, name: str, by: Clustering) -> str:
+        """Name in the catalog of the clustered table ``name``; Spark keeps buckets only for named tables."""
+        path = self.path(name)
+        known = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(known):
+            quoted = path.replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {known} ({by.schema}) USING parquet "
+                f"PARTITIONED BY ({by.partition}) CLUSTERED BY ({by.key}) INTO {by.buckets} BUCKETS LOCATION '{quoted}'"
+            )
+            if self.spark.conf.get("spark.sql.catalogImplementation") == "hive":
+                self.spark.catalog.recoverPartitions(known)
+        self.spark.catalog.refreshTable(known)
+        return known
+
+    def write_partitions(self, name: str, df: DataFrame, partition_col: str | Clustering) -> DataFrame:
+        """Replace only the partitions of ``partition_col`` present in ``df``; rows of a clustered table are added."""
         path = self.path(name)
+        if isinstance(partition_col, Clustering):
+            known = self.clustered(name, partition_col)
+            df.select(self.spark.table(known).columns).write.insertInto(known)
+            return self.spark.table(known)
         # Rebalancing on the partition column lets adaptive execution split a
         # large partition value over several files and merge small ones.
         (

@@ -1,7 +1,7 @@
 """Merges keep every row when a day or batch grows after it was merged."""
 
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -179,3 +179,17 @@ def test_features_are_read_from_and_published_to_named_tables(spark, data_dir, w
     read_raw(spark, root, "clickstream_raw").write.mode("overwrite").saveAsTable("raw_named.clickstream_raw")
     made = features.clickstream_feature_table(spark, "table:raw_named", workdir, publish_as="raw_named.click_features")
     assert rows_of(spark.sql("SELECT * FROM raw_named.click_features")) == rows_of(made)
+
+
+def test_a_merge_writes_as_much_as_its_clicks_need(spark, workdir):
+    # Made-up clicks: a thousand users on the first day, one of them on the second.
+    rows = [(f"e{i}", f"u{i}", "click", f"/{i}", T0, T0, 0, i) for i in range(1000)]
+    rows.append(("again", "u7", "purchase", "/7", T1, T1 + timedelta(days=1), 0, 1000))
+    clicks, wh = spark.createDataFrame(rows, RAW_TABLES["clickstream_raw"]), Warehouse(spark, workdir)
+    maintained.merge_received_days(wh, clicks.filter("stream_offset < 1000"))
+    before = set(Path(workdir).glob("*/bucket=*/*.parquet"))
+    assert maintained.merge_received_days(wh, clicks) == 1
+    added = set(Path(workdir).glob("*/bucket=*/*.parquet")) - before
+    assert before <= set(Path(workdir).glob("*/bucket=*/*.parquet"))
+    assert len(added) == 2 and spark.read.parquet(*map(str, added)).count() == 2
+    assert_features_of(wh, clicks)
