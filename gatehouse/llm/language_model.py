@@ -12,14 +12,17 @@ the same dish has the distribution
 with generalised Stirling numbers S and a, the weight of opening a table.  Scores use
 table numbers averaged over several samples.
 
-On Spark: counts of (word before, word) lie in buckets by the hash of the pair, so a
-common word's pairs are spread over all of them.  In each round the buckets send sums
-for their words to the words' own buckets and get back what the next draw needs; only
-a few totals reach the driver.  The log probability of a word after another is that
-of passing up from the one, plus that of the other in the parent, plus an addition if
-the pair was seen.  So a text's score is a sum of values looked up by word and by
-pair.  Frequent ones, a bounded number by their share, are looked up where the text is
-read; the others travel to their bucket.
+On Spark: the most frequent words, a bounded number, are known to every task by short
+codes; the others go by their hash.  Each pair (word before, word) is counted in one
+bucket: that of the word before if it is rare, else that of the word if it is rare, else
+one by the hash of the pair, so a common word's pairs are spread over all buckets.  A
+bucket thus has all that follows its rare words.  In each round buckets send sums only
+for the second words of rare pairs; sums for frequent words are added up for all.  The
+pairs themselves stay where they are, on the executors' disks.
+
+The log probability of a word after another is that of passing up from the one, plus
+that of the other in the parent, plus an addition if the pair was seen.  Texts are sent
+to the buckets as pairs, and each bucket returns its part of every text's sum.
 
 A text is its words (A to Z in lower case, separated by ASCII white space) and an end.
 """
@@ -31,20 +34,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import document_key, fold, read_table
+from gatehouse.llm.tables import fold, read_table
 from gatehouse.llm.words import SPACE, hash_words, mix, row_groups, utf8
 from gatehouse.sources.tables import ensure_checkpoint_dir
 
 FOLDS, HELD_OUT = 7, 2
 ROUNDS, SAMPLES = 2, 3
-#: Words and pairs with at least this share of all tokens are frequent; there can't be more of each than its inverse.
+#: Words with short codes, and pairs that are looked up where a text is read.  Neither changes a result.
+CODED_WORDS, CODED_PAIRS = 1 << 16, 1 << 16
+#: Pairs with at least this share of all tokens are looked up where a text is read.
 FREQUENT = 1e-5
 STRENGTH = 10.0
 SLICE_BYTES = 16 << 20
+BUCKET_TOKENS = 4_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
+_RARE = np.uint64(1 << 63)
 _EXACT = 256
 
 
@@ -62,6 +70,10 @@ class Totals(NamedTuple):
         """Weight of opening a table for one word in the parent restaurant."""
         return (STRENGTH + self.root_discount * self.root_tables) / (self.words + 1)
 
+    def parent(self, ordered: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """Predictive probability in the parent restaurant of words with so many orders and tables there."""
+        return (ordered - self.root_discount * root + self.base_opening()) / (self.tables + STRENGTH)
+
 
 def tokens_of(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every token, ends included, and of the one before it, and the rows' bounds."""
@@ -119,172 +131,251 @@ def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, s
     return tables
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in row_groups(utf8(batch["text"])[1], SLICE_BYTES):
+        for a, b in row_groups(utf8(batch["text"])[1], size):
             yield batch.slice(a, b - a)
 
 
-def _bucket_cuts(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+def _pack(column: np.ndarray) -> bytes:
+    """Compressed values; like bytes of neighbours stand together."""
+    if not len(column):
+        return b""
+    planes = np.ascontiguousarray(column.view(np.uint8).reshape(len(column), -1).T)
+    return len(column).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes | None, kind) -> np.ndarray:
+    if not packed:
+        return np.empty(0, kind)
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _find(asked: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the asked keys there are, and the places of all in the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(asked), bool), np.zeros(len(asked), np.int64)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return keys[at] == asked, at
+
+
+def _coded(hashes: np.ndarray, coded: np.ndarray) -> np.ndarray:
+    """The place of each word in the list of coded words, or its hash marked as rare."""
+    found, at = _find(hashes, coded)
+    return np.where(found, at.astype(np.uint64), hashes | _RARE)
 
 
-def _count(buckets: int):
+def _coded_pairs(texts, coded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, _, bounds = tokens_of(texts)
+    word = _coded(hashes, coded)
+    return np.append(_coded(np.array([_END]), coded), word[:-1]), word, bounds
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> np.uint64(20)) % np.uint64(1 << 32) % np.uint64(buckets)).astype(np.int32)
+
+
+def _homes(before: np.ndarray, word: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair."""
+    return _bucket(np.where(before >= _RARE, before, np.where(word >= _RARE, word, _pair_keys(before, word))), buckets)
+
+
+def _common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that may be among the most frequent, and under NULL the number of tokens."""
+    for batch in _slices(batches):
+        words, counts = np.unique(tokens_of(batch["text"])[0], return_counts=True)
+        common = counts > counts.sum() / (8 * CODED_WORDS)
+        names = pa.array([None, *words[common].view(np.int64).tolist()], pa.int64())
+        yield pa.record_batch({"word": names, "tokens": pa.array([int(counts.sum()), *counts[common].tolist()], pa.int64())})
+
+
+def _count(buckets: int, coded: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            word, before, _ = tokens_of(batch["text"])
-            keys, first, counts = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
-            order, cuts = _bucket_cuts(keys, buckets)
-            columns = before[first], word[first], counts.astype(np.uint32)
-            yield _packed(range(buckets), cuts, [c[order] for c in columns], ["before", "word", "counts"])
+            before, word, _ = _coded_pairs(batch["text"], coded)
+            _, first, counts = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
+            before, word = before[first], word[first]
+            home = _homes(before, word, buckets)
+            order = np.lexsort((word, before, home))
+            cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+            columns = {"before": before[order], "word": word[order], "counts": counts[order].astype(np.uint32)}
+            parts = {n: pa.array([_pack(c[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for n, c in columns.items()}
+            yield pa.record_batch({"bucket": pa.array(range(buckets), pa.int32()), **parts})
 
     return count
 
 
-def _packed(numbers, cuts: np.ndarray, columns: list[np.ndarray], names: list[str], **more) -> pa.RecordBatch:
-    """One row for each bucket, with its part of every column."""
-    parts = {n: pa.array([c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for n, c in zip(names, columns, strict=True)}
-    return pa.record_batch({"bucket": pa.array(numbers, pa.int32()), **more, **parts})
-
-
 def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()] or [np.empty(0, kind)])
+    return np.concatenate([_unpack(x, kind) for x in table[name].to_pylist()] or [np.empty(0, kind)])
+
 
+_PAIRS = "bucket int, names binary, asked binary, before binary, word binary, counts binary"
 
-_PAIRS = "bucket int, names binary, before binary, word binary, counts binary"
 
+def _merge(buckets: int, size: int):
+    """Each pair of a bucket once, as places in a list of words.
 
-def _merge(buckets: int):
-    """Each pair of a bucket once, as places in a list of the bucket's words."""
+    The list has the ``size`` coded words, the bucket's own rare words (``names``) and
+    the second words of rare pairs (``asked``), in the order of their buckets.
+    """
 
     def merge(table: pa.Table) -> pa.Table:
         before, word = _joined(table, "before", np.uint64), _joined(table, "word", np.uint64)
         _, first, inverse = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
         counts = np.bincount(inverse, _joined(table, "counts", np.uint32), len(first)).astype(np.int64)
-        names, at = np.unique(np.concatenate([before[first], word[first]]), return_inverse=True)
-        # Words in the order of their own buckets, as sums are sent and answers come back.
-        order, _ = _bucket_cuts(names, buckets)
-        place = np.empty(len(names), np.uint32)
-        place[order] = np.arange(len(names))
-        before, word = place[at[: len(first)]], place[at[len(first) :]]
-        # Equal neighbours compress well.
-        order, columns = np.argsort(before, kind="stable"), {"names": names[order]}
-        columns |= {"before": before[order], "word": word[order], "counts": counts[order]}
-        return pa.table({"bucket": table["bucket"][:1], **{n: pa.array([c.tobytes()], pa.binary()) for n, c in columns.items()}})
+        before, word = before[first], word[first]
+        rare, rare_word = before >= _RARE, word >= _RARE
+        names = np.unique(before[rare])
+        asked = np.unique(word[rare & rare_word])
+        order = np.argsort(_bucket(asked, buckets), kind="stable")
+        place = np.empty(len(asked), np.int64)
+        place[order] = np.arange(len(asked))
+        before_at, word_at = before.astype(np.int64), word.astype(np.int64)
+        before_at[rare] = size + np.searchsorted(names, before[rare])
+        # A rare word is followed by another word or an end, so its own bucket knows it.
+        own = ~rare & rare_word
+        word_at[own] = size + np.searchsorted(names, word[own])
+        both = rare & rare_word
+        word_at[both] = size + len(names) + place[np.searchsorted(asked, word[both])]
+        order_pairs = np.lexsort((word_at, before_at))
+        columns = {"names": names, "asked": asked[order]}
+        columns |= {n: c[order_pairs].astype(np.uint32) for n, c in (("before", before_at), ("word", word_at))}
+        columns["counts"] = counts[order_pairs]
+        return pa.table({"bucket": table["bucket"][:1], **{n: pa.array([_pack(c)], pa.binary()) for n, c in columns.items()}})
 
     return merge
 
 
+class Known(NamedTuple):
+    """Totals, and by coded word the weight of passing up and the parent's probability."""
+
+    totals: Totals
+    opening: np.ndarray
+    parent: np.ndarray
+
+
 class Pairs:
     """Pairs of one bucket, each once, and the words in them."""
 
-    def __init__(self, table: pa.Table, buckets: int):
-        self.names, self.counts = _joined(table, "names", np.uint64), _joined(table, "counts", np.int64)
-        self.before, self.word = _joined(table, "before", np.uint32), _joined(table, "word", np.uint32)
-        self.cuts = _bucket_cuts(self.names, buckets)[1]
-
-    def answers(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By pair: weight of passing up, the word's parent probability, and the tables last sent."""
-        rows = sorted(table.select(["sender", "opening", "parent", "kept"]).to_pylist(), key=lambda r: r["sender"])
-        opening, parent = (np.concatenate([np.frombuffer(r[c], np.float64) for r in rows]) for c in ("opening", "parent"))
-        return opening[self.before], parent[self.word], np.frombuffer(b"".join(r["kept"] for r in rows), np.float32)
-
-
-_SENT = "bucket int, sender int, kept binary, facts array<double>, names binary, counts binary, own binary, ordered binary"
-_ANSWER = "bucket int, sender int, kept binary, opening binary, parent binary"
-
-
-def _send(number: int, pairs: Pairs, tables: np.ndarray, buckets: int) -> pa.Table:
-    """Sums over a bucket's pairs for the buckets of their words."""
-    size = len(pairs.names)
-    columns = [
-        pairs.names,
-        np.bincount(pairs.word, pairs.counts, size).astype(np.uint32),
-        np.bincount(pairs.before, tables, size),
-        np.bincount(pairs.word, tables, size),
-    ]
-    facts = [float(x) for x in (pairs.counts.sum(), tables.sum(), (pairs.counts == 1).sum(), (pairs.counts == 2).sum())]
-    kept = tables.astype(np.float32).tobytes()
-    mine = [k == number for k in range(buckets)]
-    return pa.Table.from_batches([_packed(
-        range(buckets), pairs.cuts, columns, ["names", "counts", "own", "ordered"],
-        sender=pa.array([number] * buckets, pa.int32()),
-        kept=pa.array([kept if m else b"" for m in mine], pa.binary()),
-        facts=pa.array([facts if m else None for m in mine], pa.list_(pa.float64())),
-    )]).select(["bucket", "sender", "kept", "facts", "names", "counts", "own", "ordered"])
-
-
-def _first_seating(buckets: int):
+    def __init__(self, table: pa.Table, size: int):
+        self.number, self.size = table["bucket"][0].as_py(), size
+        self.names, self.asked = (_joined(table, c, np.uint64) for c in ("names", "asked"))
+        self.before, self.word = (_joined(table, c, np.uint32).astype(np.int64) for c in ("before", "word"))
+        self.counts = _joined(table, "counts", np.int64)
+        self.own = size + len(self.names)
+        self.again = self.counts > 1
+
+    def tables(self, kept: bytes | None) -> np.ndarray:
+        """Tables of each pair: one if it was seen once, else as kept."""
+        tables = np.ones(len(self.counts))
+        if kept:
+            tables[self.again] = _unpack(kept, np.float32)
+        return tables
+
+    def sums(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(at, values, self.own + len(self.asked))
+
+    def answers(self, table: pa.Table, known: Known) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tables of each pair, and by word the weight of passing up and the parent's probability."""
+        rows = sorted(table.select(["sender", "mine", "kept", "ordered", "root"]).to_pylist(), key=lambda r: (not r["mine"], r["sender"]))
+        tables = self.tables(rows[0]["kept"])
+        ordered, root = (np.concatenate([_unpack(r[c], np.float32) for r in rows]).astype(np.float64) for c in ("ordered", "root"))
+        own = self.sums(self.before, tables)[self.size : self.own]
+        opening = np.concatenate([known.opening, STRENGTH + known.totals.discount * own])
+        return tables, opening, np.concatenate([known.parent, known.totals.parent(ordered, root)])
+
+
+_SENT = "bucket int, sender int, kept binary, names binary, ordered binary"
+_ANSWER = "bucket int, sender int, mine boolean, kept binary, ordered binary, root binary, facts array<double>, coded array<binary>, often array<binary>"
+
+
+def _send(pairs: Pairs, tables: np.ndarray, buckets: int) -> pa.Table:
+    """Tables for the bucket itself, and sums over rare pairs for the buckets of their second words."""
+    cuts = np.searchsorted(_bucket(pairs.asked, buckets), np.arange(buckets + 1))
+    ordered = pairs.sums(pairs.word, tables)[pairs.own :].astype(np.float32)
+    rows = [(pairs.number, -1, _pack(tables[pairs.again].astype(np.float32)), b"", b"")]
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if b > a:
+            rows.append((k, pairs.number, b"", _pack(pairs.asked[a:b]), _pack(ordered[a:b])))
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "sender", "kept", "names", "ordered"])
+
+
+def _first_seating(buckets: int, size: int):
     def seat(table: pa.Table) -> pa.Table:
-        pairs = Pairs(table, buckets)
-        return _send(table["bucket"][0].as_py(), pairs, np.ones(len(pairs.counts)), buckets)
+        pairs = Pairs(table, size)
+        return _send(pairs, np.ones(len(pairs.counts)), buckets)
 
     return seat
 
 
-def _seating(buckets: int, totals: Totals, turn: int, samples: int):
+def _seating(buckets: int, size: int, known: Known, turn: int, samples: int):
     def seat(table: pa.Table, answers: pa.Table) -> pa.Table:
-        number, pairs = table["bucket"][0].as_py(), Pairs(table, buckets)
-        opening, parent, _ = pairs.answers(answers)
-        rng, stirling = np.random.default_rng([turn, number]), _stirling(totals.discount)
-        drawn = [sample_tables(pairs.counts, opening * parent, totals.discount, stirling, rng) for _ in range(samples)]
+        pairs = Pairs(table, size)
+        tables, opening, parent = pairs.answers(answers, known)
+        discount, again = known.totals.discount, pairs.again
+        rng, stirling = np.random.default_rng([turn, pairs.number]), _stirling(discount)
+        weight = (opening[pairs.before] * parent[pairs.word])[again]
+        drawn = [sample_tables(pairs.counts[again], weight, discount, stirling, rng) for _ in range(samples)]
         # Rounded as they are kept, so that all sums are of the same numbers.
-        return _send(number, pairs, np.mean(drawn, axis=0).astype(np.float32).astype(np.float64), buckets)
+        tables[again] = np.mean(drawn, axis=0).astype(np.float32)
+        return _send(pairs, tables, buckets)
 
     return seat
 
 
-class Words:
-    """Words of one bucket, with sums over their pairs in all buckets."""
-
-    def __init__(self, table: pa.Table):
-        self.names, self.inverse = np.unique(_joined(table, "names", np.uint64), return_inverse=True)
-        self.counts, self.own, self.ordered = (
-            np.bincount(self.inverse, _joined(table, c, kind), len(self.names))
-            for c, kind in (("counts", np.uint32), ("own", np.float64), ("ordered", np.float64))
-        )
-
-    def root_tables(self, number: int, totals: Totals) -> np.ndarray:
-        """Tables of the parent restaurant, averaged over samples."""
-        rng, stirling = np.random.default_rng(number), _stirling(totals.root_discount)
-        opening, customers = np.full(len(self.names), totals.base_opening()), np.rint(self.ordered).astype(np.int64)
-        return np.mean([sample_tables(customers, opening, totals.root_discount, stirling, rng) for _ in range(SAMPLES)], axis=0)
-
-    def parent(self, number: int, totals: Totals) -> np.ndarray:
-        """Predictive probability of each word in the parent restaurant."""
-        served = self.ordered - totals.root_discount * self.root_tables(number, totals)
-        return (served + totals.base_opening()) / (totals.tables + STRENGTH)
-
-
-def _answering(totals: Totals):
-    def answer(table: pa.Table) -> pa.Table:
-        number, words = table["bucket"][0].as_py(), Words(table)
-        opening, parent = STRENGTH + totals.discount * words.own, words.parent(number, totals)
-        cuts = np.cumsum([0, *(len(x) // 8 for x in table["names"].to_pylist())])
-        columns = [opening[words.inverse], parent[words.inverse]]
-        sender = pa.array([number] * len(table), pa.int32())
-        got = _packed(table["sender"].to_pylist(), cuts, columns, ["opening", "parent"], sender=sender, kept=table["kept"].combine_chunks())
-        return pa.Table.from_batches([got])
+def root_tables(ordered: np.ndarray, totals: Totals, number: int) -> np.ndarray:
+    """Tables of the parent restaurant, averaged over samples."""
+    rng, stirling = np.random.default_rng(number), _stirling(totals.root_discount)
+    opening, customers = np.full(len(ordered), totals.base_opening()), np.rint(ordered).astype(np.int64)
+    return np.mean([sample_tables(customers, opening, totals.root_discount, stirling, rng) for _ in range(SAMPLES)], axis=0)
+
+
+def _answering(size: int, totals: Totals | None, last: bool):
+    """Orders and parent tables of a bucket's rare words, for itself and for all that asked."""
+
+    def answer(table: pa.Table, sent: pa.Table) -> pa.Table:
+        pairs = Pairs(table, size)
+        rows = sorted(sent.select(["sender", "kept", "names", "ordered"]).to_pylist(), key=lambda r: r["sender"])
+        tables, asked = pairs.tables(rows[0]["kept"]), rows[1:]
+        by_word = pairs.sums(pairs.word, tables)
+        ordered, places = by_word[size : pairs.own], []
+        for r in asked:
+            places.append(np.searchsorted(pairs.names, _unpack(r["names"], np.uint64)))
+            ordered[places[-1]] += _unpack(r["ordered"], np.float32)
+        root = root_tables(ordered, totals, pairs.number) if totals else np.minimum(ordered, 1)
+        facts = [
+            pairs.counts.sum(), tables.sum(), (pairs.counts == 1).sum(), (pairs.counts == 2).sum(),
+            len(ordered), root.sum(), (ordered == 1).sum(), (ordered == 2).sum(),
+        ]
+        coded = [_pack(x[:size]) for x in (pairs.sums(pairs.before, pairs.counts), pairs.sums(pairs.before, tables), by_word)]
+        often = np.flatnonzero((pairs.before < size) & (pairs.word < size) & (pairs.counts >= FREQUENT * totals.tokens)) if last else []
+        often = [_pack(x[often]) for x in (pairs.before, pairs.word, pairs.counts, tables)] if len(often) else None
+        ordered, root = ordered.astype(np.float32), root.astype(np.float32)
+        found = [(pairs.number, pairs.number, True, rows[0]["kept"], _pack(ordered), _pack(root), None, None, None)]
+        found += [(r["sender"], pairs.number, False, b"", _pack(ordered[at]), _pack(root[at]), None, None, None) for r, at in zip(asked, places, strict=True)]
+        found.append((-1, pairs.number, False, b"", b"", b"", [float(x) for x in facts], coded, often))
+        return _answer_table(found)
 
     return answer
 
 
-def _root_facts(totals: Totals | None):
-    """Of a bucket's words: their number, those with one and with two tables, and the parent's tables."""
-
-    def facts(table: pa.Table) -> pa.Table:
-        words = Words(table)
-        tables = words.root_tables(table["bucket"][0].as_py(), totals).sum() if totals else len(words.names)
-        found = len(words.names), (words.ordered == 1).sum(), (words.ordered == 2).sum(), tables
-        return pa.table({"facts": pa.array([[float(x) for x in found]], pa.list_(pa.float64()))})
+def _answer_table(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int32(), pa.int32(), pa.bool_(), *[pa.binary()] * 3, pa.list_(pa.float64()), *[pa.list_(pa.binary())] * 2]
+    names = ["bucket", "sender", "mine", "kept", "ordered", "root", "facts", "coded", "often"]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    return facts
 
-
-def _sum_facts(rows: DataFrame) -> list[float]:
-    return [x or 0.0 for x in rows.agg(*[F.sum(F.col("facts")[i]) for i in range(4)]).first()]
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row with the sums of several buckets for the coded words."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["sender"])
+    coded = [_pack(np.sum([_unpack(r["coded"][i], np.float64) for r in rows], axis=0)) for i in range(3)]
+    often = [r["often"] for r in rows if r["often"]]
+    kinds = np.int64, np.int64, np.int64, np.float64
+    often = [_pack(np.concatenate([_unpack(o[i], k) for o in often])) for i, k in enumerate(kinds)] if often else None
+    return _answer_table([(-1, rows[0]["sender"], False, b"", b"", b"", np.sum([r["facts"] for r in rows], axis=0).tolist(), coded, often)])
 
 
 def _discount(once: float, twice: float) -> float:
@@ -292,153 +383,187 @@ def _discount(once: float, twice: float) -> float:
     return min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.5
 
 
-def _totals(sent: DataFrame, before: Totals | None) -> Totals:
-    tokens, tables, once, twice = _sum_facts(sent)
-    words, root_once, root_twice, root_tables = _sum_facts(sent.groupBy("bucket").applyInArrow(_root_facts(before), "facts array<double>"))
-    discounts = (before.discount, before.root_discount) if before else (_discount(once, twice), _discount(root_once, root_twice))
-    return Totals(tokens, words, tables, root_tables, *discounts)
-
-
-_VALUES = "bucket int, keys binary, seen binary, scores binary"
-
-
-def _values(number: int, keys: np.ndarray, seen: np.ndarray, scores: np.ndarray, often: np.ndarray) -> pa.Table:
-    """Values to look up by key; those of frequent keys go to bucket -1."""
-    order = np.argsort(~often, kind="stable")
-    columns = [keys[order], seen[order].astype(np.int64), scores[order]]
-    return pa.Table.from_batches([_packed([-1, number], np.array([0, often.sum(), len(keys)]), columns, ["keys", "seen", "scores"])])
-
-
-def _pair_values(buckets: int, totals: Totals):
-    def values(table: pa.Table, answers: pa.Table) -> pa.Table:
-        pairs = Pairs(table, buckets)
-        opening, parent, tables = pairs.answers(answers)
-        added = np.log10(1 + (pairs.counts - totals.discount * tables) / (opening * parent))
-        often = pairs.counts >= FREQUENT * totals.tokens
-        keys = _pair_keys(pairs.names[pairs.before], pairs.names[pairs.word])
-        return _values(table["bucket"][0].as_py(), keys, np.zeros(len(added)), added, often)
-
-    return values
-
-
-def _word_values(totals: Totals):
-    def values(table: pa.Table) -> pa.Table:
-        number, words = table["bucket"][0].as_py(), Words(table)
-        passed_up = (STRENGTH + totals.discount * words.own) / (words.counts + STRENGTH)
-        # Each word of a text is drawn once and is once the word before; so is the end.
-        scores = np.log10(passed_up * words.parent(number, totals)) - _unseen(totals)
-        return _values(number, words.names, words.counts, scores, words.counts >= FREQUENT * totals.tokens)
-
-    return values
-
-
-def _unseen(totals: Totals) -> float:
-    """Log probability of a word that was never seen."""
-    return float(np.log10(totals.base_opening() / (totals.tables + STRENGTH)))
-
-
 class Model(NamedTuple):
-    """Values by word and by pair in buckets, sums over all, and the values of frequent keys."""
+    """Pairs and answers in buckets, and what is known of coded words and of frequent pairs.
+
+    ``pairs`` stay on the executors' disks until ``pairs.unpersist()``.
+    """
 
-    values: DataFrame
+    pairs: DataFrame
+    answers: DataFrame
     buckets: int
-    totals: Totals
-    keys: np.ndarray
-    seen: np.ndarray
-    scores: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    known: Known
+    often: np.ndarray
+    added: np.ndarray
+
+    @property
+    def totals(self) -> Totals:
+        return self.known.totals
 
 
 def train_language_model(documents: DataFrame) -> Model:
     """Count the pairs of words of all texts and sample the seating."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    buckets = max(32, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    common = (
+        documents.select("text").mapInArrow(_common_words, "word long, tokens long")
+        .groupBy("word").agg(F.sum("tokens").alias("tokens")).orderBy(F.col("word").isNotNull(), F.desc("tokens"), "word").limit(CODED_WORDS).toArrow()
+    )
+    tokens = common["tokens"][0].as_py() if len(common) else 0
+    words = np.unique(np.append(common["word"].drop_null().to_numpy().view(np.uint64), _END))
+    size, buckets = len(words), max(16, -(-tokens // BUCKET_TOKENS))
     pairs = (
-        documents.select("text").mapInArrow(_count(buckets), "bucket int, before binary, word binary, counts binary")
-        .groupBy("bucket").applyInArrow(_merge(buckets), _PAIRS).checkpoint()
+        documents.select("text").mapInArrow(_count(buckets, words), "bucket int, before binary, word binary, counts binary")
+        .groupBy("bucket").applyInArrow(_merge(buckets, size), _PAIRS)
+        # Dealt by bucket once more, as Spark then knows that later rounds find them in place.
+        # With more partitions than buckets, few large ones meet in one task.
+        .repartition(max(128, buckets), "bucket").persist(StorageLevel.DISK_ONLY)
     )
-    sent = pairs.groupBy("bucket").applyInArrow(_first_seating(buckets), _SENT).checkpoint()
-    totals = _totals(sent, None)
-
-    def answered(work, schema: str) -> DataFrame:
-        answers = sent.groupBy("bucket").applyInArrow(_answering(totals), _ANSWER)
-        return pairs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(work, schema)
-
-    for turn in range(ROUNDS + 1):
-        sent = answered(_seating(buckets, totals, turn, SAMPLES if turn == ROUNDS else 1), _SENT).checkpoint()
-        totals = _totals(sent, totals)
-    by_word = sent.groupBy("bucket").applyInArrow(_word_values(totals), _VALUES)
-    values = answered(_pair_values(buckets, totals), _VALUES).union(by_word).checkpoint()
-    often = values.where("bucket = -1").toArrow()
-    keys = _joined(often, "keys", np.uint64)
+    sent, totals = pairs.groupBy("bucket").applyInArrow(_first_seating(buckets, size), _SENT), None
+    for turn in range(ROUNDS + 2):
+        last = turn == ROUNDS + 1
+        answers = pairs.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(_answering(size, totals, last), _ANSWER).checkpoint()
+        sums = answers.where("bucket = -1").groupBy(F.col("sender") % 8).applyInArrow(_add_up, _ANSWER).toArrow()
+        row = _add_up(sums).to_pylist()[0] if len(sums) else {"facts": [0.0] * 8, "coded": [_pack(np.zeros(size))] * 3, "often": None}
+        counts, own, ordered = (_unpack(x, np.float64) for x in row["coded"])
+        tokens, tables, once, twice, rare, rare_root, root_once, root_twice = row["facts"]
+        root = root_tables(ordered, totals, buckets) if totals else np.minimum(ordered, 1)
+        if totals:
+            discounts = totals.discount, totals.root_discount
+        else:
+            discounts = _discount(once, twice), _discount(root_once + (ordered == 1).sum(), root_twice + (ordered == 2).sum())
+        totals = Totals(tokens, rare + (counts > 0).sum(), tables, rare_root + root.sum(), *discounts)
+        known = Known(totals, STRENGTH + totals.discount * own, totals.parent(ordered, root))
+        if not last:
+            work = _seating(buckets, size, known, turn, SAMPLES if turn == ROUNDS else 1)
+            sent = pairs.groupBy("bucket").cogroup(answers.where("bucket >= 0").groupBy("bucket")).applyInArrow(work, _SENT)
+    before, word, seen = (_unpack(x, np.int64) for x in (row["often"] or [b""] * 4)[:3])
+    seated = _unpack((row["often"] or [b""] * 4)[3], np.float64)
+    top = np.argsort(-seen, kind="stable")[:CODED_PAIRS]
+    before, word, seen, seated = before[top], word[top], seen[top], seated[top]
+    keys, added = _pair_keys(before.astype(np.uint64), word.astype(np.uint64)), _addition(seen, seated, known.opening[before] * known.parent[word], totals)
     order = np.argsort(keys)
-    seen, scores = _joined(often, "seen", np.int64), _joined(often, "scores", np.float64)
-    return Model(values.where("bucket >= 0"), buckets, totals, keys[order], seen[order], scores[order])
+    return Model(pairs, answers.where("bucket >= 0"), buckets, words, counts, known, keys[order], added[order])
 
 
-_SUMS = "key long, rows long, n_tokens long, n_known long, base_score double, score double"
+def _addition(counts: np.ndarray, tables: np.ndarray, passed_up: np.ndarray, totals: Totals) -> np.ndarray:
+    """What having seen a pair adds to its log probability."""
+    return np.log10(1 + (counts - totals.discount * tables) / passed_up)
 
 
-def _look_up(asked: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the asked keys there are, and their places in the sorted ``keys``."""
-    if not len(keys):
-        return np.zeros(len(asked), bool), np.empty(0, np.int64)
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    found = keys[at] == asked
-    return found, at[found]
+def _word_scores(counts: np.ndarray, opening: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Log probability of passing up from a word, plus that of the word in the parent.
+
+    Each word of a text is drawn once and is once the word before; so is the end.
+    """
+    return np.log10(opening / (counts + STRENGTH) * parent)
+
+
+_ASKED = "bucket int, slice long, ids array<long>, rows binary, before binary, word binary, sums binary"
+_PART = "slice long, bucket int, ids array<long>, rows binary, sums binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _read(model: Model):
-    """Look up frequent keys in place; pack the others by bucket."""
-    buckets, totals, often, seen, scores = model[1:]
-    nothing = -np.log10(totals.tokens + totals.words + 1), _unseen(totals)
+    """Add up what is known of coded words and frequent pairs; pack the other pairs by bucket.
+
+    A slice of texts has one row with their ids, lengths and sums, and one for each
+    bucket with its pairs and the texts (by place in the slice) they are in.
+    """
+    buckets, words, counts, known, often, added = model[2:]
+    # A coded word that wasn't seen in training is as new as any other.
+    scores = np.where(counts > 0, _word_scores(counts, known.opening, known.parent), _unseen(known.totals))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            word, before, bounds = tokens_of(batch["text"])
-            ids, size = batch["key"].to_numpy(), np.diff(bounds)
-            sums = np.column_stack([size, np.zeros(len(ids)), size * nothing[0], size * nothing[1]]).astype(np.float64)
-            rows, keys = np.repeat(np.arange(len(ids)), size), []
-            left = []
-            for asked in (word, _pair_keys(before, word)):
-                found, hit = _look_up(asked, often)
-                for j, x in enumerate((seen[hit] > 0, np.log10(seen[hit] + 1), scores[hit]), 1):
-                    sums[:, j] += np.bincount(rows[found], x, len(ids))
-                keys.append(asked[~found])
-                left.append(rows[~found])
-            packed = [(int(ids[0] % buckets), ids.tobytes(), b"", b"", sums.tobytes())]
-            for asked, row in zip(keys, left, strict=True):
-                order, cuts = _bucket_cuts(asked, buckets)
-                for k in range(buckets):
-                    if len(mine := order[cuts[k] : cuts[k + 1]]):
-                        first = np.flatnonzero(np.diff(row[mine], prepend=-1))
-                        length = np.diff(first, append=len(mine)).astype(np.uint32)
-                        packed.append((k, ids[row[mine[first]]].tobytes(), length.tobytes(), asked[mine].tobytes(), b""))
-            kinds = [pa.int32()] + [pa.binary()] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*packed, strict=True), kinds, strict=True)], names=["bucket", "ids", "lengths", "keys", "sums"])
+        for number, batch in enumerate(_slices(batches, SLICE_BYTES // 2)):
+            name = (TaskContext.get().partitionId() << 32) + number
+            before, word, bounds = _coded_pairs(batch["text"], words)
+            size = np.diff(bounds)
+            rows = np.repeat(np.arange(len(size)), size)
+            coded = before < _RARE
+            at, row = before[coded].astype(np.int64), rows[coded]
+            values = counts[at] > 0, np.log10(counts[at] + 1), scores[at]
+            sums = np.array([np.bincount(row, x, len(size)) for x in values])
+            found, hit = _find(_pair_keys(before, word), often)
+            sums[2] += np.bincount(rows[found], added[hit[found]], len(size))
+            before, word, rows = before[~found], word[~found], rows[~found].astype(np.uint32)
+            home = _homes(before, word, buckets)
+            order = np.lexsort((word, before, home))
+            cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+            packed = [(name % buckets, name, batch["doc_id"].to_pylist(), _pack(size), b"", b"", _pack(sums.ravel()))]
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if b > a:
+                    packed.append((k, name, None, *(_pack(c[order[a:b]]) for c in (rows, before, word)), b""))
+            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+            names = ["bucket", "slice", "ids", "rows", "before", "word", "sums"]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*packed, strict=True), kinds, strict=True)], names=names)
 
     return read
 
 
-def _finish(asked: pa.Table, values: pa.Table) -> pa.Table:
-    """Add up the values of the keys that came to a bucket, for each document."""
-    keys = _joined(values, "keys", np.uint64)
-    order = np.argsort(keys)
-    keys, seen, scores = keys[order], _joined(values, "seen", np.int64)[order], _joined(values, "scores", np.float64)[order]
-    done = [(np.empty(0, np.int64), np.empty((0, 5)))]
-    for r in asked.to_pylist():
-        ids = np.frombuffer(r["ids"], np.int64)
-        if r["sums"]:
-            done.append((ids, np.column_stack([np.ones(len(ids)), np.frombuffer(r["sums"]).reshape(-1, 4)])))
-            continue
-        found, hit = _look_up(np.frombuffer(r["keys"], np.uint64), keys)
-        row = np.repeat(np.arange(len(ids)), np.frombuffer(r["lengths"], np.uint32))[found]
-        got = [np.bincount(row, x, len(ids)) for x in (seen[hit] > 0, np.log10(seen[hit] + 1), scores[hit])]
-        done.append((ids, np.column_stack([np.zeros((len(ids), 2)), *got])))
-    sums = np.concatenate([s for _, s in done])
-    key, inverse = np.unique(np.concatenate([i for i, _ in done]), return_inverse=True)
-    sums = [np.bincount(inverse, sums[:, j], len(key)).astype(float) for j in range(5)]
-    return pa.table([pa.array(key), *[pa.array(np.rint(x).astype(np.int64)) for x in sums[:3]], *map(pa.array, sums[3:])],
-                    names=["key", "rows", "n_tokens", "n_known", "base_score", "score"])
+def _unseen(totals: Totals) -> float:
+    """Log probability of a word that was never seen."""
+    return float(np.log10(totals.base_opening() / (totals.tables + STRENGTH)))
+
+
+def _finish(model: Model):
+    """Add up the values of the pairs that came to a bucket, for each slice of texts."""
+    size, known = len(model.words), model.known
+
+    def finish(table: pa.Table, more: pa.Table) -> pa.Table:
+        asked = more.filter(more["slice"].is_valid())
+        keys = names = np.empty(0, np.uint64)
+        counts = added = scores = np.empty(0)
+        if len(table):
+            pairs = Pairs(table, size)
+            tables, opening, parent = pairs.answers(more.filter(more["slice"].is_null()), known)
+            names, own = pairs.names, slice(size, pairs.own)
+            # Every occurrence of a word is once the word before.
+            counts = pairs.sums(pairs.before, pairs.counts)[own]
+            scores = _word_scores(counts, opening[own], parent[own])
+            added = _addition(pairs.counts, tables, opening[pairs.before] * parent[pairs.word], known.totals)
+            listed = np.concatenate([np.arange(size, dtype=np.uint64), names, pairs.asked])
+            keys = _pair_keys(listed[pairs.before], listed[pairs.word])
+            order = np.argsort(keys)
+            keys, added = keys[order], added[order]
+        done = []
+        for r in asked.to_pylist():
+            if r["ids"] is not None:
+                done.append((r["slice"], -1, r["ids"], r["rows"], r["sums"]))
+                continue
+            rows, before, word = _unpack(r["rows"], np.uint32), _unpack(r["before"], np.uint64), _unpack(r["word"], np.uint64)
+            sums = np.zeros((3, rows.max() + 1))
+            seen, at = _find(_pair_keys(before, word), keys)
+            sums[2] += np.bincount(rows[seen], added[at[seen]], sums.shape[1])
+            rare = before >= _RARE
+            rows, (seen, at) = rows[rare], _find(before[rare], names)
+            sums[2] += np.bincount(rows[~seen], minlength=sums.shape[1]) * _unseen(known.totals)
+            for i, x in enumerate((np.ones(len(names)), np.log10(counts + 1), scores)):
+                sums[i] += np.bincount(rows[seen], x[at[seen]], sums.shape[1])
+            done.append((r["slice"], r["bucket"], None, b"", _pack(sums.ravel())))
+        kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        columns = zip(*done, strict=True) if done else [[]] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["slice", "bucket", "ids", "rows", "sums"])
+
+    return finish
+
+
+def _total(totals: Totals):
+    """Scores of the texts of a slice from the sums of all buckets."""
+
+    def total(table: pa.Table) -> pa.Table:
+        first, *others = sorted(table.to_pylist(), key=lambda r: r["bucket"])
+        size, sums = _unpack(first["rows"], np.int64), _unpack(first["sums"], np.float64).reshape(3, -1)
+        for r in others:
+            part = _unpack(r["sums"], np.float64).reshape(3, -1)
+            sums[:, : part.shape[1]] += part
+        base = sums[1] - size * np.log10(totals.tokens + totals.words + 1)
+        columns = pa.array(first["ids"], pa.int64()), size, np.rint(sums[0]).astype(np.int64), base, sums[2]
+        return pa.table(list(columns), names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return total
 
 
 def score_language_model(documents: DataFrame, model: Model) -> DataFrame:
@@ -448,14 +573,10 @@ def score_language_model(documents: DataFrame, model: Model) -> DataFrame:
     of single words with add-one smoothing; ``n_known`` tokens were seen in training.
     An empty or NULL text is a single end.  Perplexity is 10 ** (-score / n_tokens).
     """
-    rows = documents.select(F.col("doc_id").cast("long"), document_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-    asked = rows.select("key", "text").mapInArrow(_read(model), "bucket int, ids binary, lengths binary, keys binary, sums binary")
-    sums = asked.groupBy("bucket").cogroup(model.values.groupBy("bucket")).applyInArrow(_finish, _SUMS)
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    total = sums.groupBy(F.col("key").alias("of_key")).agg(*[F.sum(c).alias(c) for c in ["rows", *names]]).where("rows > 0")
-    # Rows that repeat a document were summed up together.
-    each = [(F.col(c) / F.col("rows")).cast("double" if "score" in c else "long").alias(c) for c in names]
-    return rows.select("doc_id", "key").join(total, F.col("key") == F.col("of_key")).select("doc_id", *each)
+    asked = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_read(model), _ASKED)
+    more = asked.unionByName(model.answers.drop("facts", "coded", "often"), allowMissingColumns=True)
+    parts = model.pairs.groupBy("bucket").cogroup(more.groupBy("bucket")).applyInArrow(_finish(model), _PART)
+    return parts.groupBy("slice").applyInArrow(_total(model.totals), _SCORES)
 
 
 def document_language_scores(spark: SparkSession, root: str) -> DataFrame:

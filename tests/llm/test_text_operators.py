@@ -232,6 +232,35 @@ def test_language_model_learns_what_follows_each_word(spark):
     assert min(got[i] for i, _ in texts) > math.log10(0.5) and got[-1] < math.log10(1 / 600)
 
 
+def test_language_model_gives_rare_words_the_same_scores_as_coded_ones(spark, monkeypatch):
+    texts = [(i, prose(i % 70, 80)) for i in range(200)] + [(None, "once only"), (500, None)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+
+    def scores():
+        model = language_model.train_language_model(documents.where("doc_id % 3 > 0"))
+        rows = language_model.score_language_model(documents, model).collect()
+        return sorted(rows, key=lambda r: (r.doc_id is not None, r.doc_id))
+
+    coded = scores()
+    monkeypatch.setattr(language_model, "CODED_WORDS", 12)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 500)
+    rare = scores()
+    assert len(rare) == len(coded) == len(texts)
+    for a, b in zip(coded, rare, strict=True):
+        assert a[:3] == b[:3] and a.base_score == pytest.approx(b.base_score)
+        assert abs(a.score - b.score) < 0.05 * a.n_tokens
+
+
+def test_language_model_sends_few_bytes_for_a_pair():
+    ranks = np.random.default_rng(2).zipf(1.3, 200_000) % 20_000
+    words = [f"w{i}" for i in ranks]
+    batch = pa.record_batch({"text": [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]})
+    coded = np.unique(np.append(language_model.tokens_of(pa.array([" ".join(f"w{i}" for i in range(5_000))]))[0], language_model._END))
+    sent = list(language_model._count(16, coded)([batch]))
+    pairs = len(set(zip(words[:-1], words[1:], strict=True)))
+    assert sum(len(x) for b in sent for c in ("before", "word", "counts") for x in b[c].to_pylist()) < 8 * pairs
+
+
 def test_table_numbers_follow_their_distribution():
     # c = 3, discount d: S(3,1) = (1-d)(2-d), S(3,2) = 3(1-d), S(3,3) = 1.
     d, a = 0.5, 0.7
